@@ -149,7 +149,8 @@ def raw_files(typed: dict[str, list[Record]]) -> dict[str, dict[str, list[str]]]
     """Raw input -> file name -> data lines."""
     lines = {t.name: [_as_line(row, t) for row in typed[t.name]] for t in (LEDGER, PROFILE, FUND_YIELD, INTERBANK_RATE)}
     bad_profiles = ["20,128,1,x", "21,0,2147483648,x", "22,0,1," + "x" * 21, '23,0,1,a"b', "24,0,1", r"\N,0,1,x"]
-    more_profiles = ["25,-128,-1," + "\N{CRAB}" * 20, r'26,,,"\N"', "27,0,1,Same", "27,0,1,same", "028,0,,", '"28",00,,""']
+    rare_profiles = ["25,-128,-1," + "\N{CRAB}" * 20, r'26,,,"\N"', r'29,\N,"","\N,"']
+    repeated_profiles = ["27,0,1,Same", "27,0,1,same", "028,0,,", '"28",00,,""']
     return {
         "ledger_csv": {
             "main.csv": [line.replace('"', "") if n % 3 else line for n, line in enumerate(lines[LEDGER.name])],
@@ -159,7 +160,7 @@ def raw_files(typed: dict[str, list[Record]]) -> dict[str, dict[str, list[str]]]
             "clash.csv": [ledger_line(902, 20140105, "", 0)],
             "only header.csv": [],
         },
-        "profile_csv": {"profiles.csv": lines[PROFILE.name] + bad_profiles + more_profiles},
+        "profile_csv": {"profiles.csv": lines[PROFILE.name] + bad_profiles + rare_profiles + repeated_profiles},
         "yield_csv": {"yield.csv": [*lines[FUND_YIELD.name], "20200101,1.50,-0", "20200101,1.5,0", "20200102,1%,2"]},
         "interbank_csv": {
             "rates.csv": [*lines[INTERBANK_RATE.name], *(f"20200101{f',{n}' * len(TENORS)}" for n in ("1", "", "1e1"))]

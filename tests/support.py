@@ -89,7 +89,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert left.num_rows == right.num_rows
     for mine, theirs in zip(_sorted_rows(left), _sorted_rows(right), strict=True):
         if mine != theirs:
-            wrong = {name: (mine[name], theirs[name]) for name in mine if not _close(mine[name], theirs[name], tolerance)}
+            pairs = {name: (mine[name], theirs[name]) for name in mine}
+            wrong = {name: pair for name, pair in pairs.items() if not _close(*pair, tolerance)}
             assert not wrong, f"{wrong} in the row {list(mine.values())[:4]}"
 
 

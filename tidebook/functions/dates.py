@@ -29,7 +29,7 @@ def parse_compact_date(text: str) -> str:
 
     A cast, unlike a format pattern, gives the same answer under every `timeParserPolicy`.
     """
-    return f"try_cast(concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7)) AS date)"
+    return f"try_cast(overlay(overlay({text}, '-', 7, 0), '-', 5, 0) AS date)"
 
 
 def format_compact_date(column: str = DATE) -> str:

@@ -7,15 +7,15 @@ rounds a third decimal, accepts exponents and passes over stray quotes and blank
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from tidebook.functions.dates import parse_compact_date
-from tidebook.schemas import AMOUNT_TYPE
+from tidebook.schemas import AMOUNT_TYPE, Table
 
-# All quantifiers are possessive, so that lines of any length match in linear time and constant stack.
+# All repetitions are possessive, so that lines of any length match in linear time and constant stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r'[^",]*+'
-_FIELD = rf'(?>"{_QUOTED_TEXT}"|{_BARE_TEXT})'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_CONTENT = rf'\G"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
+_ANY_FIELD = rf'(?>"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 
 _INTEGER = r"-?[0-9]++"
 _FORMS = {
@@ -23,44 +23,80 @@ _FORMS = {
     "int": _INTEGER,
     "bigint": _INTEGER,
     "date": r"(?!0000)[0-9]{8}",
-    AMOUNT_TYPE: r"-?[0-9]{1,18}+(?:\.[0-9]{1,2}+)?+",
-    "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?+",
+    AMOUNT_TYPE: r"-?[0-9]{1,18}+(?:\.[0-9]{1,2}+)?",
+    "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?",
 }
 # Every text of these forms has a value. The others can still overflow or name no day.
 _ALWAYS_IN_RANGE = (AMOUNT_TYPE, "double")
+# A bad field of any other type is reported under its column's name.
+_FLAW_BY_TYPE = {"date": "date", AMOUNT_TYPE: "amount", "double": "rate"}
 
 
-def split_fields(line: str) -> str:
-    """The line's fields without their wrapping quotes, or null if a quote is stray or unclosed."""
-    return (
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') """
-        f"WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all(concat({line}, ','), r'{_FIELD_CONTENT}', 1) END"
-    )
+def blank_to_null(field: str) -> str:
+    return rf"IF({field} IN ('', r'\N'), NULL, {field})"
 
 
-def is_blank(field: str) -> str:
-    """Whether the field stands for null."""
-    return rf"({field} IN ('', r'\N'))"
+def typed_values(line: str, table: Table) -> dict[str, str]:
+    """Column -> its value in the line. The values mean nothing unless the line is well-formed."""
+    if "string" in table.columns.values():
+        fields = {name: blank_to_null(_field(line, table, name)) for name in table.columns}
+    else:
+        # Numbers and dates hold no commas, quotes or backslashes, so one plain split serves all columns.
+        pieces = rf"""split(replace(replace({line}, '"', ''), r'\N', ''), ',')"""
+        texts = {name: f"get({pieces}, {position})" for position, name in enumerate(table.columns)}
+        fields = {name: f"IF({text} = '', NULL, {text})" for name, text in texts.items()}
+    # Keys are cut out on their own, so that a job that reads nothing else does not split the whole line.
+    fields |= {name: _field(line, table, name) for name in table.key}
+    return {name: _value(fields[name], sql_type) for name, sql_type in table.columns.items()}
 
 
-def blank_to_null(field: str) -> str:
-    return f"IF({is_blank(field)}, NULL, {field})"
+def first_flaw(line: str, table: Table) -> str:
+    """Null for a well-formed line; else 'shape' (stray quotes or a wrong number of fields) or the first bad field.
+
+    A well-formed line costs one match and a few range checks. Only the others are searched for their flaw.
+    """
+    columns_by_flaw: dict[str, list[str]] = {"shape": []}
+    for name, sql_type in table.columns.items():
+        columns_by_flaw.setdefault(_FLAW_BY_TYPE.get(sql_type, name), []).append(name)
+    *searched, (last_flaw, _) = columns_by_flaw.items()
+    cases = " ".join(f"WHEN NOT {_is_sound(line, table, columns)} THEN '{flaw}'" for flaw, columns in searched)
+    return f"CASE WHEN {is_well_formed(line, table)} THEN NULL {cases} ELSE '{last_flaw}' END"
+
 
+def is_well_formed(line: str, table: Table) -> str:
+    return _is_sound(line, table, table.columns)
 
-def typed_value(field: str, sql_type: str) -> str:
-    """The value of a field. It means nothing unless the field is blank or `fits_type`."""
+
+def _is_sound(line: str, table: Table, checked: Collection[str]) -> str:
+    """Whether the line has the table's shape and the `checked` columns hold values of their types."""
+    patterns, in_range = [], []
+    for name, sql_type in table.columns.items():
+        may_be_null = name not in table.key + table.required
+        if name in checked and sql_type in _FORMS:
+            content = rf"(?:{_FORMS[sql_type]}|\\N|)" if may_be_null else _FORMS[sql_type]
+            patterns.append(f'(?:{content}|"{content}")')
+        else:
+            patterns.append(_ANY_FIELD)
+        if name in checked and sql_type not in _ALWAYS_IN_RANGE:
+            in_range.append(_in_range(_field(line, table, name), sql_type, may_be_null, table.text_limit))
+    return "(" + " AND ".join([rf"{line} RLIKE r'\A{','.join(patterns)}\z'", *in_range]) + ")"
+
+
+def _in_range(field: str, sql_type: str, may_be_null: bool, text_limit: int | None) -> str:
     if sql_type == "string":
-        return f"""replace({blank_to_null(field)}, '""', '"')"""
-    if sql_type == "date":
-        return parse_compact_date(field)
-    return f"try_cast({blank_to_null(field)} AS {sql_type})"
+        length = f"length({_value(blank_to_null(field), sql_type)})"
+        return f"coalesce({length} {f'<= {text_limit}' if text_limit else '> 0'}, {may_be_null})"
+    has_value = f"{_value(field, sql_type)} IS NOT NULL"
+    return f"({blank_to_null(field)} IS NULL OR {has_value})" if may_be_null else has_value
+
+
+def _field(line: str, table: Table, name: str) -> str:
+    """The text of a column's field, without its wrapping quotes."""
+    position = list(table.columns).index(name)
+    return rf"""regexp_extract({line}, r'\A(?:{_ANY_FIELD},){{{position}}}"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})', 1)"""
 
 
-def fits_type(field: str, sql_type: str, text_limit: int | None = None) -> str:
-    """Whether a field that is not blank is a well-formed value of the type."""
+def _value(field: str, sql_type: str) -> str:
     if sql_type == "string":
-        return "true" if text_limit is None else f"(length({typed_value(field, sql_type)}) <= {text_limit})"
-    has_form = rf"{field} RLIKE r'\A{_FORMS[sql_type]}\z'"
-    if sql_type in _ALWAYS_IN_RANGE:
-        return f"({has_form})"
-    return f"({has_form} AND {typed_value(field, sql_type)} IS NOT NULL)"
+        return f"""replace({field}, '""', '"')"""
+    return parse_compact_date(field) if sql_type == "date" else f"try_cast({field} AS {sql_type})"

@@ -4,25 +4,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidebook.config import ModelSettings
+from tidebook.config import ModelSettings, Timeline
 from tidebook.functions.sql import aliased
 from tidebook.models.arrays import rows_equal, to_matrix
 from tidebook.models.boosting import StoppedFit, fit_trees, fit_with_early_stopping
 from tidebook.models.ridge import ExampleMoments, Ridge, example_moments, fit_ridge
 from tidebook.models.trees import BoostedTrees
 from tidebook.operators.blending import SCORE_COLUMNS, WEIGHT_COLUMNS, WEIGHT_GRID, Weights, grid_scores
-from tidebook.operators.training import IS_TRAIN, IS_VALID
+from tidebook.operators.joins import union_all
+from tidebook.operators.training import IS_TRAIN, IS_VALID, examples, time_split
 from tidebook.schemas import DATE, TARGETS
 from tidebook.session import side_by_side
+from tidebook.sources.warehouse import checkpoint
 
 # Member -> target -> fitted model.
 Models = Mapping[str, Mapping[str, BoostedTrees | Ridge]]
@@ -36,7 +38,7 @@ _ALONE: dict[str, Weights] = {"a": (10, 0, 0), "b": (0, 10, 0), "ridge": (0, 0,
 
 # A fit is spread over up to eight small partitions, and beyond that over partitions of about 200 MB.
 _SMALL_PARTITIONS = 8
-_SMALL_PARTITION_ROWS = 80_000
+_SMALL_PARTITION_ROWS = 50_000
 _FULL_PARTITION_ROWS = 400_000
 
 
@@ -58,42 +60,42 @@ class Validation:
         return self.models["ridge"][target].r_squared(self.moments[target].get("train"))
 
 
-@contextmanager
-def pinned(examples: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """Cache the examples for the many passes of a fit, in a layout that depends on the rows alone.
+def pinned_examples(training: DataFrame, keys: Sequence[str], timeline: Timeline) -> DataFrame:
+    """The examples of a stored training table, checkpointed in a layout that depends on the rows alone.
 
-    MLlib samples rows by their partition and position. Fixing both makes a fit repeat whatever the input's file
-    layout or the cluster's size, and lets a lost partition be rebuilt exactly.
+    MLlib samples rows by their partition and position, so fixing both makes a fit repeat whatever the input's files
+    or the cluster's size. Each target has its own checkpoint, and a filter on `target` reads only that one.
     """
-    count = examples.count()
+    count = time_split(training, timeline).count()
     small_partitions = min(math.ceil(count / _SMALL_PARTITION_ROWS), _SMALL_PARTITIONS)
     partitions = max(1, small_partitions, math.ceil(count / _FULL_PARTITION_ROWS))
-    rows = examples.repartition(partitions, *keys, DATE).sortWithinPartitions("target", DATE, *keys).persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
+
+    def pin(target: str) -> DataFrame:
+        rows = examples(training, keys, timeline, [target])
+        fixed = checkpoint(rows.drop("target").repartition(partitions, *keys, DATE).sortWithinPartitions(DATE, *keys))
+        return fixed.selectExpr("*", f"'{target}' AS target").selectExpr(*rows.columns)
+
+    return union_all(side_by_side(training.sparkSession, {target: partial(pin, target) for target in TARGETS}).values())
 
 
 def stop_trees_early(
-    examples: DataFrame, settings: ModelSettings, members: Sequence[str] = TREE_MEMBERS
+    rows: DataFrame, settings: ModelSettings, members: Sequence[str] = TREE_MEMBERS
 ) -> dict[tuple[str, str], StoppedFit]:
     """(Member, target) -> its fit on the training rows, stopped on the validation rows. The fits run side by side."""
 
     def fit(member: str, target: str) -> StoppedFit:
-        train, valid = (examples.where(f"target = '{target}' AND {split}") for split in (IS_TRAIN, IS_VALID))
+        train, valid = (rows.where(f"target = '{target}' AND {split}") for split in (IS_TRAIN, IS_VALID))
         learner = settings.tree_members[member]
         return fit_with_early_stopping(train, valid, learner, settings.round_limit, settings.patience)
 
     jobs = {(member, target): partial(fit, member, target) for member in members for target in TARGETS}
-    return side_by_side(examples.sparkSession, jobs)
+    return side_by_side(rows.sparkSession, jobs)
 
 
-def predict_members(examples: DataFrame, models: Models) -> DataFrame:
+def predict_members(rows: DataFrame, models: Models) -> DataFrame:
     """Replace `features` by `predicted_<member>` for each member, using the model of the row's target."""
     added = {f"predicted_{member}": "double(NULL)" for member in models}
-    schema = examples.drop("features").selectExpr("*", *aliased(added)).schema
+    schema = rows.drop("features").selectExpr("*", *aliased(added)).schema
     names = schema.names
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,22 +103,22 @@ def predict_members(examples: DataFrame, models: Models) -> DataFrame:
             features = to_matrix(batch["features"])
             predicted = np.empty((len(models), len(features)))
             for target in TARGETS:
-                rows = rows_equal(batch["target"], target)
-                inputs = features[rows]
-                predicted[:, rows] = [by_target[target].predict(inputs) for by_target in models.values()]
+                mask = rows_equal(batch["target"], target)
+                inputs = features[mask]
+                predicted[:, mask] = [by_target[target].predict(inputs) for by_target in models.values()]
             yield pa.record_batch([*batch.drop_columns("features").columns, *predicted], names=names)
 
-    return examples.mapInArrow(predict, schema)
+    return rows.mapInArrow(predict, schema)
 
 
-def validate(examples: DataFrame, settings: ModelSettings) -> Validation:
+def validate(rows: DataFrame, settings: ModelSettings) -> Validation:
     """Fit all six models on the training rows, and let the validation rows choose the tree counts and the weights."""
-    jobs = {"trees": partial(stop_trees_early, examples, settings), "moments": partial(example_moments, examples)}
-    fitted = side_by_side(examples.sparkSession, jobs)
+    jobs = {"trees": partial(stop_trees_early, rows, settings), "moments": partial(example_moments, rows)}
+    fitted = side_by_side(rows.sparkSession, jobs)
     models = _by_member({name: fit.trees for name, fit in fitted["trees"].items()})
     models["ridge"] = fit_ridge(fitted["moments"], ["train"], settings.ridge_penalty)
 
-    predictions = predict_members(examples.where(IS_VALID), models).withColumnRenamed("label", "actual")
+    predictions = predict_members(rows.where(IS_VALID), models).withColumnRenamed("label", "actual")
     ranked = grid_scores(predictions, (), PREDICTION_COLUMNS, (*WEIGHT_GRID, *_ALONE.values())).collect()
     by_weights = {(row.w1, row.w2, row.w3): row for row in sorted(ranked, key=lambda row: row.score_rank)}
     best = next((weights for weights in by_weights if weights in WEIGHT_GRID), WEIGHT_GRID[0])
@@ -127,16 +129,34 @@ def validate(examples: DataFrame, settings: ModelSettings) -> Validation:
     return Validation(models, fitted["moments"], best, scores)
 
 
-def refit(examples: DataFrame, validation: Validation, settings: ModelSettings) -> Models:
-    """Fit all six models again on training and validation rows, with the tree counts that validation chose."""
+def validate_and_refit(rows: DataFrame, settings: ModelSettings) -> tuple[Validation, Models]:
+    """`validate`, then fit all six models again on training and validation rows, with the chosen tree counts.
 
+    A limit within the patience means short fits that all run to it. The refit then runs alongside, to the same limit,
+    and is cut to the chosen count, which gives the same trees in half the time.
+    """
+    if settings.round_limit > settings.patience:
+        validation = validate(rows, settings)
+        trees = _fit_on_all_rows(rows, settings, validation.rounds)
+    else:
+        limits = dict.fromkeys(product(TREE_MEMBERS, TARGETS), settings.round_limit)
+        jobs = {
+            "validate": partial(validate, rows, settings),
+            "refit": partial(_fit_on_all_rows, rows, settings, limits),
+        }
+        validation, trees = side_by_side(rows.sparkSession, jobs).values()
+    models = _by_member({name: trees[name].first(rounds) for name, rounds in validation.rounds.items()})
+    models["ridge"] = fit_ridge(validation.moments, ["train", "valid"], settings.ridge_penalty)
+    return validation, models
+
+
+def _fit_on_all_rows(
+    rows: DataFrame, settings: ModelSettings, rounds: Mapping[tuple[str, str], int]
+) -> dict[tuple[str, str], BoostedTrees]:
     def fit(member: str, target: str) -> BoostedTrees:
-        rows = examples.where(f"target = '{target}'")
-        return fit_trees(rows, settings.tree_members[member], validation.rounds[member, target])
+        return fit_trees(rows.where(f"target = '{target}'"), settings.tree_members[member], rounds[member, target])
 
-    models = _by_member(side_by_side(examples.sparkSession, {name: partial(fit, *name) for name in validation.rounds}))
-    models["ridge"] = fit_ridge(validation.moments, ["train", "valid"], settings.ridge_penalty)
-    return models
+    return side_by_side(rows.sparkSession, {name: partial(fit, *name) for name in rounds})
 
 
 def _by_member(models: Mapping[tuple[str, str], BoostedTrees]) -> dict[str, Mapping[str, BoostedTrees | Ridge]]:

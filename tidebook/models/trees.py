@@ -13,14 +13,21 @@ import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
+from tidebook.functions.sql import aliased
 from tidebook.models.arrays import to_vector
-from tidebook.sources.files import new_scratch_folder
+from tidebook.sources.files import temporary_folder
 
 # The part of MLlib's saved model format that describes a node.
 _SAVED_NODE_DDL = (
     "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int, "
     "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
 )
+_NODE_FIELDS = {
+    "feature": "greatest(split.featureIndex, 0)",
+    "threshold": "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+    "left": "IF(leftChild < 0, id, leftChild)",
+    "right": "IF(rightChild < 0, id, rightChild)",
+}
 
 
 @dataclass(frozen=True)
@@ -72,21 +79,13 @@ class BoostedTrees:
 
 def export_trees(spark: SparkSession, model: GBTRegressionModel) -> BoostedTrees:
     """Read a model's nodes from its saved form, the only one in which PySpark shows them."""
-    path = f"{new_scratch_folder(spark, 'trees')}/model"
-    model.write().save(path)
-    saved = spark.read.schema(_SAVED_NODE_DDL).parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = saved.selectExpr(
-        "treeID",
-        "id",
-        "greatest(split.featureIndex, 0) AS feature",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-        "IF(leftChild < 0, id, leftChild) AS left",
-        "IF(rightChild < 0, id, rightChild) AS right",
-        "prediction",
-    ).toArrow()
+    with temporary_folder(spark, "trees") as folder:
+        model.write().save(f"{folder}/model")
+        saved = spark.read.schema(_SAVED_NODE_DDL).parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+        nodes = saved.selectExpr("treeID", "id", "prediction", *aliased(_NODE_FIELDS)).toArrow()
     tree, node = to_vector(nodes["treeID"]), to_vector(nodes["id"])
     trees = BoostedTrees.blank(tree.max() + 1, node.max() + 1, model.getMaxDepth())
-    for name in ("feature", "threshold", "left", "right"):
+    for name in _NODE_FIELDS:
         getattr(trees, name)[tree, node] = to_vector(nodes[name])
     trees.value[tree, node] = to_vector(nodes["prediction"]) * np.array(model.treeWeights)[tree]
     return trees

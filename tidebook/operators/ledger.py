@@ -22,8 +22,15 @@ def within_history(rows: DataFrame, timeline: Timeline) -> DataFrame:
 
 
 def distinct_rows(ledger: DataFrame) -> DataFrame:
-    """Each row once, spread evenly over partitions whatever the skew of users or days."""
-    return ledger.distinct()
+    """Each row once, spread evenly over partitions whatever the skew of users or days.
+
+    Decimals travel in one struct, which Spark copies as bytes instead of decoding each of them at every step.
+    """
+    if not any(sql_type.startswith("decimal") for _, sql_type in ledger.dtypes):
+        return ledger.distinct()
+    values = struct_of(name for name in ledger.columns if name not in (USER, DATE))
+    packed = ledger.selectExpr(USER, DATE, f"{values} AS packed")
+    return packed.dropDuplicates([USER, DATE]).select(USER, DATE, "packed.*")
 
 
 def account_rows(ledger: DataFrame, profile: DataFrame | None = None) -> DataFrame:

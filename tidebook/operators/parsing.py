@@ -4,51 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidebook.functions.fields import fits_type, is_blank, split_fields, typed_value
+from tidebook.functions.fields import first_flaw, is_well_formed, typed_values
 from tidebook.functions.sql import aggregates, aliased, struct_of
-from tidebook.schemas import AMOUNT_TYPE, RAW_LINES, Table
+from tidebook.schemas import RAW_LINES, Table
 
+IS_HEADER = "line_no = 1"
 WELL_FORMED = "reason IS NULL"
 MALFORMED = "reason IS NOT NULL"
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
-# A bad field of any other type is reported under its column's name.
-_REASON_BY_TYPE = {"date": "date", AMOUNT_TYPE: "amount", "double": "rate"}
-
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Every line but the headers, with the table's columns bound by position. Also works on a stream.
 
-    `reason` is null for a well-formed line. Otherwise it is 'shape' (stray quotes or the wrong number of fields) or
-    names the first bad field, and the typed columns mean nothing.
+    `reason` is null for a well-formed line. Otherwise it names the first flaw, and the typed columns mean nothing.
     """
-    # A generator keeps the optimizer from copying the split into every condition of a later filter.
-    split = lines.where("line_no != 1").selectExpr("*", f"explode(array({split_fields('line_text')})) AS fields")
-    checks = [f"WHEN fields IS NULL OR size(fields) != {len(table.columns)} THEN 'shape'"]
-    values = {}
-    for position, (name, sql_type) in enumerate(table.columns.items()):
-        field = f"get(fields, {position})"
-        is_bad = f"IF({is_blank(field)}, {name in table.key}, NOT {fits_type(field, sql_type, table.text_limit)})"
-        checks.append(f"WHEN {is_bad} THEN '{_REASON_BY_TYPE.get(sql_type, name)}'")
-        values[name] = typed_value(field, sql_type)
-    return split.selectExpr(*RAW_LINES.columns, f"CASE {' '.join(checks)} END AS reason", *aliased(values))
-
-
-def settle_keys(parsed: DataFrame, table: Table) -> DataFrame:
+    columns = {"reason": first_flaw("line_text", table), **typed_values("line_text", table)}
+    return lines.where(f"NOT {IS_HEADER}").selectExpr(*RAW_LINES.columns, *aliased(columns))
+
+
+def typed_rows(lines: DataFrame, table: Table) -> DataFrame:
+    """The well-formed lines as the table's columns, after their file name and line number."""
+    sound = lines.where(f"NOT {IS_HEADER} AND {is_well_formed('line_text', table)}")
+    return sound.selectExpr(*RAW_LINES.key, *aliased(typed_values("line_text", table)))
+
+
+def malformed_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """The other lines, with the reason."""
+    flawed = lines.where(f"NOT {is_well_formed('line_text', table)}")
+    return parse_lines(flawed, table).selectExpr(*QUARANTINE_COLUMNS)
+
+
+def settle_keys(lines: DataFrame, table: Table) -> DataFrame:
     """One row per key of the well-formed lines; `conflict` says whether its lines differ in any typed value.
 
     Only the least and the greatest version of a key are kept, before and after the shuffle, so a key costs the same
     however many lines it has.
     """
     values = struct_of(table.value_columns)
-    versions = parsed.where(WELL_FORMED).selectExpr(*table.key, f"{values} AS version")
+    versions = typed_rows(lines, table).selectExpr(*table.key, f"{values} AS version")
     bounds = versions.groupBy(*table.key).agg(*aggregates(low="min(version)", high="max(version)"))
     return bounds.selectExpr(*table.key, "low.*", "low != high AS conflict")
 
 
-def rejected_lines(parsed: DataFrame, conflicts: DataFrame, table: Table) -> DataFrame:
+def rejected_lines(lines: DataFrame, conflicts: DataFrame, table: Table) -> DataFrame:
     """The malformed lines, and the well-formed ones whose key is among the distinct keys `conflicts`."""
-    marked = parsed.join(conflicts.selectExpr(*table.key, "'key_conflict' AS clash"), list(table.key), "left")
+    clashes = conflicts.selectExpr(*table.key, "'key_conflict' AS clash")
+    marked = parse_lines(lines, table).join(clashes, list(table.key), "left")
     reasons = marked.selectExpr("file_name", "line_no", "coalesce(reason, clash) AS reason", "line_text")
     return reasons.where(MALFORMED)
 
@@ -57,7 +59,7 @@ def file_verdicts(lines: DataFrame, table: Table) -> DataFrame:
     """Judge each file alone: it is accepted if no line is malformed and no key stands on two lines."""
     key = f"IF({WELL_FORMED}, {struct_of(table.key)}, NULL) AS key"
     per_key = parse_lines(lines, table).selectExpr("file_name", key).groupBy("file_name", "key").count()
-    headers = lines.where("line_no = 1").selectExpr("file_name", "0L AS count")
+    headers = lines.where(IS_HEADER).selectExpr("file_name", "0L AS count")
     figures = aggregates(
         data_lines="sum(count)",
         malformed_lines="sum(IF(key IS NULL, count, 0))",

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tidebook.feature_names import LAG_FEATURES
 from tidebook.functions.money import exact_sum
 from tidebook.functions.sql import aggregates, aliased, array_of, over, stacked, struct_of
-from tidebook.operators.joins import join_null_safe
+from tidebook.operators.joins import join_null_safe, union_all
 from tidebook.operators.ledger import account_rows
 from tidebook.schemas import AMOUNTS, BY_USER, DATE, TARGETS, TOTAL_TYPE, USER, Table
 from tidebook.session import literal_table
@@ -33,10 +32,6 @@ class KeyViolationError(ValueError):
     """A table has a repeated or null key."""
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
 def table_summary(name: str, rows: DataFrame, table: Table, key_is_unique: bool = False) -> DataFrame:
     """One row: how many rows, distinct keys and users a table has, and its first and last date.
 
@@ -112,14 +107,11 @@ def preview(
 
 
 def identity_breaks(ledger: DataFrame) -> DataFrame:
-    """One row per ledger row and broken sum of `IDENTITIES`, with null amounts as 0. Only broken rows are shuffled."""
+    """One row per ledger row and broken sum of `IDENTITIES`, with null amounts as 0. Only the breaks are shuffled."""
     filled = ledger.selectExpr(USER, DATE, *aliased({name: f"coalesce({name}, 0)" for name in AMOUNTS}))
-    broken = filled.where(" OR ".join(f"{name} != {terms}" for name, terms in IDENTITIES.items())).distinct()
-    rules = {
-        name: {"stated": f"cast({name} AS {TOTAL_TYPE})", "expected": f"cast({terms} AS {TOTAL_TYPE})"}
-        for name, terms in IDENTITIES.items()
-    }
-    return broken.selectExpr(USER, DATE, stacked("rule_name", rules)).where("stated != expected")
+    rules = {name: {"stated": name, "expected": f"cast({terms} AS {TOTAL_TYPE})"} for name, terms in IDENTITIES.items()}
+    breaks = filled.selectExpr(USER, DATE, stacked("rule_name", rules)).where("stated != expected").distinct()
+    return breaks.selectExpr(USER, DATE, "rule_name", f"cast(stated AS {TOTAL_TYPE}) AS stated", "expected")
 
 
 def continuity_breaks(ledger: DataFrame) -> DataFrame:

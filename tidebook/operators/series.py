@@ -67,8 +67,8 @@ def account_series(ledger: DataFrame, timeline: Timeline, measures: Sequence[str
     """One series per account, from its first to its last row in history. Its user counts are 1 or 0."""
     formulas = {name: name for name in FLOWS} | {TOTAL_BALANCE: "balance_today", "active_users": "1L"}
     formulas |= {f"{target}_users": f"bigint({target} > 0)" for target in TARGETS}
-    rows = within_history(ledger, timeline).selectExpr(USER, DATE, *aliased({name: formulas[name] for name in measures}))
-    return fill_calendar(account_rows(rows), BY_USER)
+    columns = aliased({name: formulas[name] for name in measures})
+    return fill_calendar(account_rows(within_history(ledger, timeline).selectExpr(USER, DATE, *columns)), BY_USER)
 
 
 def daily_series(

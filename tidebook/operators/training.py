@@ -38,6 +38,7 @@ def assemble_training_table(
     `series` is gap-free and `day_features` holds the calendar, holiday and market columns of each date. The other
     five families are added in one pass over the series, so the only join is with that small table.
     """
+    wide = flow_ratio(structure_features(series))
     for add_columns in (
         windows.rolling_std,
         windows.rolling_extremes,
@@ -46,16 +47,17 @@ def assemble_training_table(
         windows.change_rates,
         windows.same_weekday,
     ):
-        series = add_columns(series, keys)
-    wide = join_days(flow_ratio(structure_features(series)), day_features, timeline.history_start, timeline.history_end)
-    return wide.selectExpr(*keys, DATE, *TARGETS, *FEATURES)
+        wide = add_columns(wide, keys)
+    dated = join_days(wide, day_features, timeline.history_start, timeline.history_end)
+    return dated.selectExpr(*keys, DATE, *TARGETS, *FEATURES)
 
 
 def history_day_features(tables: FundTables, timeline: Timeline) -> DataFrame:
     """The calendar, holiday and market features of every day of history."""
     holidays = tables.holidays
     days = date_spine(holidays.sparkSession, timeline.history_start, timeline.history_end)
-    return calendar_features(holiday_features(market_features(days, tables.fund_yield, tables.interbank_rate), holidays))
+    rated = market_features(days, tables.fund_yield, tables.interbank_rate)
+    return calendar_features(holiday_features(rated, holidays))
 
 
 def training_table(tables: FundTables, keys: Sequence[str], timeline: Timeline) -> DataFrame:
@@ -74,7 +76,8 @@ def pack_numbered(table: DataFrame) -> DataFrame:
     """A narrower view for reading: lags, same-weekday values and categories as five arrays."""
     array_for = {column: name for name, columns in _NUMBERED.items() for column in columns}
     names = dict.fromkeys(array_for.get(column, column) for column in table.columns)
-    return table.selectExpr(*aliased({name: array_of(_NUMBERED[name]) if name in _NUMBERED else name for name in names}))
+    packed = {name: array_of(_NUMBERED[name]) if name in _NUMBERED else name for name in names}
+    return table.selectExpr(*aliased(packed))
 
 
 def time_split(training: DataFrame, timeline: Timeline) -> DataFrame:
@@ -88,14 +91,16 @@ def model_value(column: str) -> str:
     return f"coalesce(double({column}), 0D)"
 
 
-def examples(training: DataFrame, keep: Sequence[str], timeline: Timeline) -> DataFrame:
+def examples(
+    training: DataFrame, keep: Sequence[str], timeline: Timeline, targets: Sequence[str] = TARGETS
+) -> DataFrame:
     """The form in which models are fitted and scored: one row per series, day and target.
 
     A row has the training columns `keep`, the date, `target`, `split`, `label` and the 55 inputs as `features`.
     """
     rows = {
         target: {"label": model_value(target), "features": array_of(target_features(target).values())}
-        for target in TARGETS
+        for target in targets
     }
     filled = {name: model_value(name) if name in FEATURES else name for name in training.columns}
     days = time_split(training.selectExpr(*aliased(filled)), timeline)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tidebook.functions.money import exact_sum
-from tidebook.functions.sql import aggregates, aliased, struct_of
+from tidebook.functions.sql import aggregates, over, struct_of
 from tidebook.operators import windows
 from tidebook.operators.series import fill_calendar
 from tidebook.schemas import BY_USER, DATE, LEDGER, TARGETS, TOTAL_TYPE, USER
@@ -21,11 +21,8 @@ HAS_KEY = f"{USER} IS NOT NULL AND {DATE} IS NOT NULL"
 
 _LAG_DAYS = (1, 7)
 _MEAN_DAYS = (7, 30)
-_FRAMES = [(target, days) for target in TARGETS for days in _MEAN_DAYS]
 TRACKED_AMOUNTS = (*TARGETS, *(f"{target}_lag_{days}" for target in TARGETS for days in _LAG_DAYS))
-TRACKED_MEANS = tuple(f"{target}_mean_{days}" for target, days in _FRAMES)
-TRACKED_SUMS = tuple(f"{target}_sum_{days}" for target, days in _FRAMES)
-TRACKED_COUNTS = tuple(f"days_{days}" for days in _MEAN_DAYS)
+TRACKED_MEANS = tuple(f"{target}_mean_{days}" for target in TARGETS for days in _MEAN_DAYS)
 
 
 def rejected_updates(updates: DataFrame) -> DataFrame:
@@ -53,30 +50,37 @@ def segment_corrections(ledger: DataFrame, winners: DataFrame, profile: DataFram
 
 
 def tracked_features(series: DataFrame) -> DataFrame:
-    """The lags and trailing means of account series, with the exact sum and day count behind each mean."""
-    frames = {f"days_{days}": windows.trailing_count(days, BY_USER) for days in _MEAN_DAYS}
-    means = {}
-    for target, days in _FRAMES:
-        frames[f"{target}_sum_{days}"] = f"cast({windows.trailing_sum(target, days, BY_USER)} AS {TOTAL_TYPE})"
-        means[f"{target}_mean_{days}"] = f"try_divide(double({target}_sum_{days}), days_{days})"
-    lagged = windows.lag_features(series, BY_USER, days=_LAG_DAYS)
-    return lagged.selectExpr("*", *aliased(frames)).selectExpr("*", *aliased(means))
+    """Add the lags and trailing means that are kept current for account series."""
+    return windows.rolling_mean(windows.lag_features(series, BY_USER, days=_LAG_DAYS), BY_USER, days=_MEAN_DAYS)
 
 
 def changed_features(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows of `tracked_features` that the winning updates 'insert' or 'update', with their new values.
 
     The stored rows hold every account's whole series, so the ledger is not read, and only accounts with an update
-    are computed again.
+    are computed again. Each day carries its difference from the stored value, from which the same window pass
+    tells exactly which features change; old and new rows are never joined.
     """
     before = stored.join(winners.select(USER).distinct(), USER, "left_semi")
-    corrected = winners.selectExpr(*KEY, *TARGETS, "true AS is_update")
-    versions = before.selectExpr(*KEY, *TARGETS, "false AS is_update").unionByName(corrected)
-    newest = aggregates(**{target: f"max_by({target}, is_update)" for target in TARGETS})
-    after = tracked_features(fill_calendar(versions.repartition(USER).groupBy(*KEY).agg(*newest), BY_USER))
-
-    same = [f"{name} <=> old.{name}" for name in TRACKED_AMOUNTS]
-    same += [f"{target}_sum_{n} * old.days_{n} <=> old.{target}_sum_{n} * days_{n}" for target, n in _FRAMES]
-    old = before.selectExpr(*KEY, f"{struct_of(TRACKED_AMOUNTS + TRACKED_SUMS + TRACKED_COUNTS)} AS old")
-    changed = after.join(old, KEY, "left").where(f"NOT ({' AND '.join(same)})")
-    return changed.selectExpr(*after.columns, "IF(old IS NULL, 'insert', 'update') AS action")
+    corrected = winners.selectExpr(*KEY, *TARGETS, "0 AS was_stored")
+    versions = before.selectExpr(*KEY, *TARGETS, "1 AS was_stored").unionByName(corrected)
+    day = {"was_stored": "max(was_stored)"}
+    for target in TARGETS:
+        day[target] = f"coalesce(min_by({target}, was_stored), 0)"
+        day[f"{target}_delta"] = f"{day[target]} - coalesce(max({target}) FILTER (WHERE was_stored = 1), 0)"
+    series = fill_calendar(versions.repartition(USER).groupBy(*KEY).agg(*aggregates(**day)), BY_USER)
+    changed = tracked_features(series.selectExpr("*", f"{_any_feature_changed()} AS changed")).where("changed")
+    return changed.selectExpr(*KEY, "IF(was_stored = 1, 'update', 'insert') AS action", *TRACKED_AMOUNTS, *TRACKED_MEANS)
+
+
+def _any_feature_changed() -> str:
+    day_changed = " OR ".join(["was_stored = 0", *(f"{target}_delta != 0" for target in TARGETS)])
+    changes = [day_changed, *(f"lag({day_changed}, {days}) {over(BY_USER)}" for days in _LAG_DAYS)]
+    for days in _MEAN_DAYS:
+        count = windows.trailing_count(days, BY_USER)
+        added_days = f"({count} - {windows.trailing_sum('was_stored', days, BY_USER)})"
+        for target in TARGETS:
+            # A mean stays the same if the frame gained exactly that mean for every day that it gained.
+            total, gain = (windows.trailing_sum(name, days, BY_USER) for name in (target, f"{target}_delta"))
+            changes.append(f"IF({added_days} = 0, {gain} != 0, {gain} * {count} != {total} * {added_days})")
+    return " OR ".join(changes)

@@ -17,8 +17,10 @@ from tidebook.functions.sql import aliased, over
 from tidebook.schemas import TARGETS
 
 
-def _earlier(column: str, days: int, keys: Sequence[str]) -> str:
-    return f"lag({column}, {days}) {over(keys)}"
+def _earlier(series: DataFrame, column: str, days: int, keys: Sequence[str]) -> str:
+    """The value `days` earlier, from the lag column if the series already has it."""
+    lagged = f"{column}_lag_{days}"
+    return lagged if lagged in series.columns else f"lag({column}, {days}) {over(keys)}"
 
 
 def _trailing(days: int, keys: Sequence[str]) -> str:
@@ -47,7 +49,7 @@ def lag_features(
     series: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = TARGETS, days: Sequence[int] = LAG_DAYS
 ) -> DataFrame:
     """Add `<column>_lag_<n>`: the value n days earlier, null before the series starts."""
-    lags = {f"{column}_lag_{n}": _earlier(column, n, keys) for column in columns for n in days}
+    lags = {f"{column}_lag_{n}": _earlier(series, column, n, keys) for column in columns for n in days}
     return series.selectExpr("*", *aliased(lags))
 
 
@@ -90,7 +92,7 @@ def same_weekday(
     series: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = TARGETS, weeks: Sequence[int] = WEEKS_BACK
 ) -> DataFrame:
     """Add `<column>_weekday_<k>`, the value k weeks earlier, and `<column>_weekday_mean` of those that exist."""
-    values = {f"{column}_weekday_{k}": _earlier(column, 7 * k, keys) for column in columns for k in weeks}
+    values = {f"{column}_weekday_{k}": _earlier(series, column, 7 * k, keys) for column in columns for k in weeks}
     means = {f"{column}_weekday_mean": mean_of_present([f"{column}_weekday_{k}" for k in weeks]) for column in columns}
     return series.selectExpr("*", *aliased(values)).selectExpr("*", *aliased(means))
 
@@ -100,6 +102,8 @@ def change_rates(
 ) -> DataFrame:
     """Add `<column>_change_<n>`: the day's relative change from n days earlier, 0 unless that value is positive."""
     changes = {
-        f"{column}_change_{n}": relative_change(column, _earlier(column, n, keys)) for column in columns for n in days
+        f"{column}_change_{n}": relative_change(column, _earlier(series, column, n, keys))
+        for column in columns
+        for n in days
     }
     return series.selectExpr("*", *aliased(changes))

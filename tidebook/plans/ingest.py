@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.config import TIMELINE, Timeline
 from tidebook.functions.sql import aggregates
-from tidebook.operators.parsing import MALFORMED, WELL_FORMED, file_verdicts, parse_lines, rejected_lines, settle_keys
-from tidebook.operators.quality import require_unique_key, table_summary, union_all
+from tidebook.operators.joins import union_all
+from tidebook.operators.parsing import file_verdicts, malformed_lines, rejected_lines, settle_keys, typed_rows
+from tidebook.operators.quality import require_unique_key, table_summary
 from tidebook.schemas import HOLIDAYS, Table
 from tidebook.session import side_by_side
 from tidebook.sources import files
 from tidebook.sources.calendars import date_spine
 from tidebook.sources.raw_lines import read_line_table, read_text_lines
 from tidebook.sources.tables import BASE_TABLES, FundTables, parquet_path
-from tidebook.sources.warehouse import MissingInputError, Warehouse, materialize
+from tidebook.sources.warehouse import MissingInputError, Warehouse, staged
 
 logger = logging.getLogger(__name__)
 
@@ -82,14 +83,13 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, name: str) -> Load:
     all of them are rejected.
     """
     table = BASE_TABLES[name]
-    parsed = parse_lines(lines, table)
-    settled = settle_keys(parsed, table).persist()
+    settled = settle_keys(lines, table).persist()
     try:
         rows = warehouse.write(name, settled.where("NOT conflict").selectExpr(*table.columns))
-        conflicts = materialize(settled.where("conflict").select(*table.key), "conflicts")
+        with staged(settled.where("conflict").select(*table.key), "conflicts") as conflicts:
+            rejected = warehouse.write(f"{name}_quarantine", rejected_lines(lines, conflicts, table))
     finally:
         settled.unpersist()
-    rejected = warehouse.write(f"{name}_quarantine", rejected_lines(parsed, conflicts, table))
     load = Load(rows, rejected, rows.count())
     logger.info("loaded %d rows into %s", load.row_count, name)
     return load
@@ -103,21 +103,20 @@ def load_whole_files(lines: DataFrame, table: Table, warehouse: Warehouse, name:
     verdicts = warehouse.write(f"{name}_verdicts", file_verdicts(lines, table))
     accepted = lines.join(verdicts.where("accepted").select("file_name"), "file_name", "left_semi")
     # A digest names the partition, because a file name can be too long or too odd for a folder name.
-    rows = parse_lines(accepted, table).selectExpr(*table.columns, "file_name", "sha2(file_name, 256) AS file_id")
+    rows = typed_rows(accepted, table).selectExpr(*table.columns, "file_name", "sha2(file_name, 256) AS file_id")
     warehouse.replace_partitions(name, rows, ["file_id"])
     return verdicts
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The typed rows of a CSV file or folder. Raises on any malformed line or repeated key, before anything is used."""
-    parsed = parse_lines(read_text_lines(spark, path), table)
-    place = f"IF({WELL_FORMED}, NULL, concat(file_name, ' line ', line_no)) AS place"
-    staged = materialize(parsed.selectExpr("reason", place, *table.columns), "typed_rows")
-    flaw = staged.where(MALFORMED).select("place", "reason").first()
+    lines = read_text_lines(spark, path)
+    flaw = malformed_lines(lines, table).orderBy("file_name", "line_no").first()
     if flaw is not None:
-        raise MalformedLineError(f"{flaw.place}: bad {flaw.reason}")
-    require_unique_key({table.name: staged}, table.key)
-    return staged.selectExpr(*table.columns)
+        raise MalformedLineError(f"{flaw.file_name} line {flaw.line_no}: bad {flaw.reason}")
+    rows = typed_rows(lines, table).selectExpr(*table.columns)
+    require_unique_key({table.name: rows}, table.key)
+    return rows
 
 
 def load_folder(folder: str, warehouse: Warehouse, name: str) -> DataFrame:

@@ -23,9 +23,7 @@ from tidebook.operators.updates import (
     HAS_KEY,
     KEY,
     TRACKED_AMOUNTS,
-    TRACKED_COUNTS,
     TRACKED_MEANS,
-    TRACKED_SUMS,
     changed_features,
     rejected_updates,
     segment_corrections,
@@ -35,7 +33,7 @@ from tidebook.operators.updates import (
 from tidebook.schemas import AMOUNT_TYPE, DATE, LEDGER, LEDGER_UPDATES, PROFILE, TARGETS, TOTAL_TYPE, USER, Table
 from tidebook.session import side_by_side
 from tidebook.sources.versioned import VersionedTable
-from tidebook.sources.warehouse import Warehouse, materialize
+from tidebook.sources.warehouse import Warehouse, materialize, staged
 
 MONTHLY_LEDGER = "ledger_by_month"
 _MONTH = f"{month_start()} AS month"
@@ -81,11 +79,12 @@ class LedgerStore:
         side_by_side(updates.sparkSession, jobs)
 
     def _merge(self, updates: DataFrame) -> None:
-        named = materialize(updates.select(*KEY).distinct(), "updated_keys")
-        stored = self.ledger.read(self.ledger.partitions_of(named))
-        contenders = stored.join(named, KEY, "left_semi").unionByName(updates.selectExpr("*", "false AS was_booked"))
-        winners = winning_updates(contenders, was_booked="bool_or(was_booked)")
-        self.ledger.replace_partitions(stored.join(named, KEY, "left_anti").unionByName(winners))
+        with staged(updates.select(*KEY).distinct(), "updated_keys") as named:
+            stored = self.ledger.read(self.ledger.partitions_of(named))
+            contested, untouched = (stored.join(named, KEY, how) for how in ("left_semi", "left_anti"))
+            contenders = contested.unionByName(updates.selectExpr("*", "false AS was_booked"))
+            winners = winning_updates(contenders, was_booked="bool_or(was_booked)")
+            self.ledger.replace_partitions(untouched.unionByName(winners))
 
 
 class TotalsStore:
@@ -132,20 +131,12 @@ class TotalsStore:
 class FeatureStore:
     """Every account's daily series with its lags and trailing means."""
 
-    _TABLE = Table(
-        "account_features",
-        {USER: "bigint", DATE: "date"}
-        | dict.fromkeys(TRACKED_AMOUNTS, AMOUNT_TYPE)
-        | dict.fromkeys(TRACKED_SUMS, TOTAL_TYPE)
-        | dict.fromkeys(TRACKED_COUNTS, "int")
-        | dict.fromkeys(TRACKED_MEANS, "double"),
-        LEDGER.key,
-    )
-
     def __init__(self, warehouse: Warehouse, timeline: Timeline = TIMELINE) -> None:
         self._timeline = timeline
         self._corrections = _CorrectionLog(warehouse, "feature_corrections", timeline)
-        self.features = VersionedTable(warehouse, self._TABLE, month_start())
+        features = dict.fromkeys(TRACKED_AMOUNTS, AMOUNT_TYPE) | dict.fromkeys(TRACKED_MEANS, "double")
+        table = Table("account_features", {USER: "bigint", DATE: "date"} | features, LEDGER.key)
+        self.features = VersionedTable(warehouse, table, month_start())
 
     def build(self, ledger: DataFrame) -> None:
         """Start afresh from the features of the ledger."""
@@ -155,10 +146,10 @@ class FeatureStore:
     def apply(self, updates: DataFrame) -> DataFrame:
         """Upsert and return the account days that the updates add or change; `action` says which."""
         winners = self._corrections.add(updates).join(updates.select(USER).distinct(), USER, "left_semi")
-        changes = changed_features(self.features.read(), materialize(winners, "winners"))
-        stored_changes = materialize(changes, "changed_features")
-        self.features.upsert(stored_changes.drop("action"))
-        return stored_changes
+        with staged(winners, "winners") as corrections:
+            changes = materialize(changed_features(self.features.read(), corrections), "changed_features")
+        self.features.upsert(changes.drop("action"))
+        return changes
 
 
 class _CorrectionLog:

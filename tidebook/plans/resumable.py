@@ -13,7 +13,7 @@ from tidebook.forecasting.forecasters import BaselineBlend
 from tidebook.forecasting.recursion import recursive_forecast
 from tidebook.forecasting.state import closing_state, last_observed_days
 from tidebook.functions.dates import date_literal
-from tidebook.operators.quality import union_all
+from tidebook.operators.joins import union_all
 from tidebook.schemas import DATE, TARGETS
 from tidebook.sources.warehouse import Warehouse
 

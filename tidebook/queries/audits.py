@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.config import TIMELINE
 from tidebook.operators import quality
+from tidebook.operators.joins import union_all
 from tidebook.operators.ledger import within_history
 from tidebook.queries.common import training_rows
-from tidebook.schemas import BY_CITY, CALENDAR, LEDGER, LEDGER_UPDATES
+from tidebook.schemas import BY_CITY, BY_FUND, CALENDAR, LEDGER, LEDGER_UPDATES
 from tidebook.sources.calendars import date_spine
 from tidebook.sources.tables import BASE_TABLES, FundTables
 
@@ -17,7 +18,7 @@ def warehouse_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct keys, date range and users of each input table and of the calendar."""
     tables = FundTables.in_folder(spark, folder)
     calendar = date_spine(spark, TIMELINE.history_start, TIMELINE.forecast_end)
-    return quality.union_all(
+    return union_all(
         quality.table_summary(table.name, calendar if table is CALENDAR else tables.open(table), table)
         for table in BASE_TABLES.values()
     )
@@ -26,7 +27,7 @@ def warehouse_report(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated and null keys of the ledger and of its update feed."""
     tables = FundTables.in_folder(spark, folder)
-    return quality.union_all(
+    return union_all(
         quality.key_violations(tables.open(table), LEDGER).selectExpr(f"'{table.name}' AS table_name", "*")
         for table in (LEDGER, LEDGER_UPDATES)
     )
@@ -56,3 +57,8 @@ def user_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def training_table_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The shape of the cities' training table, and the nulls in each of its columns."""
     return quality.null_audit(training_rows(spark, folder, BY_CITY))
+
+
+def training_table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The five earliest rows of the fund's training table, in which a person can see that the lags line up."""
+    return quality.preview(training_rows(spark, folder, BY_FUND))

@@ -1,7 +1,7 @@
 """What the audit queries return, in DuckDB SQL."""
 
 from tidebook.queries.common_sql import AMOUNTS, CALENDAR_DAYS, HISTORY_ROWS, LEDGER, TARGETS, each, sums
-from tidebook.queries.features_sql import CITY_TRAINING, FEATURES
+from tidebook.queries.features_sql import CITY_TRAINING, FEATURES, FUND_TRAINING
 
 
 def _dated_table(name: str, rows: str, day: str) -> str:
@@ -85,3 +85,8 @@ TRAINING_TABLE_AUDIT = f"""
 WITH training AS MATERIALIZED {CITY_TRAINING}
 {each(_NULLS_OF_COLUMN, ["city", "report_date", *TARGETS, *FEATURES], " UNION ALL ")}
 """
+
+TRAINING_TABLE_PREVIEW = f"""
+SELECT report_date, purchase, redeem, {each("coalesce(@_lag_1, 0) AS @_lag_1")}, is_weekend, is_holiday
+FROM {FUND_TRAINING} WHERE report_date <= DATE '2013-07-05'
+"""

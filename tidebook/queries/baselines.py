@@ -13,7 +13,7 @@ from tidebook.functions.dates import between
 from tidebook.operators import blending
 from tidebook.operators.insights import compare_period_means
 from tidebook.operators.series import active_account_series
-from tidebook.plans.backtest import baseline_backtest, monthly_origins
+from tidebook.plans.backtest import baseline_backtest, baseline_error_by_step, monthly_origins
 from tidebook.plans.resumable import ResumableForecast
 from tidebook.queries.common import flow_series
 from tidebook.schemas import BY_CITY, BY_USER, DATE
@@ -85,6 +85,12 @@ def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return baseline_backtest(_stored_city_series(spark, folder), BY_CITY, origins, TIMELINE.horizon_days)
 
 
+def forecast_error_by_step(spark: SparkSession, folder: str) -> DataFrame:
+    """How far ahead the recursive baseline can be trusted: its error and bias per day ahead, in the same backtest."""
+    origins = monthly_origins(TIMELINE, 12)
+    return baseline_error_by_step(_stored_city_series(spark, folder), BY_CITY, origins, TIMELINE.horizon_days)
+
+
 def export_forecast_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the weekday-average forecast as one CSV file per city, and return what the files hold."""
     forecast = format_forecast(weekday_average_forecast(flow_series(spark, folder, BY_CITY), BY_CITY, TIMELINE))

@@ -29,11 +29,11 @@ def _members(series: str, key: str) -> str:
 
 
 def _ranked_grid(series: str, key: str) -> str:
+    day_score = score("@", "(pair[1] * @_a + pair[2] * @_b + (10 - pair[1] - pair[2]) * @_c) / 10")
     return f"""
         WITH scores AS (
             SELECT {key}, pair[1] AS w1, pair[2] AS w2, 10 - w1 - w2 AS w3,
-                   {each(f"sum({score('@', '(pair[1] * @_a + pair[2] * @_b + (10 - pair[1] - pair[2]) * @_c) / 10')}) AS @_score")},
-                   {_TOTAL}
+                   {each(f"sum({day_score}) AS @_score")}, {_TOTAL}
             FROM (SELECT *, unnest({_GRID}) AS pair FROM {_members(series, key)} WHERE {IN_AUGUST})
             GROUP BY {key}, pair
         )
@@ -140,11 +140,24 @@ _TUNED_START = f"""(
 CITY_TUNED_FORECAST = f"SELECT city, report_date, w1, w2, w3, purchase, redeem FROM {_recursion(_TUNED_START)}"
 
 _MONTH_ENDS = "report_date = last_day(report_date) AND report_date BETWEEN DATE '2013-08-31' AND DATE '2014-07-31'"
+_OUTCOMES = f"""
+{_recursion(_fixed_weights(_histories(CITY_SERIES, "city", _MONTH_ENDS)))} f
+JOIN {CITY_SERIES} a ON a.city IS NOT DISTINCT FROM f.city AND a.report_date = f.report_date
+"""
 MONTHLY_BACKTEST = f"""
 SELECT f.city, f.report_date - step + 1 AS origin, {each(f"sum({score('a.@', 'f.@')}) AS @_score")}, {_TOTAL}
-FROM {_recursion(_fixed_weights(_histories(CITY_SERIES, "city", _MONTH_ENDS)))} f
-JOIN {CITY_SERIES} a ON a.city IS NOT DISTINCT FROM f.city AND a.report_date = f.report_date
-GROUP BY 1, 2
+FROM {_OUTCOMES} GROUP BY 1, 2
+"""
+
+FORECAST_ERROR_BY_STEP = f"""
+WITH misses AS (
+    SELECT step, unnest(['purchase', 'redeem']) AS target, unnest([{each("abs(a.@)")}]) AS size,
+           unnest([{each("f.@ - a.@")}]) AS miss
+    FROM {_OUTCOMES}
+)
+SELECT target, step, count(*) AS forecast_count, avg(abs(miss)) AS mae,
+       {guarded("sum(abs(miss))", "sum(size)")} AS relative_error, {guarded("sum(miss)", "sum(size)")} AS relative_bias
+FROM misses GROUP BY 1, 2
 """
 
 # Four weekdays' sum in cents is 400 times their mean, so a remainder of 200 is a half.

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.config import TIMELINE, ModelSettings
+from tidebook.models.ensemble import pinned_examples
 from tidebook.operators.series import daily_series
-from tidebook.operators.training import examples, training_table
+from tidebook.operators.training import training_table
 from tidebook.schemas import BY_CITY, TARGETS
 from tidebook.sources.tables import FundTables
 from tidebook.sources.warehouse import materialize
@@ -39,5 +40,5 @@ def stored_training_rows(spark: SparkSession, folder: str, keys: Sequence[str])
 
 
 def stored_examples(spark: SparkSession, folder: str, keys: Sequence[str] = BY_CITY) -> DataFrame:
-    """The model input of all series, by default the cities'."""
-    return examples(stored_training_rows(spark, folder, keys), keys, TIMELINE)
+    """The model input of all series, by default the cities', ready for boosting."""
+    return pinned_examples(stored_training_rows(spark, folder, keys), keys, TIMELINE)

@@ -33,12 +33,12 @@ CALENDAR = {
     "is_quarter_end": "(last_day(report_date) - report_date < 3 AND month(report_date) % 3 = 0)::INT",
     "is_payday": "(day(report_date) IN (10, 15, 25))::INT",
 }
+_NEXT_HOLIDAY = "(SELECT min(holiday_date) FROM holidays WHERE holiday_date >= report_date)"
+_LAST_HOLIDAY = "(SELECT max(holiday_date) FROM holidays WHERE holiday_date <= report_date)"
 HOLIDAY = {
     "is_holiday": "(report_date IN (SELECT holiday_date FROM holidays))::INT",
-    "days_to_holiday": "((SELECT min(holiday_date) FROM holidays WHERE holiday_date >= report_date) - report_date)::INT",
-    "days_since_holiday": (
-        "(report_date - (SELECT max(holiday_date) FROM holidays WHERE holiday_date <= report_date))::INT"
-    ),
+    "days_to_holiday": f"({_NEXT_HOLIDAY} - report_date)::INT",
+    "days_since_holiday": f"(report_date - {_LAST_HOLIDAY})::INT",
 }
 MARKET = ("yield_per_10k", "yield_7d", "rate_on", "rate_1w", "rate_1m", "rate_3m")
 STRUCTURE = {
@@ -134,10 +134,10 @@ def _training(series: str, key: str) -> str:
 
 
 CITY_TRAINING = _training(CITY_SERIES, "city")
-_FUND_TRAINING = _training(f"(SELECT 0 AS fund, * FROM {FUND_SERIES})", "fund")
+FUND_TRAINING = _training(f"(SELECT 0 AS fund, * FROM {FUND_SERIES})", "fund")
 _SHIFTED = each(f"lag(@) {ordered('city')} AS @", [*STRUCTURE, *_trend("city")])
 
-BUILD_TRAINING_TABLE = f"SELECT report_date, purchase, redeem, {_packed()} FROM {_FUND_TRAINING}"
+BUILD_TRAINING_TABLE = f"SELECT report_date, purchase, redeem, {_packed()} FROM {FUND_TRAINING}"
 CITY_TRAINING_TABLE = f"SELECT city, report_date, purchase, redeem, {_packed()} FROM {CITY_TRAINING}"
 USER_TRAINING_TABLE = f"""
 SELECT user_id, report_date, purchase, redeem, {_packed()} FROM {_training(USER_SERIES, "user_id")}

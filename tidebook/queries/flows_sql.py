@@ -66,7 +66,9 @@ FROM flows JOIN rates USING (report_date) GROUP BY 1, 2, 3
 """
 
 TOP_DAILY_REDEEMERS = f"""
-WITH totalled AS (SELECT *, (sum(redeem) OVER (PARTITION BY report_date))::DECIMAL(30,2) AS day_redeem FROM {HISTORY_ROWS})
+WITH totalled AS (
+    SELECT *, (sum(redeem) OVER (PARTITION BY report_date))::DECIMAL(30,2) AS day_redeem FROM {HISTORY_ROWS}
+)
 SELECT report_date, (row_number() OVER (PARTITION BY report_date ORDER BY redeem DESC, user_id))::INT AS place,
        user_id, redeem, day_redeem, {guarded("redeem", "day_redeem")} AS redeem_share
 FROM totalled WHERE redeem > 0 QUALIFY place <= 10

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from tidebook.queries.common_sql import AMOUNTS, CALENDAR_DAYS, each
+from tidebook.queries.common_sql import AMOUNTS, CALENDAR_DAYS
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 _MONEY = "DECIMAL(20,2)"
 
 
 def _fits(text: str, sql_type: str) -> str:
-    if sql_type == "VARCHAR":
+    if sql_type == "TEXT":
         return f"length({text}) <= 20"
     form = {"DATE": "[0-9]{8}", _MONEY: r"-?[0-9]{1,18}(\.[0-9]{1,2})?", "DOUBLE": r"-?[0-9]{1,18}(\.[0-9]+)?"}
     exists = f"{_value(text, sql_type)} IS NOT NULL" + (f" AND {text} >= '0001'" if sql_type == "DATE" else "")
@@ -55,7 +55,7 @@ def _loaded(parsed: str, key: Sequence[str]) -> str:
 
 _TENORS = [f"rate_{tenor}" for tenor in ("on", "1w", "2w", "1m", "3m", "6m", "9m", "1y")]
 PARSED_LEDGER = _parsed("ledger_csv", {"user_id": "BIGINT", "report_date": "DATE"} | dict.fromkeys(AMOUNTS, _MONEY), 2)
-_PROFILES = _parsed("profile_csv", {"user_id": "BIGINT", "sex": "TINYINT", "city": "INT", "constellation": "VARCHAR"}, 1)
+_PROFILES = _parsed("profile_csv", {"user_id": "BIGINT", "sex": "TINYINT", "city": "INT", "constellation": "TEXT"}, 1)
 _YIELDS = _parsed("yield_csv", {"rate_date": "DATE", "yield_per_10k": "DOUBLE", "yield_7d": "DOUBLE"}, 1)
 _RATES = _parsed("interbank_csv", {"rate_date": "DATE"} | dict.fromkeys(_TENORS, "DOUBLE"), 1)
 

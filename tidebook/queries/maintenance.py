@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.config import TIMELINE
 from tidebook.operators.ledger import within_history
 from tidebook.operators.rollup import month_control_totals
-from tidebook.operators.updates import TRACKED_AMOUNTS, TRACKED_MEANS
 from tidebook.plans.maintenance import FeatureStore, LedgerStore, TotalsStore, publish_ledger, republish_month
-from tidebook.schemas import BY_CITY, DATE, LEDGER, TARGETS, USER
+from tidebook.schemas import BY_CITY, DATE, LEDGER, TARGETS
 from tidebook.sources.tables import FundTables
 from tidebook.sources.warehouse import Warehouse
 
@@ -46,4 +45,4 @@ def user_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the accounts' lags and trailing means, apply the updates, and return the days that were refreshed."""
     tables, store = FundTables.in_folder(spark, folder), FeatureStore(Warehouse.scratch(spark, "account_features"))
     store.build(tables.ledger)
-    return store.apply(tables.updates).selectExpr(USER, DATE, "action", *TRACKED_AMOUNTS, *TRACKED_MEANS)
+    return store.apply(tables.updates)

@@ -49,7 +49,7 @@ _FRAMES = [(t, n) for t in TARGETS for n in (7, 30)]
 
 def _tracked(rows: str) -> str:
     columns = [f"lag({t}, {n}) {ordered('user_id')} AS {t}_lag_{n}" for t in TARGETS for n in (1, 7)]
-    columns += [f"{part}({t}) {ordered('user_id', n)} AS {t}_{part}_{n}" for t, n in _FRAMES for part in ("sum", "count")]
+    columns += [each(f"@({t}) {ordered('user_id', n)} AS {t}_@_{n}", ["sum", "count"]) for t, n in _FRAMES]
     return f"(SELECT user_id, report_date, purchase, redeem, {', '.join(columns)} FROM {account_series(rows)})"
 
 

@@ -15,7 +15,7 @@ from tidebook.models import ensemble
 from tidebook.models.ridge import Ridge, example_moments, fit_ridge, predict_with_own_ridge
 from tidebook.models.store import coefficient_table, load_models, save_models
 from tidebook.operators.blending import blend, fit_quality, weight_literals
-from tidebook.operators.quality import union_all
+from tidebook.operators.joins import union_all
 from tidebook.operators.training import IS_VALID, examples, without_same_day
 from tidebook.plans import backtest
 from tidebook.plans.features import store_training_table
@@ -66,8 +66,7 @@ def boosted_b_fit(spark: SparkSession, folder: str) -> DataFrame:
 def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Each boosted model's validation error after every tree, and the number of trees that it keeps."""
     settings = model_settings(spark)
-    with ensemble.pinned(stored_examples(spark, folder), BY_CITY) as rows:
-        fits = ensemble.stop_trees_early(rows, settings)
+    fits = ensemble.stop_trees_early(stored_examples(spark, folder), settings)
     points = [
         {"member": member, "target": target, "round_no": n, "valid_error": error, "is_best": n == fit.trees.rounds}
         for (member, target), fit in fits.items()
@@ -80,8 +79,7 @@ def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
 def ensemble_validation(spark: SparkSession, folder: str) -> DataFrame:
     """All members' predictions of the cities' validation month, and their blend under the best weights."""
     rows = stored_examples(spark, folder)
-    with ensemble.pinned(rows, BY_CITY) as cached:
-        validation = ensemble.validate(cached, model_settings(spark))
+    validation = ensemble.validate(rows, model_settings(spark))
     predictions = ensemble.predict_members(rows.where(IS_VALID).drop("split"), validation.models)
     weighted = predictions.selectExpr("*", *weight_literals(validation.weights))
     return weighted.selectExpr("*", f"{blend(ensemble.PREDICTION_COLUMNS)} AS blended")
@@ -89,17 +87,15 @@ def ensemble_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensemble_member_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The validation scores of each member and of their best blend, for the fund's series."""
-    with ensemble.pinned(stored_examples(spark, folder, BY_FUND), BY_FUND) as rows:
-        validation = ensemble.validate(rows, model_settings(spark))
+    validation = ensemble.validate(stored_examples(spark, folder, BY_FUND), model_settings(spark))
     return literal_table(spark, validation.scores, ensemble.SCORES_DDL)
 
 
 def refit_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Refit the cities' six models on all days, store them, and score the history with the models as loaded back."""
-    rows, settings = stored_examples(spark, folder), model_settings(spark)
-    warehouse = Warehouse.scratch(spark, "models")
-    with ensemble.pinned(rows, BY_CITY) as cached:
-        save_models(warehouse, ensemble.refit(cached, ensemble.validate(cached, settings), settings))
+    rows, warehouse = stored_examples(spark, folder), Warehouse.scratch(spark, "models")
+    _, refitted = ensemble.validate_and_refit(rows, model_settings(spark))
+    save_models(warehouse, refitted)
     models = load_models(warehouse)
     rounds = {f"rounds_{member}": _rounds_of_target(models, member) for member in ensemble.TREE_MEMBERS}
     return ensemble.predict_members(rows.drop("split"), models).selectExpr("*", *aliased(rounds))
@@ -169,8 +165,7 @@ def _train_and_forecast(spark: SparkSession, folder: str, keys: Sequence[str], c
 
 def _boosted_fit(spark: SparkSession, folder: str, member: str) -> DataFrame:
     rows, settings = stored_examples(spark, folder), model_settings(spark)
-    with ensemble.pinned(rows, BY_CITY) as cached:
-        fits = ensemble.stop_trees_early(cached, settings, [member])
+    fits = ensemble.stop_trees_early(rows, settings, [member])
     models = {member: {target: fits[member, target].trees for target in TARGETS}}
     predictions = ensemble.predict_members(rows, models).withColumnRenamed(f"predicted_{member}", "predicted")
     rounds = {"rounds": _rounds_of_target(models, member), "round_limit": str(settings.round_limit)}

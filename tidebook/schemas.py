@@ -36,11 +36,15 @@ BY_USER = (USER,)
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns in file order, with their SQL types. `text_limit` bounds the length of text fields."""
+    """A table's columns in file order, with their SQL types.
+
+    The `key` and the `required` columns are never null, and `text_limit` bounds the length of text fields.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
+    required: tuple[str, ...] = ()
     text_limit: int | None = None
 
     @property
@@ -71,7 +75,13 @@ FUND_YIELD = Table(
 )
 TENORS = ("rate_on", "rate_1w", "rate_2w", "rate_1m", "rate_3m", "rate_6m", "rate_9m", "rate_1y")
 INTERBANK_RATE = Table("interbank_rate", {"rate_date": "date", **dict.fromkeys(TENORS, "double")}, key=("rate_date",))
-HOLIDAYS = Table("holidays", {"holiday_date": "date", "holiday_name": "string"}, key=("holiday_date",), text_limit=50)
+HOLIDAYS = Table(
+    "holidays",
+    {"holiday_date": "date", "holiday_name": "string"},
+    key=("holiday_date",),
+    required=("holiday_name",),
+    text_limit=50,
+)
 CALENDAR = Table("calendar", {DATE: "date"}, key=(DATE,))
 RAW_LINES = Table(
     "raw_lines", {"file_name": "string", "line_no": "bigint", "line_text": "string"}, key=("file_name", "line_no")

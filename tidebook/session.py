@@ -15,17 +15,23 @@ from pyspark.sql.types import StructType
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
+# What the command line runs with. The library gives the same results without any of them.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Projections of the wide tables can outgrow what the JVM compiles; Spark then splits them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One session per application needs no class loader of its own, and generated code is then reused between jobs.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # A long-running stream retrains again and again, and would otherwise keep every checkpoint of every fit.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(app_name: str = "tidebook") -> SparkSession:
     """The session of the command line. Master, memory and shuffle width come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.ansi.enabled", "true")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -77,3 +78,15 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new scratch folder for one block, and remove it when the block ends."""
+    path = new_scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, hadoop_path = _resolve(spark, path)
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)

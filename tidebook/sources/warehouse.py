@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -80,3 +81,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The result survives the loss of executors, and the planner knows its true size when it chooses a join.
     """
     return Warehouse.scratch(rows.sparkSession, label).write("rows", rows)
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are needed only until the block ends."""
+    with files.temporary_folder(rows.sparkSession, label) as folder:
+        yield Warehouse(rows.sparkSession, folder).write("rows", rows)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for when the partitions and the order within them must stay as they are."""
+    files.shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -12,7 +12,7 @@ from tidebook.forecasting.state import HISTORY_COLUMNS, history_state
 from tidebook.functions.money import exact_sum
 from tidebook.functions.sql import aggregates, aliased, struct_of
 from tidebook.operators.ledger import within_history
-from tidebook.operators.parsing import MALFORMED, QUARANTINE_COLUMNS, WELL_FORMED, parse_lines
+from tidebook.operators.parsing import MALFORMED, WELL_FORMED, malformed_lines, typed_rows
 from tidebook.plans.maintenance import LedgerStore
 from tidebook.schemas import AMOUNT_TYPE, BY_USER, DATE, LEDGER, TARGETS, USER, Table
 from tidebook.session import side_by_side
@@ -22,29 +22,22 @@ from tidebook.streaming.runner import StreamJob
 
 STAGING = "ledger_staging"
 QUARANTINE = "ledger_quarantine"
-_HISTORIES = dict.fromkeys(HISTORY_COLUMNS, f"array<{AMOUNT_TYPE}>")
-ACCOUNT_STATE = Table("account_state", {USER: "bigint", "first_date": "date", "last_date": "date"} | _HISTORIES, BY_USER)
+_STATE = {"first_date": "date", "last_date": "date", **dict.fromkeys(HISTORY_COLUMNS, f"array<{AMOUNT_TYPE}>")}
+ACCOUNT_STATE = Table("account_state", {USER: "bigint", **_STATE}, key=BY_USER)
 
 
 def stage_lines(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append well-formed ledger lines to the staging table as typed rows, and the others to the quarantine.
 
-    A batch is parsed once and owns one folder in each table, which a replay writes again.
+    A batch owns one folder in each table, which a replay writes again.
     """
 
-    def store(parsed: DataFrame, batch_id: int) -> None:
-        parsed.persist()
-        try:
-            parts = {
-                STAGING: parsed.where(WELL_FORMED).selectExpr("file_name", "line_no", *LEDGER.columns),
-                QUARANTINE: parsed.where(MALFORMED).selectExpr(*QUARANTINE_COLUMNS),
-            }
-            writes = {name: partial(warehouse.write, f"{name}/batch={batch_id}", rows) for name, rows in parts.items()}
-            side_by_side(warehouse.spark, writes)
-        finally:
-            parsed.unpersist()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        parts = {STAGING: typed_rows(batch, LEDGER), QUARANTINE: malformed_lines(batch, LEDGER)}
+        writes = {name: partial(warehouse.write, f"{name}/batch={batch_id}", rows) for name, rows in parts.items()}
+        side_by_side(warehouse.spark, writes)
 
-    return StreamJob(STAGING, warehouse, parse_lines(lines, LEDGER), store)
+    return StreamJob(STAGING, warehouse, lines, store)
 
 
 def staging_report(warehouse: Warehouse) -> DataFrame:
@@ -89,8 +82,11 @@ def track_account_state(ledger: DataFrame, warehouse: Warehouse, timeline: Timel
 def _merge_states(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Rows of one day are copies, so a day's value is whichever state has seen one other than 0."""
     sides = {"old": stored, "new": arrived}
-    old, new = (rows.selectExpr(USER, f"{struct_of(ACCOUNT_STATE.value_columns)} AS {side}") for side, rows in sides.items())
-    span = {"first_date": "least(old.first_date, new.first_date)", "last_date": "greatest(old.last_date, new.last_date)"}
+    old, new = (rows.selectExpr(USER, f"{struct_of(_STATE)} AS {side}") for side, rows in sides.items())
+    span = {
+        "first_date": "least(old.first_date, new.first_date)",
+        "last_date": "greatest(old.last_date, new.last_date)",
+    }
     histories = {}
     for history in HISTORY_COLUMNS:
         seen = (f"nullif(get({side}.{history}, slot + datediff(last_date, {side}.last_date)), 0)" for side in sides)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.schemas import Table
 from tidebook.sources import files
 from tidebook.sources.warehouse import Warehouse
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A folder into which Parquet files arrive, or a single such file, as a stream with the table's schema."""
@@ -38,12 +42,29 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep processing arrivals until the returned query is stopped."""
-        return self._writer().trigger(processingTime=every).start()
+        return self._start(processingTime=every)
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.store_batch).trigger(**trigger)
+        with _state_on_disk(self.stream.sparkSession):
+            return writer.start(checkpointLocation=self.warehouse.path(f"_checkpoints/{self.name}"))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that starts in the block keep its state in RocksDB, unless the session names another store.
 
-    def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.store_batch)
-        return writer.option("checkpointLocation", self.warehouse.path(f"_checkpoints/{self.name}"))
+    The keys of all ledger rows would not fit in Spark's default store, which lives on the executors' heap.
+    """
+    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
