@@ -11,11 +11,11 @@ from datetime import date
 from tidebook.config import MODEL_SETTINGS, TIMELINE, ModelSettings, Timeline
 from tidebook.operators.quality import KeyViolationError
 from tidebook.plans.ingest import RAW_INPUTS, MalformedLineError
-from tidebook.plans.modelling import FORECAST_FILES
 from tidebook.plans.stages import ForecastJob
 from tidebook.schemas import PROFILE, USER
 from tidebook.session import build_session
 from tidebook.sources.calendars import holiday_table
+from tidebook.sources.forecast_files import FORECAST_FILES
 from tidebook.sources.warehouse import MissingInputError, Warehouse
 
 logger = logging.getLogger(__name__)

@@ -8,6 +8,7 @@ from tidebook.schemas import AMOUNT_TYPE, TOTAL_TYPE
 
 # Below this size an amount converts to cents exactly, and 90 million of the very largest still add up in 64 bits.
 CENTS_LIMIT = 1_000_000_000
+LARGEST_WHOLE_AMOUNT = 2**63 - 1
 
 
 def exact_sum(amount: str) -> str:
@@ -48,5 +49,8 @@ def mean_of_present(amounts: Sequence[str]) -> str:
 
 
 def whole_amount(forecast: str) -> str:
-    """A forecast as it is delivered: floored at 0 and rounded half to even."""
-    return f"bigint(bround(greatest({forecast}, 0)))"
+    """A forecast as it is delivered: floored at 0 and rounded half to even.
+
+    A recursion can run away. Such a series reads `LARGEST_WHOLE_AMOUNT`, instead of failing the job for all others.
+    """
+    return f"coalesce(try_cast(bround(greatest({forecast}, 0)) AS bigint), {LARGEST_WHOLE_AMOUNT})"

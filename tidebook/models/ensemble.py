@@ -66,7 +66,7 @@ def pinned_examples(training: DataFrame, keys: Sequence[str], timeline: Timeline
     MLlib samples rows by their partition and position, so fixing both makes a fit repeat whatever the input's files
     or the cluster's size. Each target has its own checkpoint, and a filter on `target` reads only that one.
     """
-    count = time_split(training, timeline).count()
+    count = time_split(training, timeline).where(IS_TRAIN).count()
     small_partitions = min(math.ceil(count / _SMALL_PARTITION_ROWS), _SMALL_PARTITIONS)
     partitions = max(1, small_partitions, math.ceil(count / _FULL_PARTITION_ROWS))
 

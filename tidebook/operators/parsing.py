@@ -56,7 +56,7 @@ def rejected_lines(lines: DataFrame, conflicts: DataFrame, table: Table) -> Data
 
 
 def file_verdicts(lines: DataFrame, table: Table) -> DataFrame:
-    """Judge each file alone: it is accepted if no line is malformed and no key stands on two lines."""
+    """Check each file alone: it is accepted if no line is malformed and no key stands on two lines."""
     key = f"IF({WELL_FORMED}, {struct_of(table.key)}, NULL) AS key"
     per_key = parse_lines(lines, table).selectExpr("file_name", key).groupBy("file_name", "key").count()
     headers = lines.where(IS_HEADER).selectExpr("file_name", "0L AS count")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tidebook.feature_names import LAG_FEATURES
 from tidebook.functions.money import exact_sum
-from tidebook.functions.sql import aggregates, aliased, array_of, over, stacked, struct_of
+from tidebook.functions.sql import aggregates, aliased, array_of, over, stacked
 from tidebook.operators.joins import join_null_safe, union_all
 from tidebook.operators.ledger import account_rows
 from tidebook.schemas import AMOUNTS, BY_USER, DATE, TARGETS, TOTAL_TYPE, USER, Table

@@ -14,7 +14,7 @@ from tidebook.functions.money import exact_sum
 from tidebook.functions.sql import aggregates, over, struct_of
 from tidebook.operators import windows
 from tidebook.operators.series import fill_calendar
-from tidebook.schemas import BY_USER, DATE, LEDGER, TARGETS, TOTAL_TYPE, USER
+from tidebook.schemas import BY_USER, DATE, LEDGER, TARGETS, USER
 
 KEY = list(LEDGER.key)
 HAS_KEY = f"{USER} IS NOT NULL AND {DATE} IS NOT NULL"
@@ -70,7 +70,8 @@ def changed_features(stored: DataFrame, winners: DataFrame) -> DataFrame:
         day[f"{target}_delta"] = f"{day[target]} - coalesce(max({target}) FILTER (WHERE was_stored = 1), 0)"
     series = fill_calendar(versions.repartition(USER).groupBy(*KEY).agg(*aggregates(**day)), BY_USER)
     changed = tracked_features(series.selectExpr("*", f"{_any_feature_changed()} AS changed")).where("changed")
-    return changed.selectExpr(*KEY, "IF(was_stored = 1, 'update', 'insert') AS action", *TRACKED_AMOUNTS, *TRACKED_MEANS)
+    action = "IF(was_stored = 1, 'update', 'insert') AS action"
+    return changed.selectExpr(*KEY, action, *TRACKED_AMOUNTS, *TRACKED_MEANS)
 
 
 def _any_feature_changed() -> str:

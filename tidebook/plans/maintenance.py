@@ -33,7 +33,7 @@ from tidebook.operators.updates import (
 from tidebook.schemas import AMOUNT_TYPE, DATE, LEDGER, LEDGER_UPDATES, PROFILE, TARGETS, TOTAL_TYPE, USER, Table
 from tidebook.session import side_by_side
 from tidebook.sources.versioned import VersionedTable
-from tidebook.sources.warehouse import Warehouse, materialize, staged
+from tidebook.sources.warehouse import MissingInputError, Warehouse, materialize, staged
 
 MONTHLY_LEDGER = "ledger_by_month"
 _MONTH = f"{month_start()} AS month"
@@ -46,6 +46,8 @@ def publish_ledger(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def republish_month(ledger: DataFrame, warehouse: Warehouse, month: date) -> DataFrame:
     """Replace one month of the published ledger with its rows in `ledger`, and return the whole table."""
+    if not warehouse.has(MONTHLY_LEDGER):
+        raise MissingInputError(f"no ledger has been published in {warehouse.root}")
     first_day = month.replace(day=1)
     last_day = (first_day + timedelta(days=31)).replace(day=1) - timedelta(days=1)
     rows = distinct_rows(ledger.where(between(first_day, last_day)))

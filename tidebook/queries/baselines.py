@@ -94,7 +94,7 @@ def forecast_error_by_step(spark: SparkSession, folder: str) -> DataFrame:
 def export_forecast_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the weekday-average forecast as one CSV file per city, and return what the files hold."""
     forecast = format_forecast(weekday_average_forecast(flow_series(spark, folder, BY_CITY), BY_CITY, TIMELINE))
-    return write_forecast(forecast, Warehouse.scratch(spark, "export").path("cities"), BY_CITY, file_per_series=True)
+    return write_forecast(forecast, Warehouse.scratch(spark, "export"), BY_CITY, file_per_series=True)
 
 
 def forecast_vs_last_month(spark: SparkSession, folder: str) -> DataFrame:

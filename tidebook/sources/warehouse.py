@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tidebook.sources import files
 
+_COMPLETE = "_SUCCESS"
+
 
 class MissingInputError(FileNotFoundError):
     """An input of a job does not exist, or was never written to its end."""
@@ -31,7 +33,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return files.exists(self.spark, f"{self.path(name)}/{_COMPLETE}")
 
     def names(self) -> list[str]:
         """The complete tables, in alphabetical order."""
@@ -44,15 +46,22 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
+    def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+        """A writer that replaces a whole table and marks it complete, whatever the session's defaults are."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table with `rows`, and return it as read back."""
-        self._save(name, rows, partition_by, "static")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        self.writer(rows, partition_by).parquet(self.path(name))
+        return self.read(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Replace the partitions that `rows` has, leave the others untouched, and return the whole table."""
-        self._save(name, rows, partition_by, "dynamic" if self.has(name) else "static")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Replace the partitions that `rows` has, leave any others untouched, and return the whole table."""
+        self.writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        # Spark leaves no marker after this kind of write, and it may have been the table's first.
+        files.write_text(self.spark, f"{self.path(name)}/{_COMPLETE}", "")
+        return self.read(name, rows.schema)
 
     def register(self, database: str, names: Iterable[str]) -> None:
         """Recreate the catalog entries that make tables available to SQL as `database.name`.
@@ -69,11 +78,6 @@ class Warehouse:
                 self.spark.sql(f"DROP TABLE {table}")
             catalog.createTable(table, path=self.path(name), source="parquet")
 
-    def _save(self, name: str, rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
-
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, into the shared checkpoint folder.
