@@ -8,7 +8,9 @@ from io import StringIO
 
 import pytest
 
-from tidebook.queries import audits, baselines, features, flows
+from tests.support import assert_same_rows, duck
+from tidebook.operators import joins
+from tidebook.queries import audits, audits_sql, baselines, features, flows, maintenance, maintenance_sql
 from tidebook.queries.common import training_rows
 from tidebook.schemas import BY_CITY, BY_FUND, BY_USER
 
@@ -66,3 +68,16 @@ def test_a_crowded_day_is_not_gathered_in_one_task(plan_of):
     assert shuffle_keys(plan_of(features.ledger_asof_rates)) == ["user_id, report_date"]
     ranking = plan_of(flows.top_daily_redeemers)
     assert re.search(r"Exchange hashpartitioning\(report_date.*\n.*WindowGroupLimit.*Partial", ranking)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (audits.ledger_key_violations, audits_sql.LEDGER_KEY_VIOLATIONS),
+        (maintenance.city_rollup_refresh, maintenance_sql.CITY_ROLLUP_REFRESH),
+    ],
+    ids=["key violations", "rollup refresh"],
+)
+def test_keys_too_many_to_broadcast_give_the_same_rows(spark, odd_folder, monkeypatch, query, sql):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    assert_same_rows(query(spark, odd_folder), duck(odd_folder, sql))

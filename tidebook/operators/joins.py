@@ -19,6 +19,8 @@ from tidebook.schemas import DATE
 
 # About 270 years of days, or 20 MB at twenty numbers a day.
 MAX_BROADCAST_DAYS = 100_000
+# About 100 MB as a hash table of users and days.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -31,6 +33,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.selectExpr("*", key).join(right.selectExpr("*", key).drop(*on), "join_key", how).drop("join_key")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows whose key is among the stored keys `wanted`, if those are few enough to broadcast; else keep all.
+
+    It spares an aggregation the rows that would be dropped after it. A shuffle join in its place would send every
+    copy of a row to one task, which the aggregation itself never does.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return join_null_safe(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def join_days(rows: DataFrame, days: DataFrame, start: date, end: date, on: str = DATE) -> DataFrame:
     """Left-join the rows of `days`, unique in the date column `on`, that lie from `start` to `end`.
 

@@ -48,7 +48,11 @@ def settle_keys(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, conflicts: DataFrame, table: Table) -> DataFrame:
-    """The malformed lines, and the well-formed ones whose key is among the distinct keys `conflicts`."""
+    """The malformed lines, and the well-formed ones whose key is among the stored, distinct keys `conflicts`.
+
+    The planner broadcasts few conflicts. With many, nothing after the join depends on its partitioning, so adaptive
+    execution is free to split the lines of a crowded key.
+    """
     clashes = conflicts.selectExpr(*table.key, "'key_conflict' AS clash")
     marked = parse_lines(lines, table).join(clashes, list(table.key), "left")
     reasons = marked.selectExpr("file_name", "line_no", "coalesce(reason, clash) AS reason", "line_text")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tidebook.feature_names import LAG_FEATURES
 from tidebook.functions.money import exact_sum
 from tidebook.functions.sql import aggregates, aliased, array_of, over, stacked
-from tidebook.operators.joins import join_null_safe, union_all
+from tidebook.operators.joins import prefilter, union_all
 from tidebook.operators.ledger import account_rows
 from tidebook.schemas import AMOUNTS, BY_USER, DATE, TARGETS, TOTAL_TYPE, USER, Table
 from tidebook.session import literal_table
@@ -53,13 +53,13 @@ def table_summary(name: str, rows: DataFrame, table: Table, key_is_unique: bool
 def broken_keys(rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """The keys that have a null part or are repeated `within` a group, whose own columns may be null."""
     counts = rows.groupBy(*within, *key).agg(*aggregates(row_count="count(*)"))
-    return counts.where(f"row_count > 1 OR {_any_null(key)}")
+    return counts.where(_is_broken(key))
 
 
 def require_unique_key(tables: Mapping[str, DataFrame], key: Sequence[str], within: Sequence[str] = ()) -> None:
     """Raise if any of the tables has `broken_keys`. All are checked in one job."""
     keys = union_all(rows.selectExpr(f"'{name}' AS table_name", *within, *key) for name, rows in tables.items())
-    example = broken_keys(keys, key, ["table_name", *within]).first()
+    example = broken_keys(keys, key, ["table_name", *within]).orderBy(*key).first()
     if example is not None:
         raise KeyViolationError(f"repeated or null key: {example.asDict()}")
 
@@ -67,13 +67,13 @@ def require_unique_key(tables: Mapping[str, DataFrame], key: Sequence[str], with
 def key_violations(rows: DataFrame, table: Table) -> DataFrame:
     """Each broken key, with the number of different rows under it: a 'null_key', a 'conflict' or a mere 'repeat'.
 
-    The keys are counted first, so that values are compared only where a key is broken.
+    The keys are counted first, so that a mostly sound table's values need not be shuffled.
     """
     broken = materialize(broken_keys(rows, table.key).select(*table.key), "broken_keys")
-    versions = join_null_safe(rows, broken, table.key, "left_semi").groupBy(*table.columns).count()
+    versions = prefilter(rows, broken).groupBy(*table.columns).count()
     per_key = versions.groupBy(*table.key).agg(*aggregates(row_count="sum(count)", version_count="count(*)"))
     kind = f"CASE WHEN {_any_null(table.key)} THEN 'null_key' WHEN version_count > 1 THEN 'conflict' ELSE 'repeat' END"
-    return per_key.selectExpr("*", f"{kind} AS violation")
+    return per_key.where(_is_broken(table.key)).selectExpr("*", f"{kind} AS violation")
 
 
 def null_audit(table: DataFrame) -> DataFrame:
@@ -161,6 +161,10 @@ def _any_null(columns: Sequence[str]) -> str:
     return " OR ".join(f"{name} IS NULL" for name in columns)
 
 
+def _is_broken(key: Sequence[str]) -> str:
+    return f"row_count > 1 OR {_any_null(key)}"
+
+
 def _with_every_group(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Add a row of nulls per value, so that a report also lists the groups that are empty."""
     groups = literal_table(rows.sparkSession, [{column: value} for value in values], f"{column} string")

@@ -44,7 +44,7 @@ def approx_rolling_users(
     Every ledger row enters one daily sketch; only the sketches are repeated for the days that look back on them.
     A sketch also visits its own day without counting, which keeps a segment that has rows on the last day only.
     """
-    visits = within_history(ledger, timeline).select(USER, DATE).join(profile.select(USER, *keys), USER, "left")
+    visits = account_rows(within_history(ledger, timeline).select(USER, DATE), profile.select(USER, *keys))
     sketches = visits.groupBy(*keys, DATE).agg(*aggregates(users=f"theta_sketch_agg({USER}, {SKETCH_BITS})"))
     aged = sketches.selectExpr("*", f"explode(sequence(0, {max(days)})) AS age")
     frames = within_history(aged.selectExpr(*keys, f"date_add({DATE}, age) AS {DATE}", "age", "users"), timeline)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from tidebook.functions.money import exact_sum
 from tidebook.functions.sql import aggregates, over, struct_of
 from tidebook.operators import windows
+from tidebook.operators.joins import prefilter
+from tidebook.operators.ledger import distinct_rows
 from tidebook.operators.series import fill_calendar
 from tidebook.schemas import BY_USER, DATE, LEDGER, TARGETS, USER
 
@@ -42,7 +44,8 @@ def winning_updates(updates: DataFrame, **merged: str) -> DataFrame:
 
 def segment_corrections(ledger: DataFrame, winners: DataFrame, profile: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What the winning updates add to each segment's daily flows and users: their rows less those they replace."""
-    replaced = ledger.select(*KEY, *TARGETS).join(winners.select(*KEY), KEY, "left_semi").distinct()
+    named = winners.select(*KEY)
+    replaced = distinct_rows(prefilter(ledger.select(*KEY, *TARGETS), named)).join(named, KEY, "left_semi")
     removed = replaced.selectExpr(*KEY, *(f"-{target} AS {target}" for target in TARGETS), "-1L AS users")
     changes = winners.selectExpr(*KEY, *TARGETS, "1L AS users").unionByName(removed)
     figures = aggregates(**{target: exact_sum(target) for target in TARGETS}, users="sum(users)")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.functions.sql import aggregates, over
 from tidebook.schemas import RAW_LINES
 from tidebook.sources.tables import parquet_path
 from tidebook.sources.warehouse import materialize
 
+# About 100 MB of file names, for 64 TB of text in blocks of 128 MB. Beyond that, lines are shuffled by block.
+_MAX_BROADCAST_BLOCKS = 500_000
+
 
 def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Raw lines that are already stored as the Parquet table `name` of a folder."""
@@ -31,5 +35,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = landed.groupBy("file_name", "block_start").agg(*aggregates(lines="count(*)", last="max(position)"))
     shift = f"sum(lines) {over(['file_name'], order='block_start')} - last"
     shifts = materialize(blocks.selectExpr("file_name", "block_start", f"{shift} AS shift"), "block_shifts")
-    numbered = landed.join(shifts, ["file_name", "block_start"])
+    fits = shifts.count() <= _MAX_BROADCAST_BLOCKS
+    numbered = landed.join(F.broadcast(shifts) if fits else shifts, ["file_name", "block_start"])
     return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
