@@ -108,7 +108,7 @@ def test_boosting_goes_on_until_the_patience_runs_out(spark, points):
     features, label = points
     stump = TreeSettings(max_depth=1, feature_fraction=1)
     train = as_examples(spark, features, label)
-    # Validation labels that the first seven trees hit exactly, which is beyond the first attempt's six.
+    # Validation labels that the first seven trees hit exactly, which takes attempts of 4, 8 and 16 trees to see.
     valid = as_examples(spark, features, boosting.fit_trees(train, stump, 7).predict(features))
     fit = boosting.fit_with_early_stopping(train, valid, stump, round_limit=2000, patience=2)
     assert (fit.trees.rounds, len(fit.errors), fit.errors[6]) == (7, 9, 0)

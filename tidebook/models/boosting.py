@@ -18,9 +18,6 @@ from tidebook.models.arrays import to_matrix, to_vector
 from tidebook.models.trees import BoostedTrees, export_trees
 from tidebook.sources.files import shared_folder
 
-# An attempt that was too short to stop early is repeated with this many times the trees.
-_GROWTH = 3
-
 
 @dataclass(frozen=True)
 class StoppedFit:
@@ -92,11 +89,11 @@ def fit_with_early_stopping(
     """Boost until the validation error has not improved for `patience` trees, or until `round_limit`.
 
     MLlib's own early stopping has no patience and knows only its training loss, and a fit cannot be continued. So a
-    fit that turns out too short is repeated with more trees; with the same seed it begins with the same ones.
+    fit that turns out too short is repeated with twice the trees; with the same seed it begins with the same ones.
     """
     rounds = patience
     while True:
-        rounds = min(rounds * _GROWTH, round_limit)
+        rounds = min(2 * rounds, round_limit)
         trees = fit_trees(train, settings, rounds)
         errors = error_curve(valid, trees)
         best = best_round(errors, patience)
