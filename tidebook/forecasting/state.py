@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +18,7 @@ from tidebook.functions.dates import between, date_literal
 from tidebook.functions.sql import aggregates, aliased, struct_of
 from tidebook.operators.day_features import calendar_features, holiday_features
 from tidebook.operators.joins import join_days
-from tidebook.operators.series import recent_flows
+from tidebook.operators.series import lookback_start, recent_rows
 from tidebook.operators.training import model_value
 from tidebook.schemas import BY_USER, DATE, TARGETS
 from tidebook.sources.calendars import date_spine
@@ -65,7 +64,7 @@ def last_observed_days(
     series: DataFrame, keys: Sequence[str], timeline: Timeline, carried: Sequence[str] = ()
 ) -> DataFrame:
     """The days that a forecast looks back on, with both targets and the `carried` columns as models see them."""
-    recent = series.where(between(timeline.forecast_start - timedelta(days=LOOKBACK_DAYS), timeline.history_end))
+    recent = series.where(between(lookback_start(timeline.forecast_start), timeline.history_end))
     return recent.selectExpr(*keys, DATE, *aliased({name: model_value(name) for name in (*TARGETS, *carried)}))
 
 
@@ -78,8 +77,8 @@ def closing_state(series: DataFrame, keys: Sequence[str], timeline: Timeline, ca
 
 def active_account_state(ledger: DataFrame, timeline: Timeline) -> DataFrame:
     """The state at the end of history of every account with a ledger row in the validation period."""
-    since = min(timeline.valid_start, timeline.forecast_start - timedelta(days=LOOKBACK_DAYS))
-    rows = recent_flows(ledger, timeline, since)
+    since = min(timeline.valid_start, lookback_start(timeline.forecast_start))
+    rows = recent_rows(ledger, timeline, since)
     values = rows.selectExpr(*BY_USER, DATE, *aliased({target: model_value(target) for target in TARGETS}))
     state = history_state(values, BY_USER, date_literal(timeline.history_end))
     return state.where(f"last_date >= {date_literal(timeline.valid_start)}")

@@ -15,7 +15,7 @@ from tidebook.operators.joins import join_days
 from tidebook.operators.ledger import account_rows, within_history
 from tidebook.operators.rollup import DAILY_MEASURES, FLOWS, TOTAL_BALANCE, daily_totals, segment_totals
 from tidebook.schemas import BY_USER, DATE, TARGETS, USER
-from tidebook.session import shuffle_width
+from tidebook.session import one_wave
 from tidebook.sources.calendars import date_spine
 from tidebook.sources.tables import FundTables
 
@@ -45,22 +45,19 @@ def fund_series(ledger: DataFrame, timeline: Timeline, measures: Sequence[str] =
     return days.selectExpr(DATE, *aliased({name: f"coalesce({name}, 0)" for name in measures}))
 
 
-def fill_history(totals: DataFrame, keys: Sequence[str], timeline: Timeline) -> DataFrame:
-    """Extend each segment's daily totals to all days of history."""
+def fill_history(totals: DataFrame, keys: Sequence[str], timeline: Timeline, since: date = date.min) -> DataFrame:
+    """Extend each segment's daily totals to all days of history, or to those from `since` on."""
     # Few bytes fan out into many rows here, so the width is fixed before adaptive execution can merge the partitions.
-    spread = totals.repartition(shuffle_width(totals.sparkSession), *keys)
-    return fill_calendar(spread, keys, timeline.history_start, timeline.history_end)
+    spread = totals.repartition(one_wave(totals.sparkSession), *keys)
+    return fill_calendar(spread, keys, max(timeline.history_start, since), timeline.history_end)
 
 
 def segment_series(
-    ledger: DataFrame,
-    profile: DataFrame,
-    keys: Sequence[str],
-    timeline: Timeline,
-    measures: Sequence[str] = DAILY_MEASURES,
+    tables: FundTables, keys: Sequence[str], timeline: Timeline, measures: Sequence[str] = DAILY_MEASURES
 ) -> DataFrame:
     """One series over all days of history for every profile segment that has a ledger row then."""
-    return fill_history(segment_totals(within_history(ledger, timeline), profile, keys, measures), keys, timeline)
+    totals = segment_totals(within_history(tables.ledger, timeline), tables.profile, keys, measures)
+    return fill_history(totals, keys, timeline)
 
 
 def account_series(ledger: DataFrame, timeline: Timeline, measures: Sequence[str] = DAILY_MEASURES) -> DataFrame:
@@ -79,20 +76,32 @@ def daily_series(
         return fund_series(tables.ledger, timeline, measures)
     if tuple(keys) == BY_USER:
         return account_series(tables.ledger, timeline, measures)
-    return segment_series(tables.ledger, tables.profile, keys, timeline, measures)
+    return segment_series(tables, keys, timeline, measures)
 
 
-def recent_flows(ledger: DataFrame, timeline: Timeline, since: date) -> DataFrame:
-    """Both targets' ledger rows from `since` on, plus an empty row on the day before for each older row.
+def recent_rows(ledger: DataFrame, timeline: Timeline, since: date) -> DataFrame:
+    """The rows of history from `since` on, plus an empty row on the day before for each older row.
 
-    Older rows only prove that an account's series had begun. Their amounts are never read, and as copies of one
-    row they collapse before any shuffle.
+    Older rows only prove that a series had begun. Their amounts are never read, and as copies of one row per
+    account they collapse before any shuffle.
     """
     history = within_history(ledger, timeline)
-    recent = history.where(f"{DATE} >= {date_literal(since)}").select(USER, DATE, *TARGETS)
     day_before = f"{date_literal(since - timedelta(days=1))} AS {DATE}"
     older = history.where(f"{DATE} < {date_literal(since)}").selectExpr(USER, day_before)
-    return recent.unionByName(older, allowMissingColumns=True)
+    return history.where(f"{DATE} >= {date_literal(since)}").unionByName(older, allowMissingColumns=True)
+
+
+def lookback_start(day: date) -> date:
+    """The earliest day that the features of `day` depend on."""
+    return day - timedelta(days=LOOKBACK_DAYS)
+
+
+def recent_segment_series(
+    tables: FundTables, keys: Sequence[str], timeline: Timeline, since: date, measures: Sequence[str] = TARGETS
+) -> DataFrame:
+    """The days of `segment_series` from `since` on, for a fraction of its shuffle."""
+    totals = segment_totals(recent_rows(tables.ledger, timeline, since), tables.profile, keys, measures)
+    return fill_history(totals, keys, timeline, since - timedelta(days=1)).where(f"{DATE} >= {date_literal(since)}")
 
 
 def active_account_series(ledger: DataFrame, timeline: Timeline) -> DataFrame:
@@ -100,7 +109,7 @@ def active_account_series(ledger: DataFrame, timeline: Timeline) -> DataFrame:
 
     They reach back only as far as the features of validation days look.
     """
-    rows = account_rows(recent_flows(ledger, timeline, timeline.valid_start - timedelta(days=LOOKBACK_DAYS)))
-    dated = rows.selectExpr("*", f"max({DATE}) OVER (PARTITION BY {USER}) AS last_date")
+    recent = recent_rows(ledger.select(USER, DATE, *TARGETS), timeline, lookback_start(timeline.valid_start))
+    dated = account_rows(recent).selectExpr("*", f"max({DATE}) OVER (PARTITION BY {USER}) AS last_date")
     active = dated.where(f"last_date >= {date_literal(timeline.valid_start)}").drop("last_date")
     return fill_calendar(active, BY_USER, end=timeline.history_end)

@@ -13,7 +13,7 @@ from tidebook.functions.sql import aliased, array_of, over, stacked
 from tidebook.operators import windows
 from tidebook.operators.day_features import calendar_features, holiday_features, market_features
 from tidebook.operators.joins import join_days
-from tidebook.operators.series import daily_series
+from tidebook.operators.series import daily_series, recent_segment_series
 from tidebook.operators.structure import FEATURE_MEASURES, flow_ratio, structure_features
 from tidebook.schemas import CATEGORIES, DATE, TARGETS
 from tidebook.sources.calendars import date_spine
@@ -66,6 +66,14 @@ def training_table(tables: FundTables, keys: Sequence[str], timeline: Timeline)
     return assemble_training_table(series, history_day_features(tables, timeline), keys, timeline)
 
 
+def closing_day_features(tables: FundTables, keys: Sequence[str], timeline: Timeline) -> DataFrame:
+    """Each profile segment's market and structure features on the last day of history, from that day's amounts."""
+    day = timeline.history_end
+    totals = recent_segment_series(tables, keys, timeline, day, FEATURE_MEASURES)
+    rates = market_features(date_spine(totals.sparkSession, day, day), tables.fund_yield, tables.interbank_rate)
+    return join_days(structure_features(totals), rates, day, day)
+
+
 def without_same_day(training: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Move the 18 same-day features back by a day, so that no feature depends on the label it is to predict."""
     shifted = {name: f"lag({name}) {over(keys)}" if name in SAME_DAY_FEATURES else name for name in training.columns}

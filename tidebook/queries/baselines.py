@@ -12,7 +12,7 @@ from tidebook.forecasting.state import active_account_state
 from tidebook.functions.dates import between
 from tidebook.operators import blending
 from tidebook.operators.insights import compare_period_means
-from tidebook.operators.series import active_account_series
+from tidebook.operators.series import active_account_series, lookback_start, recent_segment_series
 from tidebook.plans.backtest import baseline_backtest, baseline_error_by_step, monthly_origins
 from tidebook.plans.resumable import ResumableForecast
 from tidebook.queries.common import flow_series
@@ -31,13 +31,13 @@ def baseline_daily_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_member_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The three baselines' scores per city in the validation month."""
-    predictions = validation_baselines(flow_series(spark, folder, BY_CITY), BY_CITY, TIMELINE)
+    predictions = validation_baselines(_recent_city_series(spark, folder), BY_CITY, TIMELINE)
     return blending.member_scores(predictions, BY_CITY, {name: name for name in blending.BASELINES})
 
 
 def blend_grid_scores(spark: SparkSession, folder: str) -> DataFrame:
     """All 30 ways to weight the three baselines, scored and ranked per city in the validation month."""
-    predictions = validation_baselines(flow_series(spark, folder, BY_CITY), BY_CITY, TIMELINE)
+    predictions = validation_baselines(_recent_city_series(spark, folder), BY_CITY, TIMELINE)
     return blending.grid_scores(predictions, BY_CITY, blending.BASELINES)
 
 
@@ -67,14 +67,14 @@ def user_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_tuned_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """A recursive 30-day baseline forecast for every city, with the weights that suit it best."""
-    return tuned_baseline_forecast(_stored_city_series(spark, folder), BY_CITY, TIMELINE)
+    return tuned_baseline_forecast(materialize(_recent_city_series(spark, folder), "city_series"), BY_CITY, TIMELINE)
 
 
 def resume_city_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The cities' baseline forecast in two runs, the second of which knows only what the first has stored."""
     warehouse = Warehouse.scratch(spark, "resumable_forecast")
     first_run = ResumableForecast(warehouse, BY_CITY)
-    first_run.start(flow_series(spark, folder, BY_CITY))
+    first_run.start(_recent_city_series(spark, folder))
     first_run.advance(until_step=TIMELINE.horizon_days // 2)
     return ResumableForecast(warehouse, BY_CITY).advance()
 
@@ -93,16 +93,22 @@ def forecast_error_by_step(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_forecast_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the weekday-average forecast as one CSV file per city, and return what the files hold."""
-    forecast = format_forecast(weekday_average_forecast(flow_series(spark, folder, BY_CITY), BY_CITY, TIMELINE))
+    forecast = format_forecast(weekday_average_forecast(_recent_city_series(spark, folder), BY_CITY, TIMELINE))
     return write_forecast(forecast, Warehouse.scratch(spark, "export"), BY_CITY, file_per_series=True)
 
 
 def forecast_vs_last_month(spark: SparkSession, folder: str) -> DataFrame:
     """A plausibility check: each city's delivered daily means beside its means in the last observed month."""
-    series = _stored_city_series(spark, folder)
+    series = materialize(_recent_city_series(spark, folder), "city_series")
     forecast = format_forecast(weekday_average_forecast(series, BY_CITY, TIMELINE))
     return compare_period_means(series, forecast, BY_CITY, TIMELINE)
 
 
+def _recent_city_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation month and the days that it looks back on."""
+    tables = FundTables.in_folder(spark, folder)
+    return recent_segment_series(tables, BY_CITY, TIMELINE, since=lookback_start(TIMELINE.valid_start))
+
+
 def _stored_city_series(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(flow_series(spark, folder, BY_CITY), "city_series")

@@ -16,7 +16,7 @@ from tidebook.models.ridge import Ridge, example_moments, fit_ridge, predict_wit
 from tidebook.models.store import coefficient_table, load_models, save_models
 from tidebook.operators.blending import blend, fit_quality, weight_literals
 from tidebook.operators.joins import union_all
-from tidebook.operators.training import IS_VALID, examples, without_same_day
+from tidebook.operators.training import IS_VALID, closing_day_features, examples, without_same_day
 from tidebook.plans import backtest
 from tidebook.plans.features import store_training_table
 from tidebook.plans.modelling import run_modelling
@@ -146,8 +146,8 @@ def same_day_leak_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 def horizon_fixed_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per city and forecast day, the calendar and holiday features and the last known market and structure features."""
-    holidays = FundTables.in_folder(spark, folder).holidays
-    return fixed_features(training_rows(spark, folder, BY_CITY), holidays, BY_CITY, TIMELINE)
+    tables = FundTables.in_folder(spark, folder)
+    return fixed_features(closing_day_features(tables, BY_CITY, TIMELINE), tables.holidays, BY_CITY, TIMELINE)
 
 
 def city_ridge_forecast(spark: SparkSession, folder: str) -> DataFrame:

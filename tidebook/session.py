@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
+_SMALLEST_WAVE = 8
+
 # What the command line runs with. The library gives the same results without any of them.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -41,9 +43,9 @@ def side_by_side(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]])
     return {name: future.result() for name, future in futures.items()}
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of shuffle partitions that the session is configured with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def one_wave(spark: SparkSession) -> int:
+    """A number of partitions that gives every core one task, with a floor for a cluster that is still scaling up."""
+    return max(spark.sparkContext.defaultParallelism, _SMALLEST_WAVE)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
