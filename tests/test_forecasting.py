@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, booking, column, day, frame
 from tidebook.config import TIMELINE
+from tidebook.forecasting.baselines import tuned_baseline_forecast, weekday_average_forecast
 from tidebook.forecasting.history import history_features
 from tidebook.forecasting.recursion import next_day_features, recursive_forecast
 from tidebook.forecasting.state import closing_state, history_state, horizon_calendar
@@ -96,6 +97,13 @@ def test_origins_leave_room_for_the_whole_horizon():
     assert monthly_origins(TIMELINE.ending(day("2014-08-29")), 1) == [day("2014-07-01")]
 
 
+def test_baselines_also_forecast_a_series_without_keys(spark, odd_folder):
+    cities = materialize(flow_series(spark, odd_folder, BY_CITY), "series")
+    for forecast in (tuned_baseline_forecast, weekday_average_forecast):
+        keyed = forecast(cities, BY_CITY, TIMELINE).where("city = 10").drop("city")
+        assert_same_rows(forecast(cities.where("city = 10").drop("city"), (), TIMELINE), keyed)
+
+
 def test_a_forecast_resumes_wherever_it_stopped(spark, odd_folder, warehouse, tmp_path):
     series = flow_series(spark, odd_folder, BY_CITY)
     unbroken = ResumableForecast(Warehouse(spark, str(tmp_path / "unbroken")), BY_CITY, days_per_commit=30)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -95,6 +96,11 @@ def test_a_stopped_run_resumes_without_repeating_a_stage(warehouse, odd_folder,
     assert_same_rows(run_with_only("run_modelling"), unbroken, tolerance=0)
     assert_same_rows(run_with_only(None), unbroken, tolerance=0)
 
+    # Other arguments make the stage that they concern run again.
+    with pytest.raises(InterruptedError):
+        replace(job, causal=True).run(odd_folder, resume=True)
+    assert job.finished_stages() == ("ingest", "features")
+
     # An import that stops midway leaves old and new tables mixed, so everything after it has to wait.
     with pytest.raises(InterruptedError):
         job.ingest(odd_folder)

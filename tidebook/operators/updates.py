@@ -72,19 +72,20 @@ def changed_features(stored: DataFrame, winners: DataFrame) -> DataFrame:
         day[target] = f"coalesce(min_by({target}, was_stored), 0)"
         day[f"{target}_delta"] = f"{day[target]} - coalesce(max({target}) FILTER (WHERE was_stored = 1), 0)"
     series = fill_calendar(versions.repartition(USER).groupBy(*KEY).agg(*aggregates(**day)), BY_USER)
-    changed = tracked_features(series.selectExpr("*", f"{_any_feature_changed()} AS changed")).where("changed")
+    summed = [*TARGETS, *(f"{target}_delta" for target in TARGETS), "was_stored"]
+    framed = windows.rolling_sum(windows.lag_features(series, BY_USER, days=_LAG_DAYS), BY_USER, summed, _MEAN_DAYS)
+    changed = framed.selectExpr("*", f"{_any_feature_changed()} AS changed").where("changed")
     action = "IF(was_stored = 1, 'update', 'insert') AS action"
-    return changed.selectExpr(*KEY, action, *TRACKED_AMOUNTS, *TRACKED_MEANS)
+    return changed.selectExpr(*KEY, action, *TRACKED_AMOUNTS, *windows.means_of_sums(TARGETS, _MEAN_DAYS))
 
 
 def _any_feature_changed() -> str:
     day_changed = " OR ".join(["was_stored = 0", *(f"{target}_delta != 0" for target in TARGETS)])
-    changes = [day_changed, *(f"lag({day_changed}, {days}) {over(BY_USER)}" for days in _LAG_DAYS)]
-    for days in _MEAN_DAYS:
-        count = windows.trailing_count(days, BY_USER)
-        added_days = f"({count} - {windows.trailing_sum('was_stored', days, BY_USER)})"
+    changes = [day_changed, *(f"lag({day_changed}, {n}) {over(BY_USER)}" for n in _LAG_DAYS)]
+    for n in _MEAN_DAYS:
+        added_days = f"(days_{n} - was_stored_sum_{n})"
         for target in TARGETS:
             # A mean stays the same if the frame gained exactly that mean for every day that it gained.
-            total, gain = (windows.trailing_sum(name, days, BY_USER) for name in (target, f"{target}_delta"))
-            changes.append(f"IF({added_days} = 0, {gain} != 0, {gain} * {count} != {total} * {added_days})")
+            total, gain = f"{target}_sum_{n}", f"{target}_delta_sum_{n}"
+            changes.append(f"IF({added_days} = 0, {gain} != 0, {gain} * days_{n} != {total} * {added_days})")
     return " OR ".join(changes)

@@ -27,24 +27,6 @@ def _trailing(days: int, keys: Sequence[str]) -> str:
     return over(keys, f"ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING")
 
 
-def trailing_sum(column: str, days: int, keys: Sequence[str]) -> str:
-    """The exact sum of the previous `days` values; null on the first day.
-
-    Spark adds up a sliding frame anew for every row, but extends a running total in one step. Decimals subtract
-    exactly, so the difference of two running totals is the same sum.
-    """
-
-    def total_until(days_back: int) -> str:
-        return f"sum({column}) {over(keys, f'ROWS BETWEEN UNBOUNDED PRECEDING AND {days_back} PRECEDING')}"
-
-    return f"({total_until(1)} - coalesce({total_until(days + 1)}, 0))"
-
-
-def trailing_count(days: int, keys: Sequence[str]) -> str:
-    """How many of the previous `days` days lie in the series."""
-    return f"least(row_number() {over(keys)} - 1, {days})"
-
-
 def lag_features(
     series: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = TARGETS, days: Sequence[int] = LAG_DAYS
 ) -> DataFrame:
@@ -53,16 +35,34 @@ def lag_features(
     return series.selectExpr("*", *aliased(lags))
 
 
+def rolling_sum(
+    series: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = TARGETS, days: Sequence[int] = MEAN_DAYS
+) -> DataFrame:
+    """Add `<column>_sum_<n>`, the exact sum of the previous n days, and `days_<n>`, how many of those days exist.
+
+    Spark adds up a sliding frame anew for every row, but extends a running total in one step. Decimals subtract
+    exactly, so the difference of two running totals is the same sum.
+    """
+    running = {"earlier_days": f"row_number() {over(keys)} - 1"}
+    frames = {f"days_{n}": f"least(earlier_days, {n})" for n in days}
+    for column in columns:
+        for skipped in (0, *days):
+            frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {skipped + 1} PRECEDING"
+            running[f"{column}_before_{skipped}"] = f"sum({column}) {over(keys, frame)}"
+        frames |= {f"{column}_sum_{n}": f"{column}_before_0 - coalesce({column}_before_{n}, 0)" for n in days}
+    return series.selectExpr("*", *aliased(running)).selectExpr(f"* EXCEPT ({', '.join(running)})", *aliased(frames))
+
+
+def means_of_sums(columns: Sequence[str], days: Sequence[int]) -> list[str]:
+    """The columns `<column>_mean_<n>`, from those that `rolling_sum` adds."""
+    return aliased({f"{c}_mean_{n}": f"try_divide(double({c}_sum_{n}), days_{n})" for c in columns for n in days})
+
+
 def rolling_mean(
     series: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = TARGETS, days: Sequence[int] = MEAN_DAYS
 ) -> DataFrame:
     """Add `<column>_mean_<n>`: the mean of the previous n days."""
-    means = {
-        f"{column}_mean_{n}": f"try_divide(double({trailing_sum(column, n, keys)}), {trailing_count(n, keys)})"
-        for column in columns
-        for n in days
-    }
-    return series.selectExpr("*", *aliased(means))
+    return rolling_sum(series, keys, columns, days).selectExpr(*series.columns, *means_of_sums(columns, days))
 
 
 def rolling_std(

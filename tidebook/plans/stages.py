@@ -7,7 +7,7 @@ be resumed and no stage starts on the half-replaced tables of the one before.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -41,7 +41,7 @@ class ForecastJob:
     def ingest(self, input_folder: str, holidays: DataFrame | None = None) -> DataFrame:
         """Load the raw inputs into the base tables, and return the load report."""
         inputs = RawInputs.in_folder(self.warehouse.spark, input_folder, holidays)
-        with self._stage("ingest"):
+        with self._stage("ingest", input_folder):
             return run_ingest(inputs, self.warehouse, self.timeline, self.database)
 
     def features(self) -> FeatureRun:
@@ -56,30 +56,41 @@ class ForecastJob:
             return run_modelling(self.warehouse, holidays, self.timeline, self.settings, self.causal)
 
     def run(self, input_folder: str, holidays: DataFrame | None = None, resume: bool = False) -> DataFrame:
-        """Run all stages, or with `resume` those that an earlier run with the same arguments left unfinished."""
-        finished = self.finished_stages() if resume else ()
-        if "ingest" not in finished:
+        """Run all stages. With `resume`, skip those that have already finished with the same arguments."""
+
+        def is_done(name: str, source: str = "") -> bool:
+            return resume and self._finished().get(name) == self._arguments(name, source)
+
+        if not is_done("ingest", input_folder):
             self.ingest(input_folder, holidays)
-        if "features" not in finished:
+        if not is_done("features"):
             self.features()
-        if "forecast" not in finished:
-            return self.forecast()
-        return self.warehouse.read(FORECAST_TABLE)
+        return self.warehouse.read(FORECAST_TABLE) if is_done("forecast") else self.forecast()
 
     def finished_stages(self) -> tuple[str, ...]:
         """The stages whose tables are complete and were built from the present tables of the stage before."""
-        recorded = files.read_text(self.warehouse.spark, self.warehouse.path(_PROGRESS_FILE)).split()
-        return tuple(stage for stage in STAGES if stage in recorded)
+        return tuple(self._finished())
 
     @contextmanager
-    def _stage(self, name: str) -> Iterator[None]:
-        earlier = STAGES[: STAGES.index(name)]
-        if self.finished_stages()[: len(earlier)] != earlier:
-            raise MissingInputError(f"stage {name} needs a finished {earlier[-1]} stage in {self.warehouse.root}")
+    def _stage(self, name: str, source: str = "") -> Iterator[None]:
+        """Starting a stage withdraws it and all later ones from the record."""
+        needed = STAGES[: STAGES.index(name)]
+        earlier = {stage: arguments for stage, arguments in self._finished().items() if stage in needed}
+        if tuple(earlier) != needed:
+            raise MissingInputError(f"stage {name} needs a finished {needed[-1]} stage in {self.warehouse.root}")
         logger.info("starting stage %s", name)
         self._record(earlier)
         yield
-        self._record((*earlier, name))
+        self._record(earlier | {name: self._arguments(name, source)})
+
+    def _arguments(self, name: str, source: str) -> str:
+        own = {"ingest": [str(source), self.database], "features": self.keys, "forecast": [self.settings, self.causal]}
+        return repr([*own[name], self.timeline])
+
+    def _finished(self) -> dict[str, str]:
+        lines = files.read_text(self.warehouse.spark, self.warehouse.path(_PROGRESS_FILE)).splitlines()
+        return {name: arguments for name, _, arguments in (line.partition(" ") for line in lines) if name in STAGES}
 
-    def _record(self, stages: Sequence[str]) -> None:
-        files.write_text(self.warehouse.spark, self.warehouse.path(_PROGRESS_FILE), "\n".join(stages))
+    def _record(self, stages: Mapping[str, str]) -> None:
+        text = "".join(f"{name} {arguments}\n" for name, arguments in stages.items())
+        files.write_text(self.warehouse.spark, self.warehouse.path(_PROGRESS_FILE), text)
