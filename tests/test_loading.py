@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import column, day, ledger_line, lines_frame
-from tidebook.operators.parsing import parse_lines, typed_rows
+from tidebook.operators.parsing import checked_lines, typed_rows
 from tidebook.operators.quality import KeyViolationError
 from tidebook.plans import ingest
 from tidebook.schemas import HOLIDAYS, LEDGER, PROFILE
@@ -23,7 +23,7 @@ def write_csv(folder, name, lines):
 
 
 def reasons(spark, lines, table):
-    return column(parse_lines(lines_frame(spark, {"a.csv": lines}), table), "reason", ["line_no"])
+    return column(checked_lines(lines_frame(spark, {"a.csv": lines}), table), "reason", ["line_no"])
 
 
 def test_the_reason_is_the_first_flaw(spark):

@@ -14,25 +14,23 @@ MALFORMED = "reason IS NOT NULL"
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
 
-def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Every line but the headers, with the table's columns bound by position. Also works on a stream.
-
-    `reason` is null for a well-formed line. Otherwise it names the first flaw, and the typed columns mean nothing.
-    """
-    columns = {"reason": first_flaw("line_text", table), **typed_values("line_text", table)}
-    return lines.where(f"NOT {IS_HEADER}").selectExpr(*RAW_LINES.columns, *aliased(columns))
-
-
 def typed_rows(lines: DataFrame, table: Table) -> DataFrame:
-    """The well-formed lines as the table's columns, after their file name and line number."""
+    """The well-formed data lines as the table's columns, bound by position, after their file name and line number."""
     sound = lines.where(f"NOT {IS_HEADER} AND {is_well_formed('line_text', table)}")
     return sound.selectExpr(*RAW_LINES.key, *aliased(typed_values("line_text", table)))
 
 
+def checked_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """Every data line, with its first flaw as `reason` if it is malformed, and with its key columns if it is not."""
+    values = typed_values("line_text", table)
+    checked = lines.where(f"NOT {IS_HEADER}").selectExpr("*", f"{first_flaw('line_text', table)} AS reason")
+    return checked.selectExpr("*", *aliased({name: f"IF({WELL_FORMED}, {values[name]}, NULL)" for name in table.key}))
+
+
 def malformed_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The other lines, with the reason."""
+    """The data lines that `typed_rows` leaves out, with the reason."""
     flawed = lines.where(f"NOT {is_well_formed('line_text', table)}")
-    return parse_lines(flawed, table).selectExpr(*QUARANTINE_COLUMNS)
+    return checked_lines(flawed, table).selectExpr(*QUARANTINE_COLUMNS)
 
 
 def settle_keys(lines: DataFrame, table: Table) -> DataFrame:
@@ -54,7 +52,7 @@ def rejected_lines(lines: DataFrame, conflicts: DataFrame, table: Table) -> Data
     execution is free to split the lines of a crowded key.
     """
     clashes = conflicts.selectExpr(*table.key, "'key_conflict' AS clash")
-    marked = parse_lines(lines, table).join(clashes, list(table.key), "left")
+    marked = checked_lines(lines, table).join(clashes, list(table.key), "left")
     reasons = marked.selectExpr("file_name", "line_no", "coalesce(reason, clash) AS reason", "line_text")
     return reasons.where(MALFORMED)
 
@@ -62,7 +60,7 @@ def rejected_lines(lines: DataFrame, conflicts: DataFrame, table: Table) -> Data
 def file_verdicts(lines: DataFrame, table: Table) -> DataFrame:
     """Check each file alone: it is accepted if no line is malformed and no key stands on two lines."""
     key = f"IF({WELL_FORMED}, {struct_of(table.key)}, NULL) AS key"
-    per_key = parse_lines(lines, table).selectExpr("file_name", key).groupBy("file_name", "key").count()
+    per_key = checked_lines(lines, table).selectExpr("file_name", key).groupBy("file_name", "key").count()
     headers = lines.where(IS_HEADER).selectExpr("file_name", "0L AS count")
     figures = aggregates(
         data_lines="sum(count)",
