@@ -22,8 +22,9 @@ from tidebook.schemas import BY_CITY, BY_USER
 from tidebook.session import literal_table
 from tidebook.sources.calendars import holiday_table
 from tidebook.sources.forecast_files import format_forecast, write_forecast
+from tidebook.sources.scratch import materialize
 from tidebook.sources.tables import FundTables
-from tidebook.sources.warehouse import Warehouse, materialize
+from tidebook.sources.warehouse import Warehouse
 
 
 def test_daily_scores(spark):

@@ -19,8 +19,8 @@ from tidebook.models.trees import export_trees
 from tidebook.operators.training import training_table
 from tidebook.plans.modelling import blended_forecast
 from tidebook.schemas import BY_CITY
+from tidebook.sources.scratch import checkpoint, materialize
 from tidebook.sources.tables import FundTables
-from tidebook.sources.warehouse import checkpoint, materialize
 
 SAMPLED = TreeSettings(max_depth=3, row_fraction=0.8)
 SMALL = ModelSettings(TreeSettings(max_depth=2), SAMPLED, round_limit=2)

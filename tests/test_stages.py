@@ -12,9 +12,12 @@ from tests.support import assert_same_rows, duck
 from tidebook import cli
 from tidebook.config import ModelSettings
 from tidebook.feature_names import FAMILIES
+from tidebook.operators.training import pack_numbered
 from tidebook.plans import stages
+from tidebook.plans.features import run_features
 from tidebook.plans.stages import ForecastJob
-from tidebook.queries import loading_sql, modelling
+from tidebook.queries import features_sql, loading_sql, modelling
+from tidebook.sources.tables import FundTables
 from tidebook.sources.warehouse import MissingInputError, Warehouse
 
 
@@ -69,6 +72,20 @@ def test_every_table_of_the_job_is_stored(spark, finished):
         assert table.count() == (457 if family in ("calendar", "holiday", "market") else 427)
 
 
+@pytest.mark.parametrize(
+    ("key", "sql"),
+    [("city", features_sql.CITY_TRAINING_TABLE), ("user_id", features_sql.USER_TRAINING_TABLE)],
+    ids=["cities", "accounts"],
+)
+def test_the_feature_job_for_many_series(spark, odd_folder, warehouse, key, sql):
+    run, expected = run_features(FundTables.in_folder(spark, odd_folder), warehouse, [key]), duck(odd_folder, sql)
+    assert_same_rows(pack_numbered(run.training), expected)
+    assert (run.row_count, run.column_count) == (expected.num_rows, 81)
+    assert run.lag_7_nulls == sum(lags[3] is None for lags in expected["purchase_lags"].to_pylist())
+    assert (len(run.preview), str(run.preview[0].report_date), run.preview[0].purchase_lag_1) == (5, "2013-07-01", 0)
+    assert warehouse.read("lag_features").count() == expected.num_rows
+
+
 def test_the_job_reports_on_its_models_and_its_forecast(finished):
     report = {row.member: row for row in finished.read("model_report").collect()}
     forecast = finished.read("forecast").collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,9 @@ import pytest
 from tidebook.schemas import Table
 from tidebook.session import literal_table, side_by_side
 from tidebook.sources import files
+from tidebook.sources.scratch import staged
 from tidebook.sources.versioned import VersionedTable
-from tidebook.sources.warehouse import MissingInputError, staged
+from tidebook.sources.warehouse import MissingInputError, Warehouse
 
 TABLE = Table("numbers", {"bucket": "int", "id": "int", "value": "string"}, key=("bucket", "id"))
 
@@ -63,7 +65,8 @@ def test_a_table_can_become_empty(spark, warehouse):
     assert (table.exists(), table.read().count()) == (True, 0)
 
 
-def test_registering_again_shows_the_new_rows_and_spares_managed_tables(spark, warehouse):
+def test_registering_again_shows_the_new_rows_and_spares_managed_tables(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "with a space"))
     for rows in ([(1, 1, "old")], [(1, 1, "new"), (2, 2, "new")]):
         warehouse.write("numbers", numbers(spark, *rows))
         warehouse.register("storage_test", ["numbers"])

@@ -17,8 +17,8 @@ from tidebook.plans.modelling import blended_forecast
 from tidebook.queries import maintenance_sql, streams_sql
 from tidebook.schemas import BY_CITY, LEDGER, LEDGER_UPDATES, PROFILE, RAW_LINES
 from tidebook.sources.forecast_files import format_forecast
+from tidebook.sources.scratch import materialize
 from tidebook.sources.tables import FundTables
-from tidebook.sources.warehouse import materialize
 from tidebook.streaming import ledger, totals
 from tidebook.streaming.reforecast import Reforecaster, last_closed_day
 from tidebook.streaming.runner import read_stream

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -24,7 +25,9 @@ from tidebook.operators.joins import union_all
 from tidebook.operators.training import IS_TRAIN, IS_VALID, examples, time_split
 from tidebook.schemas import DATE, TARGETS
 from tidebook.session import side_by_side
-from tidebook.sources.warehouse import checkpoint
+from tidebook.sources.scratch import checkpoint
+
+logger = logging.getLogger(__name__)
 
 # Member -> target -> fitted model.
 Models = Mapping[str, Mapping[str, BoostedTrees | Ridge]]
@@ -67,6 +70,8 @@ def pinned_examples(training: DataFrame, keys: Sequence[str], timeline: Timeline
     or the cluster's size. Each target has its own checkpoint, and a filter on `target` reads only that one.
     """
     count = time_split(training, timeline).where(IS_TRAIN).count()
+    if not count:
+        logger.warning("no series has a training day before %s, so validation predicts 0", timeline.valid_start)
     small_partitions = min(math.ceil(count / _SMALL_PARTITION_ROWS), _SMALL_PARTITIONS)
     partitions = max(1, small_partitions, math.ceil(count / _FULL_PARTITION_ROWS))
 
@@ -133,7 +138,7 @@ def validate_and_refit(rows: DataFrame, settings: ModelSettings) -> tuple[Valida
     """`validate`, then fit all six models again on training and validation rows, with the chosen tree counts.
 
     A limit within the patience means short fits that all run to it. The refit then runs alongside, to the same limit,
-    and is cut to the chosen count, which gives the same trees in half the time.
+    and is cut to the chosen count, which gives the same trees sooner.
     """
     if settings.round_limit > settings.patience:
         validation = validate(rows, settings)

@@ -13,7 +13,7 @@ from tidebook.operators.joins import prefilter, union_all
 from tidebook.operators.ledger import account_rows
 from tidebook.schemas import AMOUNTS, BY_USER, DATE, TARGETS, TOTAL_TYPE, USER, Table
 from tidebook.session import literal_table
-from tidebook.sources.warehouse import materialize
+from tidebook.sources.scratch import materialize
 
 # Ledger column -> the terms that it must equal.
 IDENTITIES = {

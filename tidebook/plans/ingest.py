@@ -19,8 +19,9 @@ from tidebook.session import side_by_side
 from tidebook.sources import files
 from tidebook.sources.calendars import date_spine
 from tidebook.sources.raw_lines import read_line_table, read_text_lines
+from tidebook.sources.scratch import staged
 from tidebook.sources.tables import BASE_TABLES, FundTables, parquet_path
-from tidebook.sources.warehouse import MissingInputError, Warehouse, staged
+from tidebook.sources.warehouse import MissingInputError, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -84,21 +85,27 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, name: str) -> Load:
     """
     table = BASE_TABLES[name]
     settled = settle_keys(lines, table).persist()
-    try:
-        rows = warehouse.write(name, settled.where("NOT conflict").selectExpr(*table.columns))
+
+    def quarantine() -> DataFrame:
         with staged(settled.where("conflict").select(*table.key), "conflicts") as conflicts:
-            rejected = warehouse.write(f"{name}_quarantine", rejected_lines(lines, conflicts, table))
+            return warehouse.write(f"{name}_quarantine", rejected_lines(lines, conflicts, table))
+
+    try:
+        accepted = settled.where("NOT conflict").selectExpr(*table.columns)
+        row_count = accepted.count()
+        writes = {"rows": partial(warehouse.write, name, accepted), "rejected": quarantine}
+        load = Load(**side_by_side(warehouse.spark, writes), row_count=row_count)
     finally:
         settled.unpersist()
-    load = Load(rows, rejected, rows.count())
-    logger.info("loaded %d rows into %s", load.row_count, name)
+    logger.info("loaded %d rows into %s", row_count, name)
     return load
 
 
 def load_whole_files(lines: DataFrame, table: Table, warehouse: Warehouse, name: str) -> DataFrame:
     """Add the files that are flawless to the table `name`, and return the verdict on every file.
 
-    Each file owns a partition, which it replaces, so loading a file again adds no rows.
+    Each file owns a partition, which it replaces, so loading a file again adds no rows. The planner broadcasts the
+    stored names of the accepted files if they are few, and otherwise splits the lines of a large file at run time.
     """
     verdicts = warehouse.write(f"{name}_verdicts", file_verdicts(lines, table))
     accepted = lines.join(verdicts.where("accepted").select("file_name"), "file_name", "left_semi")

@@ -32,8 +32,9 @@ from tidebook.operators.updates import (
 )
 from tidebook.schemas import AMOUNT_TYPE, DATE, LEDGER, LEDGER_UPDATES, PROFILE, TARGETS, TOTAL_TYPE, USER, Table
 from tidebook.session import side_by_side
+from tidebook.sources.scratch import materialize, staged
 from tidebook.sources.versioned import VersionedTable
-from tidebook.sources.warehouse import MissingInputError, Warehouse, materialize, staged
+from tidebook.sources.warehouse import MissingInputError, Warehouse
 
 MONTHLY_LEDGER = "ledger_by_month"
 _MONTH = f"{month_start()} AS month"

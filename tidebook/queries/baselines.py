@@ -18,8 +18,9 @@ from tidebook.plans.resumable import ResumableForecast
 from tidebook.queries.common import flow_series
 from tidebook.schemas import BY_CITY, BY_USER, DATE
 from tidebook.sources.forecast_files import format_forecast, write_forecast
+from tidebook.sources.scratch import materialize
 from tidebook.sources.tables import FundTables
-from tidebook.sources.warehouse import Warehouse, materialize
+from tidebook.sources.warehouse import Warehouse
 
 
 def baseline_daily_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from tidebook.models.ensemble import pinned_examples
 from tidebook.operators.series import daily_series
 from tidebook.operators.training import training_table
 from tidebook.schemas import BY_CITY, TARGETS
+from tidebook.sources.scratch import materialize
 from tidebook.sources.tables import FundTables
-from tidebook.sources.warehouse import materialize
 
 ROUND_LIMIT_SETTING = "spark.tidebook.roundLimit"
 # MLlib runs a Spark job per tree level, so a tree takes about half a second even on a tiny table.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.sql import aggregates, over
 from tidebook.schemas import RAW_LINES
+from tidebook.sources.scratch import materialize
 from tidebook.sources.tables import parquet_path
-from tidebook.sources.warehouse import materialize
 
 # About 100 MB of file names, for 64 TB of text in blocks of 128 MB. Beyond that, lines are shuffled by block.
 _MAX_BROADCAST_BLOCKS = 500_000

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -68,33 +67,12 @@ class Warehouse:
 
         They are external tables, so dropping an entry never touches data.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION r'{self.path('_database')}'")
-        catalog = self.spark.catalog
+        catalog, root = self.spark.catalog, files.absolute(self.spark, self.root)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION r'{root}/_database'")
         for name in names:
             table = f"`{database}`.`{name}`"
             if catalog.tableExists(table):
                 if catalog.getTable(table).tableType != "EXTERNAL":
                     raise ValueError(f"{table} already exists and is not an external table")
                 self.spark.sql(f"DROP TABLE {table}")
-            catalog.createTable(table, path=self.path(name), source="parquet")
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once, into the shared checkpoint folder.
-
-    The result survives the loss of executors, and the planner knows its true size when it chooses a join.
-    """
-    return Warehouse.scratch(rows.sparkSession, label).write("rows", rows)
-
-
-@contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize`, for rows that are needed only until the block ends."""
-    with files.temporary_folder(rows.sparkSession, label) as folder:
-        yield Warehouse(rows.sparkSession, folder).write("rows", rows)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for when the partitions and the order within them must stay as they are."""
-    files.shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+            catalog.createTable(table, path=f"{root}/{name}", source="parquet")
