@@ -91,8 +91,10 @@ def _in_range(field: str, sql_type: str, may_be_null: bool, text_limit: int | No
 
 
 def _field(line: str, table: Table, name: str) -> str:
-    """The text of a column's field, without its wrapping quotes."""
+    """The text of a column's field without its wrapping quotes, provided that it and those before it are sound."""
     position = list(table.columns).index(name)
+    if "string" not in list(table.columns.values())[: position + 1]:
+        return f"""replace(substring_index(substring_index({line}, ',', {position + 1}), ',', -1), '"', '')"""
     return rf"""regexp_extract({line}, r'\A(?:{_ANY_FIELD},){{{position}}}"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})', 1)"""
 
 

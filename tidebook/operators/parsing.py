@@ -14,10 +14,14 @@ MALFORMED = "reason IS NOT NULL"
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
 
+def unchecked_rows(lines: DataFrame, table: Table) -> DataFrame:
+    """The data lines with the table's columns added, bound by position. A malformed line's values mean nothing."""
+    return lines.where(f"NOT {IS_HEADER}").selectExpr(*RAW_LINES.columns, *aliased(typed_values("line_text", table)))
+
+
 def typed_rows(lines: DataFrame, table: Table) -> DataFrame:
-    """The well-formed data lines as the table's columns, bound by position, after their file name and line number."""
-    sound = lines.where(f"NOT {IS_HEADER} AND {is_well_formed('line_text', table)}")
-    return sound.selectExpr(*RAW_LINES.key, *aliased(typed_values("line_text", table)))
+    """The well-formed data lines as the table's columns, after their file name and line number."""
+    return unchecked_rows(lines.where(is_well_formed("line_text", table)), table).drop("line_text")
 
 
 def checked_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -33,6 +37,24 @@ def malformed_lines(lines: DataFrame, table: Table) -> DataFrame:
     return checked_lines(flawed, table).selectExpr(*QUARANTINE_COLUMNS)
 
 
+def repeated_keys(lines: DataFrame, table: Table) -> DataFrame:
+    """The keys that seem to stand on several lines. Only keys are read, so a malformed line can count too."""
+    keys = unchecked_rows(lines, table).select(*table.key)
+    return keys.groupBy(*table.key).count().where("count > 1").drop("count")
+
+
+def set_aside_doubtful(lines: DataFrame, repeated: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The typed rows that load without question, and the other data lines: malformed, or with a `repeated` key.
+
+    The planner broadcasts the stored `repeated` keys if they are few, and then no line is shuffled. If they are many,
+    nothing after the join depends on its partitioning, so adaptive execution is free to split a crowded key.
+    """
+    keyed = unchecked_rows(lines, table).select(*RAW_LINES.columns, *table.key)
+    marked = keyed.join(repeated.selectExpr("*", "true AS is_repeated"), list(table.key), "left")
+    doubtful = marked.where(f"is_repeated OR NOT {is_well_formed('line_text', table)}")
+    return typed_rows(marked.where("is_repeated IS NULL"), table), doubtful.select(*RAW_LINES.columns)
+
+
 def settle_keys(lines: DataFrame, table: Table) -> DataFrame:
     """One row per key of the well-formed lines; `conflict` says whether its lines differ in any typed value.
 
@@ -46,11 +68,7 @@ def settle_keys(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, conflicts: DataFrame, table: Table) -> DataFrame:
-    """The malformed lines, and the well-formed ones whose key is among the stored, distinct keys `conflicts`.
-
-    The planner broadcasts few conflicts. With many, nothing after the join depends on its partitioning, so adaptive
-    execution is free to split the lines of a crowded key.
-    """
+    """The malformed lines, and the well-formed ones whose key is among the distinct keys `conflicts`."""
     clashes = conflicts.selectExpr(*table.key, "'key_conflict' AS clash")
     marked = checked_lines(lines, table).join(clashes, list(table.key), "left")
     reasons = marked.selectExpr("file_name", "line_no", "coalesce(reason, clash) AS reason", "line_text")

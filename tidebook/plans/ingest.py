@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.config import TIMELINE, Timeline
 from tidebook.functions.sql import aggregates
 from tidebook.operators.joins import union_all
-from tidebook.operators.parsing import file_verdicts, malformed_lines, rejected_lines, settle_keys, typed_rows
+from tidebook.operators.parsing import (
+    file_verdicts,
+    malformed_lines,
+    rejected_lines,
+    repeated_keys,
+    set_aside_doubtful,
+    settle_keys,
+    typed_rows,
+    unchecked_rows,
+)
 from tidebook.operators.quality import require_unique_key, table_summary
-from tidebook.schemas import HOLIDAYS, Table
-from tidebook.session import side_by_side
+from tidebook.schemas import HOLIDAYS, RAW_LINES, Table
+from tidebook.session import one_wave, side_by_side
 from tidebook.sources import files
 from tidebook.sources.calendars import date_spine
 from tidebook.sources.raw_lines import read_line_table, read_text_lines
@@ -81,23 +90,18 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, name: str) -> Load:
     """Replace a base table with what its raw lines hold, and `<name>_quarantine` with the lines that were rejected.
 
     Lines that repeat a key with equal values load as one row. If they disagree nobody can tell which is right, so
-    all of them are rejected.
+    all of them are rejected. Only keys are shuffled to find such lines, and only their values are compared.
     """
     table = BASE_TABLES[name]
-    settled = settle_keys(lines, table).persist()
-
-    def quarantine() -> DataFrame:
-        with staged(settled.where("conflict").select(*table.key), "conflicts") as conflicts:
-            return warehouse.write(f"{name}_quarantine", rejected_lines(lines, conflicts, table))
-
-    try:
-        accepted = settled.where("NOT conflict").selectExpr(*table.columns)
-        row_count = accepted.count()
-        writes = {"rows": partial(warehouse.write, name, accepted), "rejected": quarantine}
-        load = Load(**side_by_side(warehouse.spark, writes), row_count=row_count)
-    finally:
-        settled.unpersist()
-    logger.info("loaded %d rows into %s", row_count, name)
+    with staged(repeated_keys(lines, table), "repeated_keys") as repeated:
+        plain_rows, others = set_aside_doubtful(_on_every_core(lines), repeated, table)
+        with staged(others, "doubtful_lines") as doubtful:
+            settled = settle_keys(doubtful, table)
+            rows = union_all(part.selectExpr(*table.columns) for part in (plain_rows, settled.where("NOT conflict")))
+            rejected = rejected_lines(doubtful, settled.where("conflict"), table)
+            stored, quarantine = warehouse.write_all({name: rows, f"{name}_quarantine": rejected}).values()
+    load = Load(stored, quarantine, stored.count())
+    logger.info("loaded %d rows into %s", load.row_count, name)
     return load
 
 
@@ -121,7 +125,7 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     flaw = malformed_lines(lines, table).orderBy("file_name", "line_no").first()
     if flaw is not None:
         raise MalformedLineError(f"{flaw.file_name} line {flaw.line_no}: bad {flaw.reason}")
-    rows = typed_rows(lines, table).selectExpr(*table.columns)
+    rows = unchecked_rows(lines, table).selectExpr(*table.columns)
     require_unique_key({table.name: rows}, table.key)
     return rows
 
@@ -157,6 +161,12 @@ def run_ingest(
     return report
 
 
+def _on_every_core(lines: DataFrame) -> DataFrame:
+    """Parsing costs far more than moving a line, so an input with just a few partitions is spread out first."""
+    width = one_wave(lines.sparkSession)
+    return lines.repartition(width, *RAW_LINES.key) if 2 * lines.rdd.getNumPartitions() < width else lines
+
+
 def _load_report(warehouse: Warehouse, loads: Mapping[str, Load]) -> DataFrame:
     summaries = union_all(
         table_summary(name, warehouse.read(name, table.ddl), table, key_is_unique=True)

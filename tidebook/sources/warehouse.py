@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tidebook.session import side_by_side
 from tidebook.sources import files
 
 _COMPLETE = "_SUCCESS"
@@ -55,6 +57,10 @@ class Warehouse:
         self.writer(rows, partition_by).parquet(self.path(name))
         return self.read(name, rows.schema)
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`write` several tables side by side."""
+        return side_by_side(self.spark, {name: partial(self.write, name, rows) for name, rows in tables.items()})
+
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Replace the partitions that `rows` has, leave any others untouched, and return the whole table."""
         self.writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tidebook.config import TIMELINE, Timeline
@@ -15,7 +13,6 @@ from tidebook.operators.ledger import within_history
 from tidebook.operators.parsing import MALFORMED, WELL_FORMED, malformed_lines, typed_rows
 from tidebook.plans.maintenance import LedgerStore
 from tidebook.schemas import AMOUNT_TYPE, BY_USER, DATE, LEDGER, TARGETS, USER, Table
-from tidebook.session import side_by_side
 from tidebook.sources.versioned import VersionedTable
 from tidebook.sources.warehouse import Warehouse
 from tidebook.streaming.runner import StreamJob
@@ -34,8 +31,7 @@ def stage_lines(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         parts = {STAGING: typed_rows(batch, LEDGER), QUARANTINE: malformed_lines(batch, LEDGER)}
-        writes = {name: partial(warehouse.write, f"{name}/batch={batch_id}", rows) for name, rows in parts.items()}
-        side_by_side(warehouse.spark, writes)
+        warehouse.write_all({f"{name}/batch={batch_id}": rows for name, rows in parts.items()})
 
     return StreamJob(STAGING, warehouse, lines, store)
 
