@@ -64,6 +64,7 @@ def first_flaw(line: str, table: Table) -> str:
 
 
 def is_well_formed(line: str, table: Table) -> str:
+    """Whether the line has the table's shape, no null key, and a value of the right type in every other field."""
     return _is_sound(line, table, table.columns)
 
 
@@ -83,6 +84,7 @@ def _is_sound(line: str, table: Table, checked: Collection[str]) -> str:
 
 
 def _in_range(field: str, sql_type: str, may_be_null: bool, text_limit: int | None) -> str:
+    """What a pattern cannot tell: that a text is short enough, an integer fits its type or a date exists."""
     if sql_type == "string":
         length = f"length({_value(blank_to_null(field), sql_type)})"
         return f"coalesce({length} {f'<= {text_limit}' if text_limit else '> 0'}, {may_be_null})"

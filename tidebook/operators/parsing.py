@@ -86,5 +86,5 @@ def file_verdicts(lines: DataFrame, table: Table) -> DataFrame:
         repeated_keys="count_if(key IS NOT NULL AND count > 1)",
     )
     per_file = per_key.unionByName(headers, allowMissingColumns=True).groupBy("file_name").agg(*figures)
-    judged = per_file.selectExpr("*", "malformed_lines = 0 AND repeated_keys = 0 AS accepted")
-    return judged.selectExpr("*", "IF(accepted, data_lines, 0) AS loaded_rows")
+    verdicts = per_file.selectExpr("*", "malformed_lines = 0 AND repeated_keys = 0 AS accepted")
+    return verdicts.selectExpr("*", "IF(accepted, data_lines, 0) AS loaded_rows")

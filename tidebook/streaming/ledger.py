@@ -13,6 +13,7 @@ from tidebook.operators.ledger import within_history
 from tidebook.operators.parsing import MALFORMED, WELL_FORMED, malformed_lines, typed_rows
 from tidebook.plans.maintenance import LedgerStore
 from tidebook.schemas import AMOUNT_TYPE, BY_USER, DATE, LEDGER, TARGETS, USER, Table
+from tidebook.sources.scratch import staged
 from tidebook.sources.versioned import VersionedTable
 from tidebook.sources.warehouse import Warehouse
 from tidebook.streaming.runner import StreamJob
@@ -65,11 +66,18 @@ def account_state_table(warehouse: Warehouse) -> VersionedTable:
 
 
 def track_account_state(ledger: DataFrame, warehouse: Warehouse, timeline: Timeline = TIMELINE) -> StreamJob:
-    """Keep `account_state_table` current. Two states of an account merge into one, so no ledger row is retained."""
+    """Keep `account_state_table` current.
+
+    Two states of an account merge into one, so no ledger row is retained. Accounts without new rows are copied to the
+    next version as they are, without a shuffle if the batch's accounts are few enough for the planner to broadcast.
+    """
     table = account_state_table(warehouse)
 
     def store(rows: DataFrame, _: int) -> None:
-        table.replace(_merge_states(table.read(), history_state(rows, BY_USER)))
+        with staged(rows.select(USER).distinct(), "arrived_accounts") as arrived:
+            stored = table.read()
+            touched, untouched = (stored.join(arrived, USER, how) for how in ("left_semi", "left_anti"))
+            table.replace(untouched.unionByName(_merge_states(touched, history_state(rows, BY_USER))))
 
     flows = within_history(ledger, timeline).select(USER, DATE, *TARGETS)
     return StreamJob(ACCOUNT_STATE.name, warehouse, flows, store)
