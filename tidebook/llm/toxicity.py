@@ -8,35 +8,35 @@ whenever it does.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import changes, eight_bytes_at, joined_lists, list_array
+from tidebook.llm.arrays import joined_lists
 from tidebook.llm.documents import text_bytes
 from tidebook.llm.frames import batched, use_small_batches, workspace
 from tidebook.llm.learning import Adam, known_labels, sample_ids, sigmoid, texts_of
 
-# Features are strings of five bytes, which carry over to other forms of a word and need no list of languages.
-_GRAM_BYTES = 5
+# Features are words and their beginnings, which carry over to other forms of a word in any language.
+_STEM_BYTES = 6
 # ASCII letters in lower case, and every other ASCII sign but the digits as a space.
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 # A cue must be this much likelier (as a logarithm) under its own rate in toxic text than under its rate in all text.
-_LEAST_EVIDENCE = 4.0
-_STEPS, _RATE, _PENALTY = 400, 0.1, 0.02
+_LEAST_EVIDENCE = 5.0
+_STEPS, _RATE, _PENALTY = 400, 0.1, 0.002
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model of which `cues` a text contains."""
+    """A linear model of which cues a text contains. `cues` gives the position of each among the weights."""
 
-    cues: pd.Index
+    cues: Mapping[bytes, int]
     weights: np.ndarray
     bias: float
 
@@ -61,7 +61,7 @@ def fit_toxicity(
     `labels` has a doc_id and the 0/1 column `label`. No document is ever trained on as harmless: the zeros serve
     only to estimate `prior`, the toxic share of the corpus, and are not needed if that is given. Null labels and
     null or unknown ids are ignored, and an id is one example however often it is repeated. Without a toxic example
-    every text scores 0. The model keeps the `max_cues` strings that most clearly set toxic examples apart.
+    every text scores 0. The model keeps the `max_cues` words and stems that most clearly set toxic examples apart.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("the class prior must lie between 0 and 1")
@@ -70,12 +70,12 @@ def fit_toxicity(
         known = keep(known_labels(documents, labels, label))
         toxic, labelled = known.agg(F.count_if("label"), F.count("*")).first()
         if not toxic:
-            return ToxicityModel(pd.Index([], dtype=np.int64), np.zeros(0), -np.inf)
+            return ToxicityModel({}, np.zeros(0), -np.inf)
         positives = sample_ids(known.where("label").toDF("doc_id", "positive"), max_positives)
         unlabelled = sample_ids(documents.select("doc_id").dropna().distinct(), max_unlabelled)
         sample = keep(texts_of(documents, positives.union(unlabelled.withColumn("positive", F.lit(False))), keep))
         prior = toxic / (labelled + 1) if prior is None else prior
-        cues = _telling_grams(sample, prior, max_cues)
+        cues = _telling_terms(sample, prior, max_cues)
         found = batched(partial(_cues_in, cues), "array<int>")("bytes").alias("cues")
         examples = sample.select("positive", "doc_id", found).toArrow()
     examples = examples.sort_by([("positive", "ascending"), ("doc_id", "ascending")])
@@ -95,7 +95,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, into: str = "scor
 def minimize_risk(
     features: np.ndarray, counts: np.ndarray, positive: np.ndarray, width: int, prior: float
 ) -> tuple[np.ndarray, float]:
-    """The weights, none negative, and the bias that minimize the non-negative risk under the logistic loss.
+    """The weights, none negative, and the bias that minimize the non-negative risk under the sigmoid loss.
 
     `features` lists the features that each example has, one example after another, and `counts` says how many.
     The risk is prior * loss(positives as toxic) + max(0, loss(unlabelled as harmless) - prior * loss(positives as
@@ -108,54 +108,45 @@ def minimize_risk(
     weights, bias = np.zeros(width), np.log([prior / (1 - prior)])
     optimizer = Adam([weights, bias], _RATE)
     for _ in range(_STEPS):
-        logits = np.bincount(owners, weights[features], len(counts)) + bias
-        scores = sigmoid(logits)
-        if as_harmless @ np.logaddexp(0.0, logits) >= 0:
-            errors = as_toxic * (scores - 1) + as_harmless * scores
-        else:
-            errors = -as_harmless * scores
+        # The loss of a text is its score if it counts as harmless, and one less its score if it counts as toxic.
+        scores = sigmoid(np.bincount(owners, weights[features], len(counts)) + bias)
+        slopes = as_harmless - as_toxic if as_harmless @ scores >= 0 else -as_harmless
+        errors = slopes * scores * (1 - scores)
         optimizer.step([np.bincount(features, errors[owners], width) + penalty, errors.sum(keepdims=True)])
         np.maximum(weights, 0.0, out=weights)
     return weights, float(bias[0])
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """Every five-byte string of the folded text, with a space added at both ends, as a number."""
-    folded = b" " + text.translate(_FOLDED) + b" "
-    words = eight_bytes_at(folded)[: max(len(folded) - _GRAM_BYTES + 1, 0)]
-    return (words >> np.uint64(64 - 8 * _GRAM_BYTES)).view(np.int64)
+def _terms(text: bytes) -> set[bytes]:
+    words = set(text.translate(_FOLDED).split())
+    return words.union([word[:_STEM_BYTES] + b"-" for word in words if len(word) >= _STEM_BYTES])
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[changes(ordered)]
+def _cues_in(cues: Mapping[bytes, int], texts: pa.Array) -> pa.Array:
+    """For each text, the positions of the cues that it contains, in ascending order."""
+    wanted = set(cues)
+    found = [sorted(cues[term] for term in _terms(text) & wanted) for text in texts.to_pylist()]
+    return pa.array(found, pa.list_(pa.int32()))
 
 
-def _cues_in(cues: pd.Index, texts: pa.Array) -> pa.Array:
-    """For each text, the positions in `cues` of those that it contains."""
-    grams = [_grams(text) for text in texts.to_pylist()]
-    positions = cues.get_indexer(np.concatenate(grams))
-    hits = np.flatnonzero(positions >= 0)
-    owners = np.searchsorted(np.cumsum([len(text) for text in grams]), hits, "right")
-    pairs = _distinct(owners << 32 | positions[hits])
-    return list_array(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(grams)))
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        examples = zip(batch["bytes"].to_pylist(), batch["positive"].to_pylist(), strict=True)
-        tagged = np.concatenate([_distinct(_grams(text)) << 1 | positive for text, positive in examples])
-        keys, texts = np.unique(tagged, return_counts=True)
-        yield pa.record_batch({"gram": keys >> 1, "toxic": texts * (keys & 1), "any": texts * (1 - (keys & 1))})
+        counts = {True: Counter(), False: Counter()}
+        for text, positive in zip(batch["bytes"].to_pylist(), batch["positive"].to_pylist(), strict=True):
+            counts[positive].update(_terms(text))
+        for positive, texts in counts.items():
+            columns = {"term": pa.array(texts.keys(), pa.binary()), "texts": pa.array(texts.values(), pa.int64())}
+            yield pa.record_batch({**columns, "positive": pa.repeat(positive, len(texts))})
 
 
-def _telling_grams(sample: DataFrame, prior: float, limit: int) -> pd.Index:
-    """The strings that are so much more frequent in toxic examples that a text with one is likelier toxic than not."""
+def _telling_terms(sample: DataFrame, prior: float, limit: int) -> dict[bytes, int]:
+    """The terms that are so much more frequent in toxic examples that a text with one is likelier toxic than not."""
     positives, unlabelled = sample.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
-    counts = sample.select("bytes", "positive").mapInArrow(_count_grams, "gram bigint, toxic bigint, any bigint")
-    seen, expected = F.sum("toxic"), (F.sum("any") + 0.5) * (positives / (unlabelled + 1))
+    counts = sample.select("bytes", "positive").mapInArrow(_count_terms, "term binary, texts bigint, positive boolean")
+    seen = F.expr("sum(IF(positive, texts, 0))")
+    expected = (F.expr("sum(IF(positive, 0, texts))") + 0.5) * (positives / (unlabelled + 1))
     evidence = seen * F.log(seen / expected) - (seen - expected)
-    judged = counts.groupBy("gram").agg(evidence.alias("evidence"), (prior * seen / expected).alias("precision"))
+    judged = counts.groupBy("term").agg(evidence.alias("evidence"), (prior * seen / expected).alias("precision"))
     telling = judged.where((F.col("precision") >= 0.5) & (F.col("evidence") >= _LEAST_EVIDENCE))
-    best = telling.orderBy(F.desc("evidence"), "gram").limit(limit).collect()
-    return pd.Index([row.gram for row in best], dtype=np.int64)
+    best = telling.orderBy(F.desc("evidence"), "term").limit(limit).collect()
+    return {bytes(row.term): position for position, row in enumerate(best)}
