@@ -93,11 +93,13 @@ def test_odd_documents_and_labels_get_scores_that_depend_on_the_text_alone(spark
 def test_empty_tables_give_a_constant_model(spark, fit, score, expected):
     model = fit(documents(spark, []), label_table(spark, []))
     assert score(documents(spark, []), model).collect() == []
-    assert [row.score for row in score(documents(spark, [(1, "any text"), (2, None)]), model).collect()] == [expected] * 2
+    scored = score(documents(spark, [(1, "any text"), (2, None)]), model)
+    assert [row.score for row in scored.collect()] == [expected] * 2
 
 
 @pytest.mark.parametrize(
-    ("report", "label", "fold", "folds"), [(queries.quality_scores, "quality", 0, 5), (queries.toxicity_scores, "toxic", 2, 4)]
+    ("report", "label", "fold", "folds"),
+    [(queries.quality_scores, "quality", 0, 5), (queries.toxicity_scores, "toxic", 2, 4)],
 )
 def test_the_reports_are_accurate_on_held_out_labels(spark, sample_folder, report, label, fold, folds):
     folder = Path(sample_folder).with_name("sf0.1")

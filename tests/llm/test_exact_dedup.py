@@ -18,6 +18,7 @@ from tidebook.llm.quotient_filter import CountingQuotientFilter
 
 ROWS = [*odd_documents(), (20, "É"), (21, "é"), (30, "twin"), (30, "twin"), (30, "TWIN")]
 ROWS += [(100 + n, prose(n % 40 if n % 3 else 0, 5)) for n in range(150)]
+MULTISETS = st.dictionaries(st.integers(0, 2**62), st.integers(1, 300))
 
 
 def folded(text):
@@ -32,7 +33,7 @@ def largest_ids(rows):
 
 
 @settings(deadline=None)
-@given(st.integers(1, 62), st.lists(st.dictionaries(st.integers(0, 2**62), st.integers(1, 300)), min_size=1, max_size=4))
+@given(st.integers(1, 62), st.lists(MULTISETS, min_size=1, max_size=4))
 def test_stored_filters_of_any_sizes_merge_without_loss(bits, parts):
     multisets = [np.array([key % 2**bits for key in Counter(part).elements()], dtype=np.int64) for part in parts]
     stored = [CountingQuotientFilter.of(part, bits).to_bytes() for part in multisets]

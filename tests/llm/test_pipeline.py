@@ -15,8 +15,8 @@ LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {key: prose(key, 20 + 7 * (key % 90)) for key in range(100, 220)}
     junk = {key: prose(key, 80).replace(" ", "### ") for key in range(300, 340)}
-    long = prose(1000, 900)
-    planted = {400: clean[100].capitalize(), 401: long, 402: long + " end", 403: f"{prose(1001, 90)} token=made-up-value-1"}
+    long, leaky = prose(1000, 900), f"{prose(1001, 90)} token=made-up-value-1"
+    planted = {400: clean[100].capitalize(), 401: long, 402: long + " end", 403: leaky}
     labels = [{"doc_id": key, "quality": int(key in clean)} for key in clean | junk]
     pq.write_table(pa.Table.from_pylist(labels, LABELS), tmp_path / "labels.parquet")
     docs = documents(spark, [*(clean | junk | planted).items(), *odd_documents()])

@@ -76,7 +76,8 @@ def test_mandatory_trigrams_are_found_where_there_are_any():
 
 
 def test_postings_admit_only_documents_with_all_trigrams_of_an_option(spark):
-    index = trigram_index(documents(spark, [(0, "a TOKEN"), (1, "tok ken"), (2, "secret"), (64, "none"), (129, "token")]))
+    rows = [(0, "a TOKEN"), (1, "tok ken"), (2, "secret"), (64, "none"), (129, "token")]
+    index = trigram_index(documents(spark, rows))
     assert dict(candidate_blocks(index, [trigram_query("token|secret")]).collect()) == {0: [0b101], 2: [0b10]}
 
 

@@ -47,7 +47,9 @@ def test_cuts_are_exact_even_from_a_very_coarse_outline(spark, monkeypatch):
     assert len(loads) == 7 and max(loads) == least_capacity(sizes, 7)
 
 
-@pytest.mark.parametrize(("rows", "shards"), [(odd_documents(), 4), (odd_documents(), 24), ([], 3)], ids=["few", "many", "empty"])
+@pytest.mark.parametrize(
+    ("rows", "shards"), [(odd_documents(), 4), (odd_documents(), 24), ([], 3)], ids=["few", "many", "empty"]
+)
 def test_odd_documents_all_get_a_slot(spark, rows, shards):
     result = assign_shards(with_text_groups(documents(spark, rows)), shards)
     assert_extras_pass_through(result)

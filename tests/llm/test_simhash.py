@@ -86,7 +86,8 @@ def test_a_shuffled_chain_and_a_hub_end_at_their_least_node(spark):
 
 def test_odd_documents_match_all_pairs(spark, no_broadcasts):
     found = near_duplicates(documents(spark, ROWS)).collect()
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == Counter(brute_force(ROWS))
+    unsigned = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
+    assert Counter(unsigned) == Counter(brute_force(ROWS))
     assert len({row.fingerprint for row in found if row.component_id == 50}) > 1
 
 

@@ -39,7 +39,9 @@ def awkward_texts():
     return texts + ["a".join(characters[start : start + 50]) for start in range(0, len(characters), 50)]
 
 
-@pytest.mark.parametrize(("kind", "name"), [(ByteTokenizer, queries.BYTE_TOKENIZER), (WordTokenizer, queries.WORD_TOKENIZER)])
+@pytest.mark.parametrize(
+    ("kind", "name"), [(ByteTokenizer, queries.BYTE_TOKENIZER), (WordTokenizer, queries.WORD_TOKENIZER)]
+)
 def test_ids_equal_the_librarys(kind, name):
     texts, path = awkward_texts(), tokenizer_file(name)
     expected = [encoding.ids for encoding in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
@@ -47,7 +49,9 @@ def test_ids_equal_the_librarys(kind, name):
         assert mine == theirs, ascii(text)
 
 
-@pytest.mark.parametrize(("kind", "name"), [(ByteTokenizer, queries.WORD_TOKENIZER), (WordTokenizer, queries.BYTE_TOKENIZER)])
+@pytest.mark.parametrize(
+    ("kind", "name"), [(ByteTokenizer, queries.WORD_TOKENIZER), (WordTokenizer, queries.BYTE_TOKENIZER)]
+)
 def test_a_tokenizer_of_another_kind_is_refused(kind, name):
     with pytest.raises(ValueError, match="is not a"):
         kind(tokenizer_file(name))
@@ -62,14 +66,15 @@ def test_forced_cuts_fall_inside_words_and_never_inside_tokens(tokenizer, librar
 
 def test_any_ids_decode_as_in_the_library(tokenizer, library):
     chance = random.Random(2)
-    lists = [[chance.choice([chance.randrange(256), chance.randrange(50_300)]) for _ in range(n % 9)] for n in range(500)]
+    lists = [[chance.randrange(chance.choice([256, 50_300])) for _ in range(n % 9)] for n in range(500)]
     decoded = tokenizer.decode(pa.array([*lists, None, [None, -1, 64]], pa.list_(pa.int32()))).to_pylist()
     assert decoded == [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "", "a"]
 
 
 @pytest.mark.parametrize("rows", [odd_documents(), [(1, None)], []], ids=["odd", "only_null", "empty"])
 def test_documents_survive_a_round_trip(spark, tokenizer, library, rows):
-    result = decode_documents(encode_documents(documents(spark, rows).selectExpr("*", "1 AS ids"), tokenizer), tokenizer)
+    encoded = encode_documents(documents(spark, rows).selectExpr("*", "1 AS ids"), tokenizer)
+    result = decode_documents(encoded, tokenizer)
     assert_extras_pass_through(result)
     found = result.collect()
     assert len(found) == len(rows)

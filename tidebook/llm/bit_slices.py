@@ -67,7 +67,8 @@ def _within_radius(
         lanes = lanes & ~carry
         if (bit + 2) % _PLANES_BETWEEN_CHECKS == 0:
             left = np.flatnonzero(lanes)
-            alive, probes, blocks, lanes, counter = alive[left], probes[left], blocks[left], lanes[left], counter[:, left]
+            alive, probes, blocks, lanes = alive[left], probes[left], blocks[left], lanes[left]
+            counter = counter[:, left]
             if not len(left):
                 break
     return alive, lanes

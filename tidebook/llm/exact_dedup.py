@@ -78,7 +78,8 @@ def repeated_fingerprints(rows: DataFrame, bits: int) -> DataFrame:
     fingerprint occurs, it leaves a partition as one remainder and a counter.
     """
     shards = max(_FEWEST_FILTERS, math.ceil(rows.count() / _FINGERPRINTS_PER_FILTER))
-    filters = rows.select("fingerprint").mapInArrow(partial(_build_filters, shards, bits), "shard bigint, filter binary")
+    build = partial(_build_filters, shards, bits)
+    filters = rows.select("fingerprint").mapInArrow(build, "shard bigint, filter binary")
 
     def merge(shard: pa.Table) -> pa.Table:
         parts = map(CountingQuotientFilter.from_bytes, shard["filter"].to_pylist())

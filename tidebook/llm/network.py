@@ -1,4 +1,4 @@
-"""A two-layer network for yes-or-no questions, with probabilities calibrated by a temperature (Guo and others, 2017)."""
+"""A two-layer network for yes-or-no questions, calibrated by a temperature (Guo and others, 2017)."""
 
 from __future__ import annotations
 

@@ -115,7 +115,9 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard, of 24 with nearly equal bytes, and its slot there. Equal texts share a shard."""
     sized = with_text_groups(read_table(spark, folder))
     placed = assign_shards(sized.select("doc_id", "size", "group", F.crc32(text_bytes()).alias("text_crc32")), SHARDS)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def quality_model(documents: DataFrame, folder: str) -> QualityModel:

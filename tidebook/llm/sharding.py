@@ -72,7 +72,7 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(documents: DataFrame, path: str, shards: int) -> None:
-    """Write the documents as Parquet to a new folder, under `shard=<n>`. A large shard is several files in slot order."""
+    """Write Parquet to a new folder, under `shard=<n>`. A large shard is several files, in slot order."""
     placed = assign_shards(with_text_groups(documents), shards).drop("group")
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
@@ -134,5 +134,6 @@ def _stretch_number(position: Column, starts: Sequence[int], first: int = 0) ->
     if len(starts) == 1:
         return F.lit(first)
     half = len(starts) // 2
-    lower, upper = _stretch_number(position, starts[:half], first), _stretch_number(position, starts[half:], first + half)
+    lower = _stretch_number(position, starts[:half], first)
+    upper = _stretch_number(position, starts[half:], first + half)
     return F.when(position < starts[half], lower).otherwise(upper)

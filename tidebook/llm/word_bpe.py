@@ -1,4 +1,4 @@
-"""A lower-casing BPE tokenizer with word-end marks, which gives the tokenizers library's ids at many times its speed."""
+"""A lower-casing BPE tokenizer with word-end marks, which gives the ids of the tokenizers library."""
 
 from __future__ import annotations
 
