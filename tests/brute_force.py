@@ -7,6 +7,7 @@ from statistics import fmean, pstdev
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 from tests.support import duck
 from tidebook.queries import features_sql
@@ -67,6 +68,18 @@ class Ridge:
         return self._scaled(np.array([days[name] for name in self.inputs]).T) @ self.coefficients + self.intercept
 
 
+def walk_trees(stored: Row, features: dict[str, float]) -> float:
+    """What a row of the stored models predicts, one node at a time."""
+    total, trees = 0.0, stored.trees
+    for tree in range(stored.rounds):
+        node = 0
+        while trees.left[tree][node] != node:
+            goes_left = features[stored.features[trees.feature[tree][node]]] <= trees.threshold[tree][node]
+            node = (trees.left if goes_left else trees.right)[tree][node]
+        total += trees.value[tree][node]
+    return total
+
+
 def day_scores(actual: Sequence[float], predicted: Sequence[float]) -> float:
     return sum(max(0.0, 10 * (1 - abs(a - p) / (a or 1) / 0.3)) for a, p in zip(actual, predicted, strict=True))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from tidebook.models.trees import export_trees
 from tidebook.operators.training import training_table
 from tidebook.plans.modelling import blended_forecast
 from tidebook.schemas import BY_CITY
+from tidebook.sources import files
 from tidebook.sources.scratch import checkpoint, materialize
 from tidebook.sources.tables import FundTables
 
@@ -76,24 +77,22 @@ def test_a_constant_feature_has_no_effect_on_ridge(points):
 
 def test_exported_trees_predict_what_mllib_predicts(spark, points):
     vectors = as_examples(spark, *points).withColumn("features", array_to_vector("features"))
-    model = boosting.regressor(SAMPLED, 4).fit(vectors)
+    model = boosting.split_learner(SAMPLED, 4).fit(vectors)
     expected = [row.prediction for row in model.transform(vectors).collect()]
-    assert export_trees(spark, model).predict(points[0]) == pytest.approx(expected, rel=1e-12)
+    assert export_trees(model).predict(points[0]) / 4 == pytest.approx(expected, rel=1e-12)
 
 
-def test_a_longer_fit_begins_with_the_same_trees(spark, points):
-    rows = as_examples(spark, *points)
-    short, long = (boosting.fit_trees(rows, SAMPLED, rounds) for rounds in (2, 4))
-    assert long.first(2).predict(points[0]).tolist() == short.predict(points[0]).tolist()
-
-
-def test_each_later_tree_removes_the_learning_rate_of_its_leaves_residual(spark, points):
+def test_each_tree_removes_the_learning_rate_of_the_residual_in_its_leaves(spark, points):
     features, label = points
-    trees = boosting.fit_trees(as_examples(spark, *points), TreeSettings(max_depth=4), 2)
-    first, second = trees.contributions(features)
-    for step in np.unique(second):
-        assert (second == step).sum() >= 10
-        assert step == pytest.approx(0.05 * (label - first)[second == step].mean())
+    trees = boosting.fit_trees(as_examples(spark, *points), TreeSettings(max_depth=4, trees_per_pass=3), 7)
+    first, *later = trees.contributions(features)
+    residual = label - label.mean()
+    for step, leaves in zip([first - label.mean(), *later], trees.leaves(features), strict=True):
+        for leaf in np.unique(leaves):
+            assert (leaves == leaf).sum() >= 10
+            assert step[leaves == leaf] == pytest.approx(0.05 * residual[leaves == leaf].mean())
+        residual = residual - step
+    assert trees.rounds == 7
 
 
 @pytest.mark.parametrize(
@@ -104,14 +103,18 @@ def test_best_round_waits_for_two_more_trees(errors, best):
     assert boosting.best_round(errors, patience=2) == best
 
 
-def test_boosting_goes_on_until_the_patience_runs_out(spark, points):
+def test_boosting_fits_each_tree_once_until_the_patience_runs_out(spark, points, monkeypatch):
     features, label = points
-    stump = TreeSettings(max_depth=1, feature_fraction=1)
+    stump = TreeSettings(max_depth=1, feature_fraction=1, trees_per_pass=3)
     train = as_examples(spark, features, label)
-    # Validation labels that the first seven trees hit exactly, which takes attempts of 4, 8 and 16 trees to see.
-    valid = as_examples(spark, features, boosting.fit_trees(train, stump, 7).predict(features))
-    fit = boosting.fit_with_early_stopping(train, valid, stump, round_limit=2000, patience=2)
-    assert (fit.trees.rounds, len(fit.errors), fit.errors[6]) == (7, 9, 0)
+    # Validation labels that the first four trees hit exactly.
+    valid = as_examples(spark, features, boosting.fit_trees(train, stump, 4).predict(features))
+    checkpoints = files.list_names(spark, spark.sparkContext.getCheckpointDir())
+    monkeypatch.setattr(boosting, "split_learner", Mock(wraps=boosting.split_learner))
+    fit = boosting.fit_with_early_stopping(train, valid, stump, round_limit=2000, patience=4)
+    assert (fit.trees.rounds, len(fit.errors), fit.errors[3]) == (4, 8, 0)
+    assert [call.args[1:] for call in boosting.split_learner.call_args_list] == [(3, 0), (3, 3), (3, 6)]
+    assert set(files.list_names(spark, spark.sparkContext.getCheckpointDir())) <= set(checkpoints)
 
 
 def test_no_rows_give_models_that_predict_zero(training):
@@ -132,8 +135,8 @@ def test_stored_models_predict_as_before_and_know_their_features(training, wareh
         store.load_models(warehouse)
 
 
-def test_a_forecast_depends_neither_on_later_days_nor_on_layout_nor_on_when_the_refit_runs(spark, odd_folder, training):
+def test_a_forecast_depends_neither_on_later_days_nor_on_layout(spark, odd_folder, training):
     holidays, known = FundTables.in_folder(spark, odd_folder).holidays, TIMELINE.ending(day("2014-06-30"))
     truncated = training.where("report_date <= '2014-06-30'").repartition(5)
-    expected = blended_forecast(truncated, holidays, known, replace(SMALL, patience=1)).rows
+    expected = blended_forecast(truncated, holidays, known, SMALL).rows
     assert_same_rows(blended_forecast(training, holidays, known, SMALL).rows, expected, tolerance=0)

@@ -33,6 +33,11 @@ class Timeline:
     def forecast_end(self) -> date:
         return self.history_end + timedelta(days=self.horizon_days)
 
+    def opening(self, days: int) -> Timeline:
+        """Just the first `days` days of history, at least two, whose features depend on no later day."""
+        last_day = self.history_start + timedelta(days=days - 1)
+        return replace(self, train_start=self.history_start, valid_start=last_day, history_end=last_day)
+
     def ending(self, day: date) -> Timeline:
         """The timeline as it stood on `day`, with a validation period of the same length."""
         return replace(self, history_end=day, valid_start=day - (self.history_end - self.valid_start))
@@ -40,7 +45,11 @@ class Timeline:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """One gradient-boosted learner with squared loss."""
+    """One gradient-boosted learner with squared loss.
+
+    The splits of `trees_per_pass` trees are chosen together, on the same residuals, which divides the passes over the
+    rows by that number. With 1, every tree's splits see the tree before it.
+    """
 
     max_depth: int
     row_fraction: float = 1.0
@@ -48,6 +57,7 @@ class TreeSettings:
     learning_rate: float = 0.05
     min_leaf_rows: int = 10
     max_bins: int = 128
+    trees_per_pass: int = 20
     seed: int = 42
 
 

@@ -1,22 +1,31 @@
-"""Gradient boosting with MLlib, stopped early on the validation rows' relative error."""
+"""Gradient boosting over MLlib's trees, stopped early on the validation rows' relative error.
+
+MLlib's own booster cannot be continued, knows no patience, and passes over all rows once per level of every tree.
+Here MLlib grows the splits of several trees in the same passes, on the residuals so far. One more pass then gives
+each tree in turn the leaf values that are right after all trees before it, so every round is a true boosting step.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack, closing
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from tidebook.config import TreeSettings
 from tidebook.functions.sql import aggregates
 from tidebook.models.arrays import to_matrix, to_vector
 from tidebook.models.trees import BoostedTrees, export_trees
-from tidebook.sources.files import shared_folder
+from tidebook.sources.scratch import checkpointed
+
+# Partial sums are added in sorted order, so that their total does not depend on which task finishes first.
+_REPEATABLE_TOTAL = "aggregate(array_sort(collect_list(total)), 0D, (sum, part) -> sum + part)"
 
 
 @dataclass(frozen=True)
@@ -27,31 +36,65 @@ class StoppedFit:
     errors: tuple[float, ...]
 
 
-def regressor(settings: TreeSettings, rounds: int) -> GBTRegressor:
-    """MLlib's learner for `settings`. Its first tree is fitted to the label in full; later trees are shrunk."""
-    return GBTRegressor(
-        lossType="squared",
-        maxIter=rounds,
-        # MLlib fits each tree to twice the residual, so half the step shrinks the residual by the learning rate.
-        stepSize=settings.learning_rate / 2,
+def split_learner(settings: TreeSettings, trees: int, earlier_trees: int = 0) -> RandomForestRegressor:
+    """MLlib's learner for the next `trees` trees, each on its own sample of rows and features."""
+    return RandomForestRegressor(
+        numTrees=trees,
+        bootstrap=False,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         subsamplingRate=settings.row_fraction,
         maxBins=settings.max_bins,
-        seed=settings.seed,
+        seed=settings.seed + earlier_trees,
     )
 
 
-def fit_trees(examples: DataFrame, settings: TreeSettings, rounds: int) -> BoostedTrees:
-    """Fit exactly `rounds` trees to one target's examples. Without any rows the model predicts 0."""
-    spark = examples.sparkSession
+def boost(examples: DataFrame, settings: TreeSettings, round_limit: int) -> Iterator[BoostedTrees]:
+    """Ever longer models of one target's examples, each continuing the one before, up to `round_limit` trees.
+
+    The first tree also carries the mean label, from which boosting starts. Without any rows the model predicts 0.
+    Residuals are kept in a reliable checkpoint, which is removed as soon as the next one stands.
+    """
     if examples.isEmpty():
-        return BoostedTrees.blank(rounds)
-    # MLlib cuts the lineage of a long fit with checkpoints, provided that it has a folder for them.
-    shared_folder(spark)
-    vectors = examples.select("label", array_to_vector("features").alias("features"))
-    return export_trees(spark, regressor(settings, rounds).fit(vectors))
+        yield BoostedTrees.blank(round_limit, depth=0)
+        return
+    model, residuals = BoostedTrees.blank(0, settings.max_depth), examples.select("label", "features")
+    with ExitStack() as current:
+        while True:
+            learner = split_learner(settings, min(settings.trees_per_pass, round_limit - model.rounds), model.rounds)
+            splits = export_trees(learner.fit(residuals.withColumn("features", array_to_vector("features"))))
+            trees = _with_leaf_values(residuals, splits, settings.learning_rate, from_mean=not model.rounds)
+            model = model.followed_by(trees)
+            yield model
+            if model.rounds == round_limit:
+                return
+            with current.pop_all():
+                residuals = current.enter_context(checkpointed(_less_predictions(residuals, trees)))
+
+
+def fit_trees(examples: DataFrame, settings: TreeSettings, rounds: int) -> BoostedTrees:
+    """Fit exactly `rounds` trees to one target's examples."""
+    with closing(boost(examples, settings, rounds)) as models:
+        return next(model for model in models if model.rounds == rounds)
+
+
+def fit_with_early_stopping(
+    train: DataFrame, valid: DataFrame, settings: TreeSettings, round_limit: int, patience: int
+) -> StoppedFit:
+    """Boost until the validation error has not improved for `patience` trees, or until `round_limit`.
+
+    The validation rows are scored only when the model has become long enough for the patience to have run out.
+    """
+    best = 1
+    with closing(boost(train, settings, round_limit)) as models:
+        for model in models:
+            if model.rounds >= min(best + patience, round_limit):
+                errors = error_curve(valid, model)
+                best = best_round(errors, patience)
+                if model.rounds >= best + patience:
+                    break
+    return StoppedFit(model.first(best), tuple(errors[: best + patience]))
 
 
 def error_curve(valid: DataFrame, trees: BoostedTrees) -> list[float]:
@@ -65,10 +108,11 @@ def error_curve(valid: DataFrame, trees: BoostedTrees) -> list[float]:
             stages = accumulate(trees.contributions(to_matrix(batch["features"])))
             errors += [np.sum(np.abs(label - predicted) / size) for predicted in stages]
             count += len(label)
-        yield pa.record_batch({"position": np.arange(len(errors)), "error": errors, "examples": [count] * len(errors)})
+        yield pa.record_batch({"position": np.arange(len(errors)), "total": errors, "examples": [count] * len(errors)})
 
-    partial = valid.select("label", "features").mapInArrow(sum_errors, "position bigint, error double, examples bigint")
-    means = dict(partial.groupBy("position").agg(*aggregates(error="try_divide(sum(error), sum(examples))")).collect())
+    partial = valid.select("label", "features").mapInArrow(sum_errors, "position bigint, total double, examples bigint")
+    mean = aggregates(error=f"try_divide({_REPEATABLE_TOTAL}, sum(examples))")
+    means = dict(partial.groupBy("position").agg(*mean).collect())
     return [means.get(position) or 0.0 for position in range(trees.rounds)]
 
 
@@ -83,19 +127,46 @@ def best_round(errors: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def fit_with_early_stopping(
-    train: DataFrame, valid: DataFrame, settings: TreeSettings, round_limit: int, patience: int
-) -> StoppedFit:
-    """Boost until the validation error has not improved for `patience` trees, or until `round_limit`.
+def _with_leaf_values(residuals: DataFrame, trees: BoostedTrees, learning_rate: float, from_mean: bool) -> BoostedTrees:
+    """Let each leaf take the learning rate of the mean residual that all trees before its own have left there."""
+    shared_rows, totals = _leaf_statistics(residuals, trees)
+    sizes, nodes = shared_rows.diagonal(), trees.value.shape[1]
+    start = totals[:nodes].sum() / sizes[:nodes].sum() if from_mean else 0.0
+    totals, values = totals - start * sizes, np.zeros_like(trees.value)
+    for value, own in zip(values, np.arange(values.size).reshape(values.shape), strict=True):
+        value[:] = learning_rate * totals[own] / np.maximum(sizes[own], 1)
+        totals -= (shared_rows[own] * value[:, None]).sum(axis=0)
+    values[0] += start
+    return replace(trees, value=values)
 
-    MLlib's own early stopping has no patience and knows only its training loss, and a fit cannot be continued. So a
-    fit that turns out too short is repeated with twice the trees; with the same seed it begins with the same ones.
-    """
-    rounds = patience
-    while True:
-        rounds = min(2 * rounds, round_limit)
-        trees = fit_trees(train, settings, rounds)
-        errors = error_curve(valid, trees)
-        best = best_round(errors, patience)
-        if best + patience <= rounds or rounds == round_limit:
-            return StoppedFit(trees.first(best), tuple(errors[: best + patience]))
+
+def _leaf_statistics(residuals: DataFrame, trees: BoostedTrees) -> tuple[np.ndarray, np.ndarray]:
+    """How many rows each leaf shares with itself and with each leaf of a later tree, and each leaf's total residual."""
+    nodes, width = trees.value.shape[1], trees.value.size
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, totals = np.zeros((width, width), dtype=np.int64), np.zeros(width)
+        for batch in batches:
+            leaves = np.array(list(trees.leaves(to_matrix(batch["features"])))) + np.arange(0, width, nodes)[:, None]
+            for tree, leaf in enumerate(leaves):
+                np.add.at(totals, leaf, to_vector(batch["label"]))
+                np.add.at(shared.reshape(-1), (leaf * width + leaves[tree:]).ravel(), 1)
+        leaf, other = np.nonzero(shared)
+        total = pa.array(totals[leaf], mask=leaf != other)
+        yield pa.record_batch({"leaf": leaf, "other": other, "examples": shared[leaf, other], "total": total})
+
+    partial = residuals.mapInArrow(count, "leaf bigint, other bigint, examples bigint, total double")
+    pairs = partial.groupBy("leaf", "other").agg(*aggregates(examples="sum(examples)", total=_REPEATABLE_TOTAL))
+    leaf, other, examples, total = map(to_vector, pairs.toArrow().columns)
+    shared_rows = np.zeros((width, width))
+    shared_rows[leaf, other] = examples
+    return shared_rows, np.bincount(leaf, total, width)
+
+
+def _less_predictions(residuals: DataFrame, trees: BoostedTrees) -> DataFrame:
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left_over = to_vector(batch["label"]) - trees.predict(to_matrix(batch["features"]))
+            yield pa.record_batch({"label": left_over, "features": batch["features"]})
+
+    return residuals.mapInArrow(subtract, residuals.schema)

@@ -7,7 +7,6 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 from typing import Any
 
 import numpy as np
@@ -53,15 +52,13 @@ class Validation:
     moments: ExampleMoments
     weights: Weights
     scores: list[dict[str, Any]]
+    error_curves: Mapping[tuple[str, str], Sequence[float]]
 
     @property
     def rounds(self) -> dict[tuple[str, str], int]:
         """(Member, target) -> the number of trees kept."""
         return {(member, target): self.models[member][target].rounds for member in TREE_MEMBERS for target in TARGETS}
 
-    def ridge_r_squared(self, target: str) -> float | None:
-        return self.models["ridge"][target].r_squared(self.moments[target].get("train"))
-
 
 def pinned_examples(training: DataFrame, keys: Sequence[str], timeline: Timeline) -> DataFrame:
     """The examples of a stored training table, checkpointed in a layout that depends on the rows alone.
@@ -131,38 +128,21 @@ def validate(rows: DataFrame, settings: ModelSettings) -> Validation:
     for member, weights in (_ALONE | {"blend": best}).items():
         figures = {name: by_weights[weights][name] if by_weights else 0.0 for name in SCORE_COLUMNS}
         scores.append({"member": member, **dict(zip(WEIGHT_COLUMNS, weights, strict=True)), **figures})
-    return Validation(models, fitted["moments"], best, scores)
+    curves = {name: fit.errors for name, fit in fitted["trees"].items()}
+    return Validation(models, fitted["moments"], best, scores, curves)
 
 
 def validate_and_refit(rows: DataFrame, settings: ModelSettings) -> tuple[Validation, Models]:
-    """`validate`, then fit all six models again on training and validation rows, with the chosen tree counts.
-
-    A limit within the patience means short fits that all run to it. The refit then runs alongside, to the same limit,
-    and is cut to the chosen count, which gives the same trees sooner.
-    """
-    if settings.round_limit > settings.patience:
-        validation = validate(rows, settings)
-        trees = _fit_on_all_rows(rows, settings, validation.rounds)
-    else:
-        limits = dict.fromkeys(product(TREE_MEMBERS, TARGETS), settings.round_limit)
-        jobs = {
-            "validate": partial(validate, rows, settings),
-            "refit": partial(_fit_on_all_rows, rows, settings, limits),
-        }
-        validation, trees = side_by_side(rows.sparkSession, jobs).values()
-    models = _by_member({name: trees[name].first(rounds) for name, rounds in validation.rounds.items()})
+    """`validate`, then fit all six models again on training and validation rows, with the chosen tree counts."""
+    validation = validate(rows, settings)
+    refits = {
+        (member, target): partial(fit_trees, rows.where(f"target = '{target}'"), settings.tree_members[member], rounds)
+        for (member, target), rounds in validation.rounds.items()
+    }
+    models = _by_member(side_by_side(rows.sparkSession, refits))
     models["ridge"] = fit_ridge(validation.moments, ["train", "valid"], settings.ridge_penalty)
     return validation, models
 
 
-def _fit_on_all_rows(
-    rows: DataFrame, settings: ModelSettings, rounds: Mapping[tuple[str, str], int]
-) -> dict[tuple[str, str], BoostedTrees]:
-    def fit(member: str, target: str) -> BoostedTrees:
-        return fit_trees(rows.where(f"target = '{target}'"), settings.tree_members[member], rounds[member, target])
-
-    return side_by_side(rows.sparkSession, {name: partial(fit, *name) for name in rounds})
-
-
 def _by_member(models: Mapping[tuple[str, str], BoostedTrees]) -> dict[str, Mapping[str, BoostedTrees | Ridge]]:
     return {member: {target: models[member, target] for target in TARGETS} for member in TREE_MEMBERS}

@@ -1,41 +1,27 @@
-"""Boosted trees that MLlib has fitted, as arrays.
+"""Regression trees that MLlib has fitted, as arrays.
 
-MLlib's model cannot be cut down to its first trees, and cannot be called from inside a Python task. Early stopping
-needs the first and the recursive forecast the second.
+MLlib's model cannot be cut down to its first trees or joined with more, and cannot be called from inside a Python
+task. Early stopping needs the first two and the recursive forecast the last.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import SparkSession
-
-from tidebook.functions.sql import aliased
-from tidebook.models.arrays import to_vector
-from tidebook.sources.files import temporary_folder
-
-# The part of MLlib's saved model format that describes a node.
-_SAVED_NODE_DDL = (
-    "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int, "
-    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
-)
-_NODE_FIELDS = {
-    "feature": "greatest(split.featureIndex, 0)",
-    "threshold": "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
-    "left": "IF(leftChild < 0, id, leftChild)",
-    "right": "IF(rightChild < 0, id, rightChild)",
-}
+from pyspark.ml.regression import RandomForestRegressionModel
+
+# A split or a leaf in MLlib's description of a model, which lists each node before its left and its right subtree.
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Each array has a row per tree and a column per node, the root first.
+    """Each array has a row per tree and a column per node, the root first. The model predicts the sum of its trees.
 
-    A row goes `left` if its `feature` is at most the `threshold`. A leaf leads to itself, and its `value` already
-    includes the tree's weight.
+    A row goes `left` if its `feature` is at most the `threshold`. A leaf leads to itself, and has a `value`.
     """
 
     feature: np.ndarray
@@ -46,8 +32,9 @@ class BoostedTrees:
     depth: int
 
     @classmethod
-    def blank(cls, trees: int, nodes: int = 1, depth: int = 0) -> BoostedTrees:
-        """Trees that predict 0."""
+    def blank(cls, trees: int, depth: int) -> BoostedTrees:
+        """Trees that predict 0, with room for all nodes of the given depth."""
+        nodes = 2 ** (depth + 1) - 1
         feature, left, right = np.zeros((3, trees, nodes), dtype=np.int64)
         threshold, value = np.zeros((2, trees, nodes))
         return cls(feature, threshold, left, right, value, depth)
@@ -60,14 +47,21 @@ class BoostedTrees:
         """The model as it stood after `rounds` trees."""
         return BoostedTrees(*(array[:rounds] for array in self._arrays), self.depth)
 
+    def followed_by(self, later: BoostedTrees) -> BoostedTrees:
+        return BoostedTrees(*map(np.concatenate, zip(self._arrays, later._arrays, strict=True)), self.depth)
+
+    def leaves(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """The node in which each tree in turn puts every row."""
+        cells, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
+        for feature, threshold, left, right, _ in zip(*self._arrays, strict=True):
+            children, node = np.column_stack([right, left]).ravel(), np.zeros_like(row_starts)
+            for _ in range(self.depth):
+                node = children[2 * node + (cells[row_starts + feature[node]] <= threshold[node])]
+            yield node
+
     def contributions(self, features: np.ndarray) -> Iterator[np.ndarray]:
         """What each tree in turn adds to the prediction of every row."""
-        rows = np.arange(len(features))
-        for feature, threshold, left, right, value in zip(*self._arrays, strict=True):
-            node = np.zeros_like(rows)
-            for _ in range(self.depth):
-                node = np.where(features[rows, feature[node]] <= threshold[node], left[node], right[node])
-            yield value[node]
+        return (value[leaf] for value, leaf in zip(self.value, self.leaves(features), strict=True))
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         return sum(self.contributions(features))
@@ -77,15 +71,20 @@ class BoostedTrees:
         return self.feature, self.threshold, self.left, self.right, self.value
 
 
-def export_trees(spark: SparkSession, model: GBTRegressionModel) -> BoostedTrees:
-    """Read a model's nodes from its saved form, the only one in which PySpark shows them."""
-    with temporary_folder(spark, "trees") as folder:
-        model.write().save(f"{folder}/model")
-        saved = spark.read.schema(_SAVED_NODE_DDL).parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
-        nodes = saved.selectExpr("treeID", "id", "prediction", *aliased(_NODE_FIELDS)).toArrow()
-    tree, node = to_vector(nodes["treeID"]), to_vector(nodes["id"])
-    trees = BoostedTrees.blank(tree.max() + 1, node.max() + 1, model.getMaxDepth())
-    for name in _NODE_FIELDS:
-        getattr(trees, name)[tree, node] = to_vector(nodes[name])
-    trees.value[tree, node] = to_vector(nodes["prediction"]) * np.array(model.treeWeights)[tree]
+def export_trees(model: RandomForestRegressionModel) -> BoostedTrees:
+    """Read a forest's nodes from its description, which prints every number in full and needs no Spark job."""
+    descriptions = model.toDebugString.split("  Tree ")[1:]
+    trees = BoostedTrees.blank(len(descriptions), model.getMaxDepth())
+    for tree, description in enumerate(descriptions):
+        awaiting_right = []
+        for node, (feature, threshold, prediction) in enumerate(_NODE.findall(description)):
+            if feature:
+                trees.feature[tree, node], trees.threshold[tree, node] = int(feature), float(threshold)
+                trees.left[tree, node] = node + 1
+                awaiting_right.append(node)
+            else:
+                trees.left[tree, node] = trees.right[tree, node] = node
+                trees.value[tree, node] = float(prediction)
+                if awaiting_right:
+                    trees.right[tree, awaiting_right.pop()] = node + 1
     return trees

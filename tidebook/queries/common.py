@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.config import TIMELINE, ModelSettings
+from tidebook.config import MODEL_SETTINGS, TIMELINE, ModelSettings
 from tidebook.models.ensemble import pinned_examples
 from tidebook.operators.series import daily_series
 from tidebook.operators.training import training_table
@@ -15,13 +15,11 @@ from tidebook.sources.scratch import materialize
 from tidebook.sources.tables import FundTables
 
 ROUND_LIMIT_SETTING = "spark.tidebook.roundLimit"
-# MLlib runs a Spark job per tree level, so a tree takes about half a second even on a tiny table.
-QUICK_ROUND_LIMIT = 10
 
 
 def model_settings(spark: SparkSession) -> ModelSettings:
-    """Settings for an answer within seconds. Set `spark.tidebook.roundLimit` to 2000 to boost like the batch job."""
-    return ModelSettings(round_limit=int(spark.conf.get(ROUND_LIMIT_SETTING, str(QUICK_ROUND_LIMIT))))
+    """The batch job's settings, unless the session asks for fewer trees in `spark.tidebook.roundLimit`."""
+    return ModelSettings(round_limit=int(spark.conf.get(ROUND_LIMIT_SETTING, str(MODEL_SETTINGS.round_limit))))
 
 
 def flow_series(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:

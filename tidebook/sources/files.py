@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -43,6 +43,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def non_empty_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files that match a glob pattern and hold any bytes, sorted."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    matches = file_system.globStatus(hadoop_path) or ()
+    return sorted(status.getPath().getName() for status in matches if status.isFile() and status.getLen())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if it does not exist."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -85,10 +92,14 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
     """Make a new scratch folder for one block, and remove it when the block ends."""
-    path = new_scratch_folder(spark, label)
+    return removed_afterwards(spark, new_scratch_folder(spark, label))
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession, path: str) -> Iterator[str]:
+    """Remove a scratch folder or checkpoint that this run has just made, once the block ends."""
     try:
         yield path
     finally:

@@ -27,3 +27,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for when the partitions and the order within them must stay as they are."""
     files.shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `checkpoint`, for rows that are needed only until the block ends."""
+    saved = checkpoint(rows)
+    with files.removed_afterwards(rows.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get()):
+        yield saved
