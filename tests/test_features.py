@@ -10,9 +10,8 @@ from tests import odd_fund
 from tests.support import assert_same_rows, booking, column, day, frame
 from tidebook.config import TIMELINE, Timeline
 from tidebook.feature_names import FEATURES, SAME_DAY_FEATURES, target_features
-from tidebook.functions.money import CENTS_LIMIT
 from tidebook.operators import day_features, windows
-from tidebook.operators.rollup import daily_totals, segment_totals
+from tidebook.operators.rollup import daily_totals, month_control_totals, segment_totals
 from tidebook.operators.series import fill_calendar, fund_series
 from tidebook.operators.training import training_table, without_same_day
 from tidebook.schemas import BY_CITY, BY_FUND, BY_USER, FUND_YIELD, INTERBANK_RATE, LEDGER, PROFILE
@@ -62,8 +61,8 @@ def test_an_empty_ledger_still_gives_the_fund_every_day(spark):
     assert column(fund_series(frame(spark, []), TIMELINE), "active_users") == [0] * 427
 
 
-@pytest.mark.parametrize("large", [f"{CENTS_LIMIT - 1}.99", f"-{CENTS_LIMIT}", odd_fund.LARGEST_AMOUNT])
-def test_totals_are_exact_on_both_sides_of_the_cents_limit(spark, large):
+@pytest.mark.parametrize("large", ["999999999.99", "-1000000000", odd_fund.LARGEST_AMOUNT])
+def test_totals_are_exact_even_beyond_64_bits_of_cents(spark, large):
     amounts = [large, large, "0.29", "-0.57", "1.10", None]
     rows = frame(spark, [booking(user, "2014-01-01", purchase=amount) for user, amount in enumerate(amounts)] * 2)
     for totals in (daily_totals(rows), segment_totals(rows, frame(spark, [], PROFILE), BY_CITY)):
@@ -71,6 +70,19 @@ def test_totals_are_exact_on_both_sides_of_the_cents_limit(spark, large):
         assert (total.purchase, total.redeem, total.active_users) == (2 * Decimal(large) + Decimal("0.82"), 0, 6)
 
 
+def test_control_totals_count_null_amounts_and_sum_balances_by_month(spark):
+    rows = [
+        booking(1, "2014-01-01", balance_today="1.10", balance_yesterday=5, purchase=0),
+        booking(1, "2014-01-31", balance_today="-0.05", redeem=2),
+        booking(2, "2014-01-31"),
+        booking(2, "2014-02-01"),
+    ]
+    assert sorted(month_control_totals(frame(spark, rows)).collect()) == [
+        (day("2014-01-01"), 3, 2, day("2014-01-01"), day("2014-01-31"), Decimal("1.05"), 5, 0, 2, 3 * 16 - 5),
+        (day("2014-02-01"), 1, 1, day("2014-02-01"), day("2014-02-01"), 0, 0, 0, 0, 16),
+    ]
+
+
 def test_calendar_features(spark):
     rows = day_features.calendar_features(date_spine(spark, day("2000-01-01"), day("2014-12-31"))).collect()
     days = {str(row.report_date): row for row in rows}

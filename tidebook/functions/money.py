@@ -6,10 +6,6 @@ from collections.abc import Sequence
 
 from tidebook.schemas import AMOUNT_TYPE, TOTAL_TYPE
 
-# Below this size an amount converts to cents exactly, and 90 million of the very largest still add up in 64 bits.
-CENTS_LIMIT = 1_000_000_000
-LARGEST_WHOLE_AMOUNT = 2**63 - 1
-
 
 def exact_sum(amount: str) -> str:
     """The sum of an amount: nulls are skipped and a sum over nothing is 0."""
@@ -21,16 +17,6 @@ def reaches(amount: str, limit: int) -> str:
     return f"({amount} >= cast({limit} AS {AMOUNT_TYPE}) OR {amount} <= cast({-limit} AS {AMOUNT_TYPE}))"
 
 
-def to_cents(amount: str) -> str:
-    """An amount below `CENTS_LIMIT` as an integer. Going through a double is exact here, and the cheapest way."""
-    return f"bigint(rint(double({amount}) * 100))"
-
-
-def sum_of_cents(cents: str) -> str:
-    """`exact_sum` of an amount that is held in cents."""
-    return f"cast(coalesce(sum({cents}), 0) * 0.01 AS {TOTAL_TYPE})"
-
-
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient as a double, or 0 unless the denominator is positive."""
     return f"IF({denominator} > 0, double({numerator}) / double({denominator}), 0D)"
@@ -48,9 +34,16 @@ def mean_of_present(amounts: Sequence[str]) -> str:
     return f"try_divide(double({total}), {count})"
 
 
+def fits_whole_amount(forecast: str) -> str:
+    """Whether a forecast can be delivered. One that has run away may have no bigint, or may not be a number at all."""
+    return f"({_rounded(forecast)} < {2**63}D)"
+
+
 def whole_amount(forecast: str) -> str:
-    """A forecast as it is delivered: floored at 0 and rounded half to even.
+    """A forecast as it is delivered: floored at 0 and rounded half to even. It is never capped, but raises."""
+    too_large = f"raise_error(concat('a forecast of ', {forecast}, ' is no whole amount'))"
+    return f"IF({fits_whole_amount(forecast)}, bigint({_rounded(forecast)}), {too_large})"
+
 
-    A recursion can run away. Such a series reads `LARGEST_WHOLE_AMOUNT`, instead of failing the job for all others.
-    """
-    return f"coalesce(try_cast(bround(greatest({forecast}, 0)) AS bigint), {LARGEST_WHOLE_AMOUNT})"
+def _rounded(forecast: str) -> str:
+    return f"bround(greatest({forecast}, 0))"

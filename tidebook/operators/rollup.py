@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tidebook.functions.dates import month_start
-from tidebook.functions.money import CENTS_LIMIT, exact_sum, reaches, sum_of_cents, to_cents
-from tidebook.functions.sql import aggregates, aliased
+from tidebook.functions.money import exact_sum
+from tidebook.functions.sql import aggregates
 from tidebook.operators.ledger import account_rows, distinct_rows
 from tidebook.schemas import AMOUNTS, DATE, TARGETS, USER
 
@@ -29,20 +29,17 @@ def measure_inputs(ledger: DataFrame, measures: Sequence[str]) -> DataFrame:
     return ledger.selectExpr(USER, DATE, *dict.fromkeys(sources[name] for name in measures if name in sources))
 
 
-def sum_measures(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], total: Callable[[str], str] = exact_sum
-) -> DataFrame:
+def sum_measures(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Aggregate distinct ledger rows per series and day. With one row per user and day, rows count users."""
     formulas = {"active_users": "count(*)"}
-    formulas |= {name: total(amount) for name, amount in _SUMMED.items()}
+    formulas |= {name: exact_sum(amount) for name, amount in _SUMMED.items()}
     formulas |= {name: f"count_if({amount} > 0)" for name, amount in _COUNTED.items()}
     return rows.groupBy(*keys, DATE).agg(*aggregates(**{name: formulas[name] for name in measures}))
 
 
 def daily_totals(ledger: DataFrame, measures: Sequence[str] = DAILY_MEASURES) -> DataFrame:
     """The fund's exact sums and user counts on each day that has ledger rows."""
-    rows, total = _cheapest_exact_form(measure_inputs(ledger, measures))
-    return sum_measures(distinct_rows(rows), (), measures, total)
+    return sum_measures(distinct_rows(measure_inputs(ledger, measures)), (), measures)
 
 
 def segment_totals(
@@ -52,20 +49,7 @@ def segment_totals(
 
     A large city is summed in parallel wherever its users lie, and only partial sums meet.
     """
-    rows, total = _cheapest_exact_form(measure_inputs(ledger, measures))
-    return sum_measures(account_rows(rows, profile.select(USER, *keys)), keys, measures, total)
-
-
-def _cheapest_exact_form(rows: DataFrame) -> tuple[DataFrame, Callable[[str], str]]:
-    """The rows with their amounts in integer cents if all of them fit, else unchanged, and the way to sum them.
-
-    Spark keeps decimals of more than 18 digits as heap objects, so integers halve the cost of the shuffle and the
-    sums. On Parquet the check reads footers only, except where an oversized amount is.
-    """
-    amounts = [name for name in rows.columns if name in AMOUNTS]
-    if not amounts or rows.where(" OR ".join(reaches(name, CENTS_LIMIT) for name in amounts)).count():
-        return rows, exact_sum
-    return rows.selectExpr(USER, DATE, *aliased({name: to_cents(name) for name in amounts})), sum_of_cents
+    return sum_measures(account_rows(measure_inputs(ledger, measures), profile.select(USER, *keys)), keys, measures)
 
 
 def segment_month_totals(ledger: DataFrame, profile: DataFrame) -> DataFrame:
