@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, day, duck
@@ -16,7 +17,6 @@ from tidebook.plans.maintenance import FeatureStore, LedgerStore, TotalsStore, p
 from tidebook.queries.maintenance_sql import LEDGER_UPSERT
 from tidebook.schemas import BY_CITY, TARGETS
 from tidebook.sources.tables import FundTables
-from tidebook.sources.versioned import VersionedTable
 
 
 @pytest.fixture(scope="module")
@@ -31,18 +31,19 @@ def merged(spark, odd_folder):
 
 @pytest.fixture
 def deliver(tables, monkeypatch):
-    """Applies the winners first, stopping once before the last write, and then the losers and some repeats."""
+    """Applies the winners first, stopping once before the last write, and after a compaction the losers and repeats."""
 
     def stop(*_):
         raise InterruptedError
 
-    def apply_in_parts(apply):
+    def apply_in_parts(store, last_table):
         first, second = tables.updates.where("update_id NOT IN (2, 3, 8)"), tables.updates.where("update_id % 3 != 1")
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(VersionedTable, "replace_partitions", stop)
-            apply(first)
-        apply(first)
-        return apply(second)
+            patch.setattr(last_table, "upsert", stop)
+            store.apply(first)
+        store.apply(first)
+        store.compact()
+        return store.apply(second)
 
     return apply_in_parts
 
@@ -50,16 +51,28 @@ def deliver(tables, monkeypatch):
 def test_ledger_store(tables, merged, warehouse, deliver):
     store = LedgerStore(warehouse)
     store.build(tables.ledger)
-    deliver(store.apply)
+    deliver(store, store.ledger)
     assert_same_rows(store.ledger.read().select(merged.columns), merged)
     assert sorted(row.update_id for row in store.quarantine.read().collect()) == [9, 10, 11, 12]
-    assert "_whole/" in store.ledger.live_folders()["1970-01-01"]
+
+
+def test_a_feed_that_touches_every_month_writes_only_its_own_rows(tables, warehouse):
+    def rows_on_disk():
+        return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.root).rglob("*.parquet"))
+
+    store = LedgerStore(warehouse)
+    store.build(tables.ledger)
+    before = rows_on_disk()
+    feed = tables.ledger.where("user_id = 1 AND day(report_date) < 3").distinct()
+    store.apply(feed.selectExpr("xxhash64(report_date) AS update_id", "timestamp(report_date) AS received_at", "*"))
+    assert feed.selectExpr("trunc(report_date, 'month')").distinct().count() == 15
+    assert rows_on_disk() - before == feed.count() < before / 30
 
 
 def test_totals_store(tables, merged, warehouse, deliver):
     store = TotalsStore(warehouse, BY_CITY)
     store.build(tables.ledger, tables.profile)
-    deliver(lambda updates: store.apply(updates, tables.ledger, tables.profile))
+    deliver(store, store.totals)
     rebuilt = segment_totals(within_history(merged, TIMELINE), tables.profile, BY_CITY, [*TARGETS, "active_users"])
     assert_same_rows(store.totals.read().selectExpr("city", "report_date", *TARGETS, "users AS active_users"), rebuilt)
 
@@ -67,7 +80,7 @@ def test_totals_store(tables, merged, warehouse, deliver):
 def test_feature_store(tables, merged, warehouse, deliver):
     store = FeatureStore(warehouse)
     store.build(tables.ledger)
-    last_changes = deliver(store.apply)
+    last_changes = deliver(store, store.features)
     assert [row[:3] for row in last_changes.collect()] == [(99, day("2014-02-02"), "insert")]
     assert_same_rows(store.features.read(), tracked_features(account_series(merged, TIMELINE, TARGETS)), tolerance=0)
 

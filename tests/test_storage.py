@@ -34,31 +34,36 @@ def test_a_half_written_table_cannot_be_read(spark, warehouse):
         warehouse.read("numbers")
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
-    table = VersionedTable(warehouse, TABLE, "bucket")
+@pytest.mark.parametrize("bucket_by", [(), ("bucket",)], ids=["plain", "bucketed"])
+def test_the_newest_version_of_a_key_wins_before_and_after_compaction(spark, warehouse, bucket_by):
+    table = VersionedTable(warehouse, TABLE, bucket_by)
     table.replace(numbers(spark, (1, 1, "old"), (1, None, "old"), (1, 2, "kept"), (2, 1, "kept")))
     folders, snapshot = table.live_folders(), table.read()
-    table.upsert(numbers(spark, (1, 1, "new"), (1, None, None), (3, 1, "new")))
+    table.upsert(numbers(spark, (1, 1, "passing"), (1, None, None), (3, 1, "new")))
+    table.upsert(numbers(spark, (1, 1, "new")))
     expected = [(1, None, None), (1, 1, "new"), (1, 2, "kept"), (2, 1, "kept"), (3, 1, "new")]
     assert table.read().orderBy(*TABLE.key).collect() == expected
-    assert table.live_folders()["2"] == folders["2"]
+    assert table.live_folders()[:-2] == folders
+    table.compact()
+    assert (table.read().orderBy(*TABLE.key).collect(), len(table.live_folders())) == (expected, 1)
     assert snapshot.where("value = 'old'").count() == 2
 
 
 def test_a_failed_write_is_never_seen(spark, warehouse):
-    table = VersionedTable(warehouse, TABLE, "bucket")
+    table = VersionedTable(warehouse, TABLE, ["bucket"])
     table.replace(numbers(spark, (1, 1, "old")))
     with pytest.raises(Exception, match="lost"):
         table.replace(failing(spark))
-    table.replace_partitions(numbers(spark, (1, 1, "uncommitted")))
-    (Path(table.live_folders()["1"]).parent / "_SUCCESS").unlink()
+    table.upsert(numbers(spark, (1, 1, "uncommitted")))
+    (Path(table.live_folders()[-1]) / "_SUCCESS").unlink()
     assert table.read().collect() == [(1, 1, "old")]
     table.upsert(numbers(spark, (1, 2, "new")))
     assert sorted(table.read().collect()) == [(1, 1, "old"), (1, 2, "new")]
+    assert not spark.catalog.listTables()
 
 
 def test_a_table_can_become_empty(spark, warehouse):
-    table = VersionedTable(warehouse, TABLE, "bucket")
+    table = VersionedTable(warehouse, TABLE, ["bucket"])
     assert (table.exists(), table.read().count()) == (False, 0)
     table.replace(numbers(spark, (1, 1, "old")))
     table.clear()

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame
 from tidebook.functions.money import exact_sum
 from tidebook.functions.sql import aggregates, over, struct_of
 from tidebook.operators import windows
-from tidebook.operators.joins import prefilter
-from tidebook.operators.ledger import distinct_rows
 from tidebook.operators.series import fill_calendar
 from tidebook.schemas import BY_USER, DATE, LEDGER, TARGETS, USER
 
@@ -42,14 +40,14 @@ def winning_updates(updates: DataFrame, **merged: str) -> DataFrame:
     return updates.where(HAS_KEY).groupBy(*KEY).agg(*contest).select(*KEY, "winner.*", *merged)
 
 
-def segment_corrections(ledger: DataFrame, winners: DataFrame, profile: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What the winning updates add to each segment's daily flows and users: their rows less those they replace."""
-    named = winners.select(*KEY)
-    replaced = distinct_rows(prefilter(ledger.select(*KEY, *TARGETS), named)).join(named, KEY, "left_semi")
-    removed = replaced.selectExpr(*KEY, *(f"-{target} AS {target}" for target in TARGETS), "-1L AS users")
-    changes = winners.selectExpr(*KEY, *TARGETS, "1L AS users").unionByName(removed)
-    figures = aggregates(**{target: exact_sum(target) for target in TARGETS}, users="sum(users)")
-    return changes.join(profile.select(USER, *keys), USER, "left").groupBy(*keys, DATE).agg(*figures)
+def segment_corrections(flows: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What the winning updates add to each segment's daily flows and users: their rows less those they replace.
+
+    `flows` has one row per user and day, and `winners` carry their segment's columns `keys`.
+    """
+    paired = winners.join(flows.selectExpr(*KEY, f"{struct_of(TARGETS)} AS replaced"), KEY, "left")
+    gains = {target: f"{exact_sum(target)} - {exact_sum(f'replaced.{target}')}" for target in TARGETS}
+    return paired.groupBy(*keys, DATE).agg(*aggregates(**gains, users="count_if(replaced IS NULL)"))
 
 
 def tracked_features(series: DataFrame) -> DataFrame:
@@ -60,13 +58,12 @@ def tracked_features(series: DataFrame) -> DataFrame:
 def changed_features(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows of `tracked_features` that the winning updates 'insert' or 'update', with their new values.
 
-    The stored rows hold every account's whole series, so the ledger is not read, and only accounts with an update
-    are computed again. Each day carries its difference from the stored value, from which the same window pass
-    tells exactly which features change; old and new rows are never joined.
+    `stored` holds the whole series of the accounts with an update, so the ledger is not read. Each day carries its
+    difference from the stored value, from which the same window pass tells exactly which features change; old and
+    new rows are never joined.
     """
-    before = stored.join(winners.select(USER).distinct(), USER, "left_semi")
     corrected = winners.selectExpr(*KEY, *TARGETS, "0 AS was_stored")
-    versions = before.selectExpr(*KEY, *TARGETS, "1 AS was_stored").unionByName(corrected)
+    versions = stored.selectExpr(*KEY, *TARGETS, "1 AS was_stored").unionByName(corrected)
     day = {"was_stored": "max(was_stored)"}
     for target in TARGETS:
         day[target] = f"coalesce(min_by({target}, was_stored), 0)"

@@ -1,7 +1,8 @@
 """Keeping stored tables current as late and corrected ledger rows arrive.
 
-Each store is built once from the ledger and then takes any number of update feeds. A feed rewrites only the
-partitions that it touches, a stop at any point loses nothing, and applying a feed twice changes nothing.
+Each store is built once from the ledger and then takes any number of update feeds. A feed writes only the rows that
+it changes, a stop at any point loses nothing, and applying a feed twice changes nothing. `compact` is a job of its
+own, to be run whenever reads have become slow.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +18,8 @@ from tidebook.config import TIMELINE, Timeline
 from tidebook.functions.dates import between, month_start
 from tidebook.functions.sql import aliased
 from tidebook.operators.joins import join_null_safe
-from tidebook.operators.ledger import distinct_rows, within_history
-from tidebook.operators.rollup import segment_totals
+from tidebook.operators.ledger import account_rows, distinct_rows, within_history
+from tidebook.operators.rollup import sum_measures
 from tidebook.operators.series import account_series
 from tidebook.operators.updates import (
     HAS_KEY,
@@ -30,7 +32,18 @@ from tidebook.operators.updates import (
     tracked_features,
     winning_updates,
 )
-from tidebook.schemas import AMOUNT_TYPE, DATE, LEDGER, LEDGER_UPDATES, PROFILE, TARGETS, TOTAL_TYPE, USER, Table
+from tidebook.schemas import (
+    AMOUNT_TYPE,
+    BY_USER,
+    DATE,
+    LEDGER,
+    LEDGER_UPDATES,
+    PROFILE,
+    TARGETS,
+    TOTAL_TYPE,
+    USER,
+    Table,
+)
 from tidebook.session import side_by_side
 from tidebook.sources.scratch import materialize, staged
 from tidebook.sources.versioned import VersionedTable
@@ -64,7 +77,7 @@ class LedgerStore:
 
     def __init__(self, warehouse: Warehouse) -> None:
         merged = Table("ledger", {**LEDGER_UPDATES.columns, "was_booked": "boolean"}, LEDGER.key)
-        self.ledger = VersionedTable(warehouse, merged, month_start())
+        self.ledger = VersionedTable(warehouse, merged, KEY, partial(winning_updates, was_booked="bool_or(was_booked)"))
         self.quarantine = VersionedTable(warehouse, replace(LEDGER_UPDATES, name="rejected_updates"))
 
     def build(self, ledger: DataFrame) -> None:
@@ -76,18 +89,14 @@ class LedgerStore:
     def apply(self, updates: DataFrame) -> None:
         """Merge a feed into the ledger, and add its updates without a key to the quarantine."""
         jobs = {
-            "merge": lambda: self._merge(updates.where(HAS_KEY)),
+            "merge": lambda: self.ledger.upsert(winning_updates(updates).selectExpr("*", "false AS was_booked")),
             "reject": lambda: self.quarantine.upsert(rejected_updates(updates)),
         }
         side_by_side(updates.sparkSession, jobs)
 
-    def _merge(self, updates: DataFrame) -> None:
-        with staged(updates.select(*KEY).distinct(), "updated_keys") as named:
-            stored = self.ledger.read(self.ledger.partitions_of(named))
-            contested, untouched = (stored.join(named, KEY, how) for how in ("left_semi", "left_anti"))
-            contenders = contested.unionByName(updates.selectExpr("*", "false AS was_booked"))
-            winners = winning_updates(contenders, was_booked="bool_or(was_booked)")
-            self.ledger.replace_partitions(untouched.unionByName(winners))
+    def compact(self) -> None:
+        self.ledger.compact()
+        self.quarantine.compact()
 
 
 class TotalsStore:
@@ -105,31 +114,47 @@ class TotalsStore:
         self._corrections = _CorrectionLog(warehouse, "totals_corrections", timeline)
         originals = {f"{name}_before": sql_type for name, sql_type in self._MEASURES.items()}
         columns = {key: PROFILE.columns[key] for key in keys} | {DATE: "date"} | self._MEASURES | originals
-        self.totals = VersionedTable(warehouse, Table("daily_totals", columns, key=(*keys, DATE)), month_start())
+        self.totals = VersionedTable(warehouse, Table("daily_totals", columns, key=(*keys, DATE)))
+        self._flows = VersionedTable(warehouse, LEDGER.narrowed("booked_flows", TARGETS), BY_USER)
+        self._segments = VersionedTable(warehouse, PROFILE.narrowed("user_segments", keys), BY_USER)
 
     def build(self, ledger: DataFrame, profile: DataFrame) -> None:
-        """Start afresh from the totals of the ledger."""
-        totals = segment_totals(within_history(ledger, self._timeline), profile, self._keys, [*TARGETS, "active_users"])
+        """Start afresh from the totals of the ledger. Its flows and the segments are kept, bucketed by user."""
+        flows = account_rows(within_history(ledger, self._timeline).select(*KEY, *TARGETS))
+        jobs = {
+            "flows": partial(self._flows.replace, flows),
+            "segments": partial(self._segments.replace, profile.select(USER, *self._keys)),
+            "corrections": self._corrections.table.clear,
+        }
+        side_by_side(ledger.sparkSession, jobs)
+        totals = sum_measures(self._with_segment(self._flows.read()), self._keys, [*TARGETS, "active_users"])
         originals = aliased({f"{name}_before": name for name in self._MEASURES})
-        self._corrections.clear()
         self.totals.replace(totals.withColumnRenamed("active_users", "users").selectExpr("*", *originals))
 
-    def apply(self, updates: DataFrame, ledger: DataFrame, profile: DataFrame) -> DataFrame:
-        """Restate and return the segment days that the updates name. `ledger` and `profile` are those of `build`."""
+    def apply(self, updates: DataFrame) -> DataFrame:
+        """Restate and return the segment days that the updates name."""
         day = [*self._keys, DATE]
-        named = updates.where(HAS_KEY).select(*KEY).distinct()
-        named_days = named.join(profile.select(USER, *self._keys), USER, "left").select(*day).distinct()
-        effects = segment_corrections(ledger, self._corrections.add(updates), profile, self._keys)
-        originals = self.totals.read().drop(*self._MEASURES)
-        touched = join_null_safe(join_null_safe(effects, named_days, day, "left_semi"), originals, day, "left")
+        self._corrections.add(updates)
+        named_days = self._with_segment(updates.where(HAS_KEY).select(*KEY).distinct()).select(*day).distinct()
+        concerned = join_null_safe(self._with_segment(self._corrections.table.read()), named_days, day, "left_semi")
         figures = {}
         for name, sql_type in self._MEASURES.items():
             figures[f"{name}_before"] = f"coalesce({name}_before, 0)"
             figures[name] = f"cast(coalesce({name}_before, 0) + {name} AS {sql_type})"
-        restated = materialize(touched.selectExpr(*day, *aliased(figures)), "restated_days")
+        with staged(concerned, "winners") as winners:
+            effects = segment_corrections(self._flows.read(only=winners), winners, self._keys)
+            touched = join_null_safe(effects, self.totals.read().drop(*self._MEASURES), day, "left")
+            restated = materialize(touched.selectExpr(*day, *aliased(figures)), "restated_days")
         self.totals.upsert(restated)
         return restated
 
+    def compact(self) -> None:
+        self._corrections.table.compact()
+        self.totals.compact()
+
+    def _with_segment(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._segments.read(), USER, "left")
+
 
 class FeatureStore:
     """Every account's daily series with its lags and trailing means."""
@@ -139,21 +164,25 @@ class FeatureStore:
         self._corrections = _CorrectionLog(warehouse, "feature_corrections", timeline)
         features = dict.fromkeys(TRACKED_AMOUNTS, AMOUNT_TYPE) | dict.fromkeys(TRACKED_MEANS, "double")
         table = Table("account_features", {USER: "bigint", DATE: "date"} | features, LEDGER.key)
-        self.features = VersionedTable(warehouse, table, month_start())
+        self.features = VersionedTable(warehouse, table, BY_USER)
 
     def build(self, ledger: DataFrame) -> None:
         """Start afresh from the features of the ledger."""
-        self._corrections.clear()
+        self._corrections.table.clear()
         self.features.replace(tracked_features(account_series(ledger, self._timeline, TARGETS)))
 
     def apply(self, updates: DataFrame) -> DataFrame:
         """Upsert and return the account days that the updates add or change; `action` says which."""
-        winners = self._corrections.add(updates).join(updates.select(USER).distinct(), USER, "left_semi")
-        with staged(winners, "winners") as corrections:
-            changes = materialize(changed_features(self.features.read(), corrections), "changed_features")
+        self._corrections.add(updates)
+        with staged(self._corrections.table.read(only=updates.select(USER).distinct()), "winners") as winners:
+            changes = materialize(changed_features(self.features.read(only=winners), winners), "changed_features")
         self.features.upsert(changes.drop("action"))
         return changes
 
+    def compact(self) -> None:
+        self._corrections.table.compact()
+        self.features.compact()
+
 
 class _CorrectionLog:
     """The flows of the winning update so far for each user and day of history."""
@@ -162,13 +191,7 @@ class _CorrectionLog:
 
     def __init__(self, warehouse: Warehouse, name: str, timeline: Timeline) -> None:
         self._timeline = timeline
-        self._table = VersionedTable(warehouse, Table(name, self._COLUMNS, LEDGER.key))
-
-    def clear(self) -> None:
-        self._table.clear()
+        self.table = VersionedTable(warehouse, Table(name, self._COLUMNS, LEDGER.key), BY_USER, winning_updates)
 
-    def add(self, updates: DataFrame) -> DataFrame:
-        """Let the updates compete with the earlier winners, and return all winners."""
-        contenders = within_history(updates, self._timeline).select(*self._COLUMNS).unionByName(self._table.read())
-        self._table.replace(winning_updates(contenders))
-        return self._table.read()
+    def add(self, updates: DataFrame) -> None:
+        self.table.upsert(winning_updates(within_history(updates, self._timeline).select(*self._COLUMNS)))

@@ -36,7 +36,7 @@ def city_rollup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cities' daily totals, apply the updates, and return the restated days before and after."""
     tables, store = FundTables.in_folder(spark, folder), TotalsStore(Warehouse.scratch(spark, "totals"), BY_CITY)
     store.build(tables.ledger, tables.profile)
-    restated = store.apply(tables.updates, tables.ledger, tables.profile)
+    restated = store.apply(tables.updates)
     figures = [column for name in (*TARGETS, "users") for column in (f"{name}_before", f"{name} AS {name}_after")]
     return restated.selectExpr(*BY_CITY, DATE, *figures)
 

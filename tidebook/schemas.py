@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 DATE = "report_date"
@@ -59,11 +59,18 @@ class Table:
     def date_column(self) -> str | None:
         return next((name for name, sql_type in self.columns.items() if sql_type == "date"), None)
 
+    def narrowed(self, name: str, kept: Iterable[str]) -> Table:
+        """A table of its own with just the key and the `kept` columns."""
+        return Table(name, {column: self.columns[column] for column in (*self.key, *kept)}, self.key)
+
 
 LEDGER = Table("user_ledger", {USER: "bigint", DATE: "date", **dict.fromkeys(AMOUNTS, AMOUNT_TYPE)}, key=(USER, DATE))
 LEDGER_UPDATES = Table(
     "ledger_updates", {"update_id": "bigint", "received_at": "timestamp", **LEDGER.columns}, key=("update_id",)
 )
+LEDGER_DELIVERIES = Table(
+    "ledger_deliveries", {"delivered_on": "date", **LEDGER.columns}, key=("delivered_on", *LEDGER.key)
+)
 PROFILE = Table(
     "user_profile",
     {USER: "bigint", "sex": "tinyint", "city": "int", "constellation": "string"},

@@ -12,6 +12,7 @@ from tidebook.schemas import (
     HOLIDAYS,
     INTERBANK_RATE,
     LEDGER,
+    LEDGER_DELIVERIES,
     LEDGER_UPDATES,
     PROFILE,
     Table,
@@ -59,6 +60,10 @@ class FundTables:
     def updates(self) -> DataFrame:
         return self.open(LEDGER_UPDATES)
 
+    @property
+    def deliveries(self) -> DataFrame:
+        return self.open(LEDGER_DELIVERIES)
+
     @property
     def profile(self) -> DataFrame:
         return self.open(PROFILE)

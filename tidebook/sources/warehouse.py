@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +14,7 @@ from tidebook.session import side_by_side
 from tidebook.sources import files
 
 _COMPLETE = "_SUCCESS"
+_BUCKETS = "_buckets"
 
 
 class MissingInputError(FileNotFoundError):
@@ -47,6 +50,10 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
+    def read_all(self, ddl: str) -> DataFrame:
+        """All complete tables, which share one schema, as one; empty if there is none."""
+        return self.spark.read.schema(ddl).parquet(*map(self.path, self.names()))
+
     def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         """A writer that replaces a whole table and marks it complete, whatever the session's defaults are."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
@@ -57,6 +64,34 @@ class Warehouse:
         self.writer(rows, partition_by).parquet(self.path(name))
         return self.read(name, rows.schema)
 
+    def write_bucketed(self, name: str, rows: DataFrame, by: Sequence[str]) -> None:
+        """Replace the table with `rows`, hashed on the columns `by` into one sorted file per shuffle partition."""
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = self.writer(rows.repartition(buckets, *by)).bucketBy(buckets, *by).sortBy(*by)
+        with self._passing_entry() as entry:
+            writer.saveAsTable(entry, "parquet", path=files.absolute(self.spark, self.path(name)))
+        files.write_text(self.spark, f"{self.path(name)}/{_BUCKETS}", str(buckets))
+
+    def read_bucketed(self, name: str, ddl: str, by: Sequence[str]) -> DataFrame:
+        """Read what `write_bucketed` wrote, so that a join on the columns `by` does not shuffle it."""
+        buckets = files.read_text(self.spark, f"{self.path(name)}/{_BUCKETS}")
+        if not buckets:
+            return self.read(name, ddl)
+        layout = f"USING parquet CLUSTERED BY ({', '.join(by)}) INTO {int(buckets)} BUCKETS"
+        with self._passing_entry() as entry:
+            location = files.absolute(self.spark, self.path(name))
+            self.spark.sql(f"CREATE TABLE {entry} ({ddl}) {layout} LOCATION r'{location}'")
+            return self.spark.table(entry)
+
+    @contextmanager
+    def _passing_entry(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. The entry is external, so dropping it leaves the files."""
+        entry = f"tidebook_{uuid.uuid4().hex}"
+        try:
+            yield entry
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`write` several tables side by side."""
         return side_by_side(self.spark, {name: partial(self.write, name, rows) for name, rows in tables.items()})
