@@ -8,11 +8,12 @@ from decimal import Decimal
 import pytest
 
 from tests.support import column, day, ledger_line, lines_frame
-from tidebook.operators.parsing import checked_lines, typed_rows
+from tidebook.operators import parsing
+from tidebook.operators.parsing import parse_lines
 from tidebook.operators.quality import KeyViolationError
 from tidebook.plans import ingest
 from tidebook.schemas import HOLIDAYS, LEDGER, PROFILE
-from tidebook.sources.raw_lines import read_text_lines
+from tidebook.sources.raw_lines import HiddenFileError, read_text_lines
 from tidebook.sources.warehouse import MissingInputError
 
 
@@ -23,7 +24,7 @@ def write_csv(folder, name, lines):
 
 
 def reasons(spark, lines, table):
-    return column(checked_lines(lines_frame(spark, {"a.csv": lines}), table), "reason", ["line_no"])
+    return column(parse_lines(lines_frame(spark, {"a.csv": lines}), table), "reason", ["line_no"])[1:]
 
 
 def test_the_reason_is_the_first_flaw(spark):
@@ -46,7 +47,7 @@ def test_the_reason_is_the_first_flaw(spark):
 
 def test_text_is_kept_exactly(spark):
     lines = ['1,0,5,"a, ""b"""', "2,0,5, c ", '3,0,5,""', r"4,0,5,\N", r"5,0,5,\Nx", '6,0,5,""""']
-    rows = typed_rows(lines_frame(spark, {"a.csv": lines}), PROFILE)
+    rows = parsing.typed_rows(parse_lines(lines_frame(spark, {"a.csv": lines}), PROFILE), PROFILE)
     assert column(rows, "constellation", ["user_id"]) == ['a, "b"', " c ", None, None, r"\Nx", '"']
 
 
@@ -73,12 +74,24 @@ def test_whole_files_accumulate_and_never_load_twice(spark, warehouse):
         {"first.csv": [ledger_line(1), ledger_line(2)], "twice.csv": [ledger_line(4), ledger_line("04")]},
         {"first.csv": [ledger_line(1), ledger_line(2)], "x/" * 200: [ledger_line(1)]},
     ]
+    store = ingest.FileStore(warehouse, "balance")
     for files in deliveries:
-        ingest.load_whole_files(lines_frame(spark, files), LEDGER, warehouse, "balance")
-    loaded = sorted(warehouse.read("balance").select("file_name", "user_id").collect())
+        store.load(lines_frame(spark, files))
+    loaded = sorted(store.rows().select("file_name", "user_id").collect())
     assert loaded == [("first.csv", 1), ("first.csv", 2), ("x/" * 200, 1)]
 
 
+def test_the_rows_of_redelivered_files_agree_with_their_verdicts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(parsing, "_STRETCH_LINES", 2)
+    store, three = ingest.FileStore(warehouse, "balance"), [ledger_line(user) for user in (1, 2, 3)]
+    assert store.rows().count() == 0
+    store.load(lines_frame(spark, {"kept": three, "emptied": three, "spoiled": three, "mended": [""]}))
+    store.load(lines_frame(spark, {"emptied": [], "spoiled": [""], "mended": three[:2]}))
+    verdicts = dict(store.verdicts.read().select("file_name", "loaded_rows").collect())
+    assert verdicts == {"kept": 3, "emptied": 0, "spoiled": 0, "mended": 2}
+    assert dict(store.rows().groupBy("file_name").count().collect()) == {"kept": 3, "mended": 2}
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     folder = write_csv(tmp_path / "in", "long.csv", ["" if n % 50 == 0 else f"line {n}" for n in range(2, 3001)])
     (tmp_path / "in" / "short.csv.gz").write_bytes(gzip.compress(b"header\nline 2\nline 3"))
@@ -95,9 +108,11 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     [
         ("", ingest.MalformedLineError, "b.csv line 3: bad shape"),
         (ledger_line(3, 20140105, "1e3"), ingest.MalformedLineError, "b.csv line 3: bad amount"),
+        (f"{ledger_line(3)}\r{ledger_line(4)}", ingest.MalformedLineError, "b.csv line 3: bad shape"),
+        (f"{ledger_line(3)}\r", ingest.MalformedLineError, "b.csv line 3: bad amount"),
         (ledger_line(1), KeyViolationError, "'user_id': 1"),
     ],
-    ids=["blank line", "exponent", "repeated key"],
+    ids=["blank line", "exponent", "lone CR", "doubled CR", "repeated key"],
 )
 def test_a_folder_loads_wholly_or_leaves_the_table_as_it_was(warehouse, tmp_path, line, error, message):
     folder = write_csv(tmp_path / "in", "a.csv", [ledger_line(1)])
@@ -108,6 +123,14 @@ def test_a_folder_loads_wholly_or_leaves_the_table_as_it_was(warehouse, tmp_path
     assert warehouse.read("balance").collect() == [(1, day("2014-01-05"), *[None] * 16)]
 
 
+def test_files_that_spark_would_skip_are_reported(warehouse, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c.CSV.gz", "_notes.txt"):
+        folder = write_csv(tmp_path / "in", name, [])
+    (tmp_path / "in" / "_empty.csv").touch()
+    with pytest.raises(HiddenFileError, match=": .c.CSV.gz, _b.csv$"):
+        ingest.load_folder(folder, warehouse, "balance")
+
+
 def test_missing_inputs_are_reported_by_name(spark, tmp_path):
     write_csv(tmp_path / "ledger_csv", "a.csv", [])
     write_csv(tmp_path / "yield_csv", "a.csv", [])

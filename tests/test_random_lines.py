@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import lines_frame
-from tidebook.operators.parsing import malformed_lines, typed_rows
+from tidebook.operators.parsing import malformed_lines, parse_lines, typed_rows
 from tidebook.schemas import AMOUNT_TYPE, FUND_YIELD, LEDGER, PROFILE
 
 _BITS = {"tinyint": 8, "int": 32, "bigint": 64}
@@ -82,8 +82,8 @@ def values_or_none(line, table):
 def test_random_lines_parse_as_the_format_says(spark, table):
     rng = random.Random(11)
     texts = [random_line(rng, table) for _ in range(10_000)]
-    lines = lines_frame(spark, {"a.csv": texts})
+    lines = parse_lines(lines_frame(spark, {"a.csv": texts}), table)
     loaded = {row.line_no: row[2:] for row in typed_rows(lines, table).collect()}
-    assert 2000 < len(loaded) == len(texts) - malformed_lines(lines, table).count() < 8000
+    assert 2000 < len(loaded) == len(texts) - malformed_lines(lines).count() < 8000
     for number, text in enumerate(texts, start=2):
         assert loaded.get(number) == values_or_none(text, table), text

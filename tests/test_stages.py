@@ -17,6 +17,7 @@ from tidebook.plans import stages
 from tidebook.plans.features import run_features
 from tidebook.plans.stages import ForecastJob
 from tidebook.queries import features_sql, loading_sql, modelling
+from tidebook.sources.calendars import holiday_table
 from tidebook.sources.tables import FundTables
 from tidebook.sources.warehouse import MissingInputError, Warehouse
 
@@ -90,8 +91,9 @@ def test_the_job_reports_on_its_models_and_its_forecast(finished):
     report = {row.member: row for row in finished.read("model_report").collect()}
     forecast = finished.read("forecast").collect()
     assert report["blend"][1:4] == forecast[0][3:6]
-    assert 1 <= report["a"].purchase_rounds <= 3
-    assert 0 < report["ridge"].purchase_r_squared < 1
+    fits = {row.member: row for row in finished.read("fit_report").where("target = 'purchase'").collect()}
+    assert 1 <= fits["a"].rounds <= 3
+    assert 0 < fits["ridge"].train_r_squared < 1 and 0 < fits["ridge"].refit_r_squared < 1
     august = finished.read("daily").where("report_date >= '2014-08-01'").collect()
     for row in finished.read("forecast_means").collect():
         assert row.actual_mean == pytest.approx(float(sum(day[row.target] for day in august)) / 31)
@@ -118,9 +120,9 @@ def test_a_stopped_run_resumes_without_repeating_a_stage(warehouse, odd_folder,
         replace(job, causal=True).run(odd_folder, resume=True)
     assert job.finished_stages() == ("ingest", "features")
 
-    # An import that stops midway leaves old and new tables mixed, so everything after it has to wait.
+    # So do other holidays. An import that stops midway leaves tables mixed, so everything after it has to wait.
     with pytest.raises(InterruptedError):
-        job.ingest(odd_folder)
+        job.run(odd_folder, holiday_table(warehouse.spark), resume=True)
     assert job.finished_stages() == ()
     with pytest.raises(MissingInputError, match="finished ingest"):
         job.features()

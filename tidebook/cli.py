@@ -15,7 +15,8 @@ from tidebook.plans.stages import ForecastJob
 from tidebook.schemas import PROFILE, USER
 from tidebook.session import build_session
 from tidebook.sources.calendars import holiday_table
-from tidebook.sources.forecast_files import FORECAST_FILES
+from tidebook.sources.forecast_files import FORECAST_FILES, ForecastOverflowError
+from tidebook.sources.raw_lines import HiddenFileError
 from tidebook.sources.warehouse import MissingInputError, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -78,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(), args.warehouse)
     try:
         _dispatch(ForecastJob(warehouse, tuple(args.by), timeline, settings, args.causal, args.database), args)
-    except (MissingInputError, MalformedLineError, KeyViolationError) as error:
+    except (MissingInputError, HiddenFileError, MalformedLineError, KeyViolationError, ForecastOverflowError) as error:
         logger.error("%s", error)
         return 1
     return 0

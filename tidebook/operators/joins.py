@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import between
-from tidebook.functions.sql import over, struct_of
+from tidebook.functions.sql import aggregates, over, struct_of
 from tidebook.schemas import DATE
 
 # About 270 years of days, or 20 MB at twenty numbers a day.
 MAX_BROADCAST_DAYS = 100_000
-# About 100 MB as a hash table of users and days.
-MAX_BROADCAST_KEYS = 1_000_000
+# A sieve has 64 bits per word, and is about 40 MB as a hash table however many keys it is made from.
+SIEVE_WORDS = 1 << 20
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -33,15 +33,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.selectExpr("*", key).join(right.selectExpr("*", key).drop(*on), "join_key", how).drop("join_key")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows whose key is among the stored keys `wanted`, if those are few enough to broadcast; else keep all.
+def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among the stored, distinct keys `wanted`, for when these are few of many wide rows.
 
-    It spares an aggregation the rows that would be dropped after it. A shuffle join in its place would send every
-    copy of a row to one task, which the aggregation itself never does.
+    The keys are hashed into a bitmap of fixed size, which is broadcast. Only the rows that pass it are shuffled for
+    the exact join: the wanted ones, and of the others one in a hundred for every 670,000 keys.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return join_null_safe(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    code = f"xxhash64({', '.join(wanted.columns)})"
+    place = [f"pmod({code} >> 6, {SIEVE_WORDS}) AS sieve_word", f"shiftleft(1L, int({code} & 63)) AS sieve_bit"]
+    sieve = wanted.selectExpr(*place).groupBy("sieve_word").agg(*aggregates(sieve_bits="bit_or(sieve_bit)"))
+    passed = rows.selectExpr("*", *place).join(F.broadcast(sieve), "sieve_word").where("sieve_bits & sieve_bit != 0")
+    # An inner join, because the optimizer would move a semi join in front of the sieve.
+    return passed.join(wanted, wanted.columns).select(*rows.columns)
 
 
 def join_days(rows: DataFrame, days: DataFrame, start: date, end: date, on: str = DATE) -> DataFrame:

@@ -1,90 +1,94 @@
-"""From raw CSV lines to typed rows, and what to do about lines that cannot be loaded."""
+"""From raw CSV lines to typed rows, and what to do about lines that cannot be loaded.
+
+`parse_lines` is the only step that looks at text. Loaders store its result, and all other steps read that.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tidebook.functions.fields import first_flaw, is_well_formed, typed_values
+from tidebook.functions.fields import first_flaw, typed_values
 from tidebook.functions.sql import aggregates, aliased, struct_of
+from tidebook.operators.joins import sift
 from tidebook.schemas import RAW_LINES, Table
 
-IS_HEADER = "line_no = 1"
+IS_DATA = "line_no != 1"
 WELL_FORMED = "reason IS NULL"
 MALFORMED = "reason IS NOT NULL"
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
+# A file is joined in stretches of this many lines, so that a huge one is shared among many tasks.
+_STRETCH_LINES = 1 << 20
 
-def unchecked_rows(lines: DataFrame, table: Table) -> DataFrame:
-    """The data lines with the table's columns added, bound by position. A malformed line's values mean nothing."""
-    return lines.where(f"NOT {IS_HEADER}").selectExpr(*RAW_LINES.columns, *aliased(typed_values("line_text", table)))
 
+def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """Add the table's columns, bound by position, and as `reason` the first flaw of a malformed line.
 
-def typed_rows(lines: DataFrame, table: Table) -> DataFrame:
-    """The well-formed data lines as the table's columns, after their file name and line number."""
-    return unchecked_rows(lines.where(is_well_formed("line_text", table)), table).drop("line_text")
+    A malformed line has null values, and only such a line keeps its text.
+    """
+    checked = lines.selectExpr("*", f"{first_flaw('line_text', table)} AS reason")
+    sound = checked.selectExpr("*", f"IF({WELL_FORMED}, line_text, NULL) AS sound_text")
+    results = {"line_text": f"IF({MALFORMED}, line_text, NULL)", **typed_values("sound_text", table)}
+    return sound.selectExpr("* EXCEPT (line_text, sound_text)", *aliased(results))
 
 
-def checked_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Every data line, with its first flaw as `reason` if it is malformed, and with its key columns if it is not."""
-    values = typed_values("line_text", table)
-    checked = lines.where(f"NOT {IS_HEADER}").selectExpr("*", f"{first_flaw('line_text', table)} AS reason")
-    return checked.selectExpr("*", *aliased({name: f"IF({WELL_FORMED}, {values[name]}, NULL)" for name in table.key}))
+def typed_rows(parsed: DataFrame, table: Table) -> DataFrame:
+    """The well-formed data lines as the table's columns, after their file name and line number."""
+    return parsed.where(f"{IS_DATA} AND {WELL_FORMED}").select(*RAW_LINES.key, *table.columns)
 
 
-def malformed_lines(lines: DataFrame, table: Table) -> DataFrame:
+def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The data lines that `typed_rows` leaves out, with the reason."""
-    flawed = lines.where(f"NOT {is_well_formed('line_text', table)}")
-    return checked_lines(flawed, table).selectExpr(*QUARANTINE_COLUMNS)
-
-
-def repeated_keys(lines: DataFrame, table: Table) -> DataFrame:
-    """The keys that seem to stand on several lines. Only keys are read, so a malformed line can count too."""
-    keys = unchecked_rows(lines, table).select(*table.key)
-    return keys.groupBy(*table.key).count().where("count > 1").drop("count")
+    return parsed.where(f"{IS_DATA} AND {MALFORMED}").select(*QUARANTINE_COLUMNS)
 
 
-def set_aside_doubtful(lines: DataFrame, repeated: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The typed rows that load without question, and the other data lines: malformed, or with a `repeated` key.
+def settled_rows(parsed: DataFrame, table: Table) -> DataFrame:
+    """One row for each key whose well-formed lines agree in every typed value.
 
-    The planner broadcasts the stored `repeated` keys if they are few, and then no line is shuffled. If they are many,
-    nothing after the join depends on its partitioning, so adaptive execution is free to split a crowded key.
+    Only the least and the greatest version of a key are kept, before and after the shuffle, so a key costs the same
+    however many lines it has.
     """
-    keyed = unchecked_rows(lines, table).select(*RAW_LINES.columns, *table.key)
-    marked = keyed.join(repeated.selectExpr("*", "true AS is_repeated"), list(table.key), "left")
-    doubtful = marked.where(f"is_repeated OR NOT {is_well_formed('line_text', table)}")
-    return typed_rows(marked.where("is_repeated IS NULL"), table), doubtful.select(*RAW_LINES.columns)
+    versions = typed_rows(parsed, table).selectExpr(*table.key, f"{struct_of(table.value_columns)} AS version")
+    bounds = versions.groupBy(*table.key).agg(*aggregates(lines="count(*)", low="min(version)", high="max(version)"))
+    return bounds.where("lines = 1 OR low = high").select(*table.key, "low.*").select(*table.columns)
 
 
-def settle_keys(lines: DataFrame, table: Table) -> DataFrame:
-    """One row per key of the well-formed lines; `conflict` says whether its lines differ in any typed value.
+def unsettled_places(parsed: DataFrame, settled: DataFrame, table: Table) -> DataFrame:
+    """The file name and line number of each well-formed line whose key is not among the stored `settled` rows.
 
-    Only the least and the greatest version of a key are kept, before and after the shuffle, so a key costs the same
-    however many lines it has.
+    The join carries keys and places only. Both sides come straight from storage, so adaptive execution is free to
+    split a crowded key.
     """
-    values = struct_of(table.value_columns)
-    versions = typed_rows(lines, table).selectExpr(*table.key, f"{values} AS version")
-    bounds = versions.groupBy(*table.key).agg(*aggregates(low="min(version)", high="max(version)"))
-    return bounds.selectExpr(*table.key, "low.*", "low != high AS conflict")
+    return typed_rows(parsed, table).join(settled, list(table.key), "left_anti").select(*RAW_LINES.key)
 
 
-def rejected_lines(lines: DataFrame, conflicts: DataFrame, table: Table) -> DataFrame:
-    """The malformed lines, and the well-formed ones whose key is among the distinct keys `conflicts`."""
-    clashes = conflicts.selectExpr(*table.key, "'key_conflict' AS clash")
-    marked = checked_lines(lines, table).join(clashes, list(table.key), "left")
-    reasons = marked.selectExpr("file_name", "line_no", "coalesce(reason, clash) AS reason", "line_text")
-    return reasons.where(MALFORMED)
+def rejected_lines(lines: DataFrame, parsed: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """The malformed lines, and those at the stored places `unsettled`, whose text is fetched from the raw lines."""
+    conflicting = sift(lines, unsettled).selectExpr("*", "'key_conflict' AS reason")
+    return malformed_lines(parsed).unionByName(conflicting)
 
 
-def file_verdicts(lines: DataFrame, table: Table) -> DataFrame:
+def file_verdicts(parsed: DataFrame, table: Table) -> DataFrame:
     """Check each file alone: it is accepted if no line is malformed and no key stands on two lines."""
-    key = f"IF({WELL_FORMED}, {struct_of(table.key)}, NULL) AS key"
-    per_key = checked_lines(lines, table).selectExpr("file_name", key).groupBy("file_name", "key").count()
-    headers = lines.where(IS_HEADER).selectExpr("file_name", "0L AS count")
+    key = f"IF({IS_DATA} AND {WELL_FORMED}, {struct_of(table.key)}, NULL) AS key"
+    counts = aggregates(lines=f"count_if({IS_DATA})", last_line="max(line_no)")
+    per_key = parsed.selectExpr(*RAW_LINES.key, key).groupBy("file_name", "key").agg(*counts)
     figures = aggregates(
-        data_lines="sum(count)",
-        malformed_lines="sum(IF(key IS NULL, count, 0))",
-        repeated_keys="count_if(key IS NOT NULL AND count > 1)",
+        last_line="max(last_line)",
+        data_lines="sum(lines)",
+        malformed_lines="sum(IF(key IS NULL, lines, 0))",
+        repeated_keys="count_if(key IS NOT NULL AND lines > 1)",
     )
-    per_file = per_key.unionByName(headers, allowMissingColumns=True).groupBy("file_name").agg(*figures)
-    verdicts = per_file.selectExpr("*", "malformed_lines = 0 AND repeated_keys = 0 AS accepted")
+    verdicts = per_key.groupBy("file_name").agg(*figures)
+    verdicts = verdicts.selectExpr("*", "malformed_lines = 0 AND repeated_keys = 0 AS accepted")
     return verdicts.selectExpr("*", "IF(accepted, data_lines, 0) AS loaded_rows")
+
+
+def of_accepted_files(rows: DataFrame, verdicts: DataFrame, on: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The rows, which carry their line number, of the files that the verdicts accept."""
+    stretches = f"explode(sequence(0, last_line div {_STRETCH_LINES})) AS stretch"
+    accepted = verdicts.where("accepted").selectExpr(*on, stretches)
+    placed = rows.selectExpr("*", f"line_no div {_STRETCH_LINES} AS stretch")
+    return placed.join(accepted, [*on, "stretch"], "left_semi").select(*rows.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -15,12 +16,12 @@ from tidebook.operators.joins import union_all
 from tidebook.operators.parsing import (
     file_verdicts,
     malformed_lines,
+    of_accepted_files,
+    parse_lines,
     rejected_lines,
-    repeated_keys,
-    set_aside_doubtful,
-    settle_keys,
+    settled_rows,
     typed_rows,
-    unchecked_rows,
+    unsettled_places,
 )
 from tidebook.operators.quality import require_unique_key, table_summary
 from tidebook.schemas import HOLIDAYS, RAW_LINES, Table
@@ -28,8 +29,9 @@ from tidebook.session import one_wave, side_by_side
 from tidebook.sources import files
 from tidebook.sources.calendars import date_spine
 from tidebook.sources.raw_lines import read_line_table, read_text_lines
-from tidebook.sources.scratch import staged
+from tidebook.sources.scratch import materialize, staged
 from tidebook.sources.tables import BASE_TABLES, FundTables, parquet_path
+from tidebook.sources.versioned import VersionedTable
 from tidebook.sources.warehouse import MissingInputError, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -86,46 +88,62 @@ class RawInputs:
         return cls(side_by_side(spark, {name: partial(read_lines, raw) for name, raw in RAW_INPUTS.items()}), holidays)
 
 
+class FileStore:
+    """A table that takes each raw file wholly or not at all, and the latest verdict on every file it has been given.
+
+    A file that is delivered again takes the place of its earlier version, so the table always holds just the rows
+    that the verdicts count. A delivery's rows become visible with its verdicts, which are written last.
+    """
+
+    _COUNTS = ("last_line", "data_lines", "malformed_lines", "repeated_keys", "loaded_rows")
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self._table = BASE_TABLES[name]
+        self._deliveries = Warehouse(warehouse.spark, warehouse.path(f"{name}_deliveries"))
+        columns = {"file_name": "string", "delivery": "string", "accepted": "boolean"}
+        columns |= dict.fromkeys(self._COUNTS, "bigint")
+        self.verdicts = VersionedTable(warehouse, Table(f"{name}_verdicts", columns, key=("file_name",)))
+
+    def load(self, lines: DataFrame) -> DataFrame:
+        """Add the flawless files among the raw lines, and return the verdict on each file of this delivery."""
+        name = uuid.uuid4().hex
+        delivery = f"'{name}' AS delivery"
+        with staged(parse_lines(_on_every_core(lines), self._table), "parsed_lines") as parsed:
+            verdicts = materialize(file_verdicts(parsed, self._table), "verdicts")
+            accepted = of_accepted_files(typed_rows(parsed, self._table), verdicts)
+            self._deliveries.write(name, accepted.selectExpr("*", delivery))
+        self.verdicts.upsert(verdicts.selectExpr("*", delivery))
+        return verdicts.drop("last_line")
+
+    def rows(self) -> DataFrame:
+        """The typed rows of all accepted files, with their file name and line number."""
+        stored = self._deliveries.read_all(f"file_name string, line_no bigint, {self._table.ddl}, delivery string")
+        return of_accepted_files(stored, self.verdicts.read(), ["file_name", "delivery"]).drop("delivery")
+
+
 def load_lines(lines: DataFrame, warehouse: Warehouse, name: str) -> Load:
     """Replace a base table with what its raw lines hold, and `<name>_quarantine` with the lines that were rejected.
 
     Lines that repeat a key with equal values load as one row. If they disagree nobody can tell which is right, so
-    all of them are rejected. Only keys are shuffled to find such lines, and only their values are compared.
+    all of them are rejected. Each line is parsed once, and after that only typed values are shuffled.
     """
     table = BASE_TABLES[name]
-    with staged(repeated_keys(lines, table), "repeated_keys") as repeated:
-        plain_rows, others = set_aside_doubtful(_on_every_core(lines), repeated, table)
-        with staged(others, "doubtful_lines") as doubtful:
-            settled = settle_keys(doubtful, table)
-            rows = union_all(part.selectExpr(*table.columns) for part in (plain_rows, settled.where("NOT conflict")))
-            rejected = rejected_lines(doubtful, settled.where("conflict"), table)
-            stored, quarantine = warehouse.write_all({name: rows, f"{name}_quarantine": rejected}).values()
+    with staged(parse_lines(_on_every_core(lines), table), "parsed_lines") as parsed:
+        stored = warehouse.write(name, settled_rows(parsed, table))
+        with staged(unsettled_places(parsed, stored, table), "unsettled_places") as unsettled:
+            quarantine = warehouse.write(f"{name}_quarantine", rejected_lines(lines, parsed, unsettled))
     load = Load(stored, quarantine, stored.count())
     logger.info("loaded %d rows into %s", load.row_count, name)
     return load
 
 
-def load_whole_files(lines: DataFrame, table: Table, warehouse: Warehouse, name: str) -> DataFrame:
-    """Add the files that are flawless to the table `name`, and return the verdict on every file.
-
-    Each file owns a partition, which it replaces, so loading a file again adds no rows. The planner broadcasts the
-    stored names of the accepted files if they are few, and otherwise splits the lines of a large file at run time.
-    """
-    verdicts = warehouse.write(f"{name}_verdicts", file_verdicts(lines, table))
-    accepted = lines.join(verdicts.where("accepted").select("file_name"), "file_name", "left_semi")
-    # A digest names the partition, because a file name can be too long or too odd for a folder name.
-    rows = typed_rows(accepted, table).selectExpr(*table.columns, "file_name", "sha2(file_name, 256) AS file_id")
-    warehouse.replace_partitions(name, rows, ["file_id"])
-    return verdicts
-
-
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The typed rows of a CSV file or folder. Raises on any malformed line or repeated key, before anything is used."""
-    lines = read_text_lines(spark, path)
-    flaw = malformed_lines(lines, table).orderBy("file_name", "line_no").first()
+    parsed = read_text_lines(spark, path, partial(parse_lines, table=table))
+    flaw = malformed_lines(parsed).orderBy("file_name", "line_no").first()
     if flaw is not None:
         raise MalformedLineError(f"{flaw.file_name} line {flaw.line_no}: bad {flaw.reason}")
-    rows = unchecked_rows(lines, table).selectExpr(*table.columns)
+    rows = typed_rows(parsed, table).select(*table.columns)
     require_unique_key({table.name: rows}, table.key)
     return rows
 

@@ -41,7 +41,7 @@ class ForecastJob:
     def ingest(self, input_folder: str, holidays: DataFrame | None = None) -> DataFrame:
         """Load the raw inputs into the base tables, and return the load report."""
         inputs = RawInputs.in_folder(self.warehouse.spark, input_folder, holidays)
-        with self._stage("ingest", input_folder):
+        with self._stage("ingest", _source(input_folder, holidays)):
             return run_ingest(inputs, self.warehouse, self.timeline, self.database)
 
     def features(self) -> FeatureRun:
@@ -61,7 +61,7 @@ class ForecastJob:
         def is_done(name: str, source: str = "") -> bool:
             return resume and self._finished().get(name) == self._arguments(name, source)
 
-        if not is_done("ingest", input_folder):
+        if not is_done("ingest", _source(input_folder, holidays)):
             self.ingest(input_folder, holidays)
         if not is_done("features"):
             self.features()
@@ -84,7 +84,7 @@ class ForecastJob:
         self._record(earlier | {name: self._arguments(name, source)})
 
     def _arguments(self, name: str, source: str) -> str:
-        own = {"ingest": [str(source), self.database], "features": self.keys, "forecast": [self.settings, self.causal]}
+        own = {"ingest": [source, self.database], "features": self.keys, "forecast": [self.settings, self.causal]}
         return repr([*own[name], self.timeline])
 
     def _finished(self) -> dict[str, str]:
@@ -94,3 +94,10 @@ class ForecastJob:
     def _record(self, stages: Mapping[str, str]) -> None:
         text = "".join(f"{name} {arguments}\n" for name, arguments in stages.items())
         files.write_text(self.warehouse.spark, self.warehouse.path(_PROGRESS_FILE), text)
+
+
+def _source(input_folder: str, holidays: DataFrame | None) -> str:
+    """What an import reads: its folder, and a digest of the holidays if these do not come from there."""
+    if holidays is None:
+        return str(input_folder)
+    return f"{input_folder} with holidays {holidays.selectExpr('bit_xor(xxhash64(*))').first()[0]}"

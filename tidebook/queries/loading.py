@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.plans.ingest import RAW_INPUTS, Load, RawInputs, load_lines, load_whole_files, run_ingest
-from tidebook.schemas import LEDGER
+from tidebook.plans.ingest import RAW_INPUTS, FileStore, Load, RawInputs, load_lines, run_ingest
 from tidebook.sources.raw_lines import read_line_table
 from tidebook.sources.warehouse import Warehouse
 
+DATABASE = "tidebook_fund"
+
 
 def ingest_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Run the import job into a database of six typed tables, and report each one's rows, rejects, dates and users."""
-    warehouse = Warehouse.scratch(spark, "fund")
-    return run_ingest(RawInputs.in_folder(spark, folder), warehouse, database=warehouse.root.rpartition("/")[2])
+    return run_ingest(RawInputs.in_folder(spark, folder), Warehouse.scratch(spark, "fund"), database=DATABASE)
 
 
 def load_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def ledger_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def strict_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load each ledger file wholly or not at all, and return the verdict on each."""
     lines = read_line_table(spark, folder, RAW_INPUTS["balance"])
-    return load_whole_files(lines, LEDGER, Warehouse.scratch(spark, "strict_load"), "balance")
+    return FileStore(Warehouse.scratch(spark, "strict_load"), "balance").load(lines)
 
 
 def _load(spark: SparkSession, folder: str, name: str) -> Load:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.sql import aggregates, over
 from tidebook.schemas import RAW_LINES
+from tidebook.sources import files
 from tidebook.sources.scratch import materialize
 from tidebook.sources.tables import parquet_path
 
@@ -14,27 +17,38 @@ from tidebook.sources.tables import parquet_path
 _MAX_BROADCAST_BLOCKS = 500_000
 
 
+class HiddenFileError(ValueError):
+    """A folder holds CSV files that Spark would pass over, because their names begin with `_` or `.`."""
+
+
 def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Raw lines that are already stored as the Parquet table `name` of a folder."""
     return spark.read.schema(RAW_LINES.ddl).parquet(parquet_path(folder, name))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of a text file, or of a folder of them, from 1 in each file.
+def read_text_lines(
+    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Number the lines of a text file, or of a folder of them, from 1 in each file. A line ends at LF or CRLF only.
 
     A large file is still read in parallel blocks: lines count up within their block, and only one row per block is
-    shuffled to learn how many lines precede it. The text is landed once, so that both passes see the same blocks.
+    shuffled to learn how many lines precede it. The lines are landed once, so that both passes see the same blocks.
+    `prepare` can turn `line_text` into other columns before that, row for row.
     """
-    text = spark.read.text(str(path)).selectExpr(
+    hidden = files.non_empty_matches(spark, f"{path}/[_.]*.[cC][sS][vV]{{,.gz,.bz2,.zst}}")
+    if hidden:
+        raise HiddenFileError(f"rename or move these files in {path}, which would not be read: {', '.join(hidden)}")
+    text = spark.read.text(str(path), lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS position",
-        "value AS line_text",
+        r"IF(endswith(value, '\r'), string(substring(binary(value), 1, octet_length(value) - 1)), value) AS line_text",
     )
-    landed = materialize(text, "landed_text")
+    landed = materialize(prepare(text), "landed_lines")
     blocks = landed.groupBy("file_name", "block_start").agg(*aggregates(lines="count(*)", last="max(position)"))
     shift = f"sum(lines) {over(['file_name'], order='block_start')} - last"
     shifts = materialize(blocks.selectExpr("file_name", "block_start", f"{shift} AS shift"), "block_shifts")
     fits = shifts.count() <= _MAX_BROADCAST_BLOCKS
     numbered = landed.join(F.broadcast(shifts) if fits else shifts, ["file_name", "block_start"])
-    return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
+    contents = "* EXCEPT (file_name, block_start, position, shift)"
+    return numbered.selectExpr("file_name", "position + shift AS line_no", contents)

@@ -10,7 +10,7 @@ from tidebook.forecasting.state import HISTORY_COLUMNS, history_state
 from tidebook.functions.money import exact_sum
 from tidebook.functions.sql import aggregates, aliased, struct_of
 from tidebook.operators.ledger import within_history
-from tidebook.operators.parsing import MALFORMED, WELL_FORMED, malformed_lines, typed_rows
+from tidebook.operators.parsing import MALFORMED, WELL_FORMED, malformed_lines, parse_lines, typed_rows
 from tidebook.plans.maintenance import LedgerStore
 from tidebook.schemas import AMOUNT_TYPE, BY_USER, DATE, LEDGER, TARGETS, USER, Table
 from tidebook.sources.scratch import staged
@@ -31,8 +31,9 @@ def stage_lines(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        parts = {STAGING: typed_rows(batch, LEDGER), QUARANTINE: malformed_lines(batch, LEDGER)}
-        warehouse.write_all({f"{name}/batch={batch_id}": rows for name, rows in parts.items()})
+        with staged(parse_lines(batch, LEDGER), "parsed_lines") as parsed:
+            parts = {STAGING: typed_rows(parsed, LEDGER), QUARANTINE: malformed_lines(parsed)}
+            warehouse.write_all({f"{name}/batch={batch_id}": rows for name, rows in parts.items()})
 
     return StreamJob(STAGING, warehouse, lines, store)
 
@@ -62,40 +63,35 @@ def merge_updates(updates: DataFrame, ledger: DataFrame, warehouse: Warehouse) -
 
 def account_state_table(warehouse: Warehouse) -> VersionedTable:
     """One row per account: its first and last day, and its 30 daily values up to the last."""
-    return VersionedTable(warehouse, ACCOUNT_STATE)
+    return VersionedTable(warehouse, ACCOUNT_STATE, BY_USER, _merge_states)
 
 
 def track_account_state(ledger: DataFrame, warehouse: Warehouse, timeline: Timeline = TIMELINE) -> StreamJob:
     """Keep `account_state_table` current.
 
-    Two states of an account merge into one, so no ledger row is retained. Accounts without new rows are copied to the
-    next version as they are, without a shuffle if the batch's accounts are few enough for the planner to broadcast.
+    A batch stores the state that its own rows give, for its own accounts only. The states of an account merge into
+    one when the table is read or compacted, so no ledger row is retained and a replayed batch does no harm.
     """
     table = account_state_table(warehouse)
 
     def store(rows: DataFrame, _: int) -> None:
-        with staged(rows.select(USER).distinct(), "arrived_accounts") as arrived:
-            stored = table.read()
-            touched, untouched = (stored.join(arrived, USER, how) for how in ("left_semi", "left_anti"))
-            table.replace(untouched.unionByName(_merge_states(touched, history_state(rows, BY_USER))))
+        table.upsert(history_state(rows, BY_USER).select(*ACCOUNT_STATE.columns))
 
     flows = within_history(ledger, timeline).select(USER, DATE, *TARGETS)
     return StreamJob(ACCOUNT_STATE.name, warehouse, flows, store)
 
 
-def _merge_states(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _merge_states(states: DataFrame) -> DataFrame:
     """Rows of one day are copies, so a day's value is whichever state has seen one other than 0."""
-    sides = {"old": stored, "new": arrived}
-    old, new = (rows.selectExpr(USER, f"{struct_of(_STATE)} AS {side}") for side, rows in sides.items())
-    span = {
-        "first_date": "least(old.first_date, new.first_date)",
-        "last_date": "greatest(old.last_date, new.last_date)",
-    }
+    gathered = aggregates(
+        first_date="min(first_date)",
+        last_date="max(last_date)",
+        states=f"collect_list({struct_of(['last_date', *HISTORY_COLUMNS])})",
+    )
     histories = {}
     for history in HISTORY_COLUMNS:
-        seen = (f"nullif(get({side}.{history}, slot + datediff(last_date, {side}.last_date)), 0)" for side in sides)
+        seen = f"transform(states, state -> get(state.{history}, slot + datediff(last_date, state.last_date)))"
         before_first = f"{LOOKBACK_DAYS - 1} - slot > datediff(last_date, first_date)"
-        value = f"IF({before_first}, NULL, coalesce({', '.join(seen)}, 0))"
-        merged = f"transform(sequence(0, {LOOKBACK_DAYS - 1}), slot -> {value})"
-        histories[history] = f"IF(old IS NULL OR new IS NULL, coalesce(old.{history}, new.{history}), {merged})"
-    return old.join(new, USER, "full").selectExpr("*", *aliased(span)).selectExpr(USER, *span, *aliased(histories))
+        value = f"IF({before_first}, NULL, coalesce(get(filter({seen}, amount -> amount != 0), 0), 0))"
+        histories[history] = f"transform(sequence(0, {LOOKBACK_DAYS - 1}), slot -> {value})"
+    return states.groupBy(USER).agg(*gathered).selectExpr(USER, "first_date", "last_date", *aliased(histories))
