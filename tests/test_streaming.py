@@ -19,8 +19,9 @@ from tidebook.schemas import BY_CITY, LEDGER, LEDGER_UPDATES, PROFILE, RAW_LINES
 from tidebook.sources.forecast_files import format_forecast
 from tidebook.sources.scratch import materialize
 from tidebook.sources.tables import FundTables
+from tidebook.sources.warehouse import Warehouse
 from tidebook.streaming import ledger, totals
-from tidebook.streaming.reforecast import Reforecaster, last_closed_day
+from tidebook.streaming.reforecast import Reforecaster, closed_days
 from tidebook.streaming.runner import read_stream
 
 
@@ -117,30 +118,37 @@ def test_a_late_cent_withdraws_an_alert_from_a_running_stream(spark, arrive, war
 @pytest.mark.parametrize(
     ("booked", "closed"),
     [
-        (["2014-08-05"], None),
-        (["2014-08-06", "2014-08-05"], "2014-08-05"),
-        (["2014-08-05", "2014-08-08"], "2014-08-05"),
-        (["2014-08-04", "2014-08-05", "2014-08-25"], "2014-08-04"),
-        (["2014-07-30", "2014-07-31"], None),
-        (["2014-08-31", "2014-09-01", "2014-09-02"], "2014-08-31"),
+        (["08-05"], []),
+        (["08-06", "08-05"], ["08-05"]),
+        (["08-04", "08-05", "08-25"], ["08-04", "08-05"]),
+        (["07-30", "07-31"], []),
+        (["08-31", "09-01", "09-02"], ["08-31"]),
     ],
 )
-def test_a_day_closes_when_rows_of_the_next_days_arrive(booked, closed):
-    found = last_closed_day([day(text) for text in booked], day("2014-08-01"), day("2014-08-31"))
-    assert found == (closed and day(closed))
+def test_a_day_closes_when_rows_of_any_later_day_arrive(booked, closed):
+    found = closed_days([day(f"2014-{text}") for text in booked], day("2014-08-01"), day("2014-08-31"))
+    assert found == [day(f"2014-{text}") for text in closed]
 
 
-def test_each_closed_day_gets_the_forecast_that_the_batch_job_would_make(arrive, warehouse, tables):
+def test_every_closed_day_gets_the_batch_jobs_forecast_however_rows_are_batched(spark, arrive, tmp_path, tables):
     settings = ModelSettings(TreeSettings(max_depth=2), TreeSettings(max_depth=2, row_fraction=0.8), round_limit=2)
-    reforecaster = Reforecaster(tables, warehouse, BY_CITY, day("2014-08-01"), day("2014-08-31"), settings=settings)
-    rows = odd_fund.ledger()
-    early = [row for row in rows if row["report_date"] <= day("2014-08-21") and row["user_id"] != 2]
-    fail_after_storing(reforecaster.watch(arrive(early)))
-    reforecaster.watch(arrive(rows)).catch_up()
-
-    issued = reforecaster.forecasts.read()
-    spans = issued.groupBy("closed_day").agg({"report_date": "min"}).collect()
-    assert dict(spans) == {day("2014-08-20"): "20140821", day("2014-08-31"): "20140901"}
+    period = (day("2014-08-29"), day("2014-08-31"))
+    stepwise, at_once = (
+        Reforecaster(tables, Warehouse(spark, str(tmp_path / name)), BY_CITY, *period, settings=settings, causal=True)
+        for name in ("stepwise", "at_once")
+    )
+    # The last day is closed only after a long gap.
+    rows = [row for row in odd_fund.ledger() if row["report_date"] <= period[1]]
+    fail_after_storing(stepwise.watch(arrive([row for row in rows if row["report_date"] < period[1]])))
+    arrive(rows)
+    stepwise.watch(arrive([booking(1, "2014-09-20")])).catch_up()
+    at_once.watch(read_stream(spark, str(tmp_path / "inbox"), LEDGER)).catch_up()
+
+    issued = stepwise.forecasts()
+    spans = dict(issued.groupBy("closed_day").agg({"report_date": "min"}).collect())
+    assert spans == {day("2014-08-29"): "20140830", day("2014-08-30"): "20140831", day("2014-08-31"): "20140901"}
+    assert_same_rows(issued, at_once.forecasts(), tolerance=0)
+    assert_same_rows(stepwise.runaways(), at_once.runaways())
     training = materialize(training_table(tables, BY_CITY, TIMELINE), "training")
-    expected = format_forecast(blended_forecast(training, tables.holidays, TIMELINE, settings).rows)
+    expected = format_forecast(blended_forecast(training, tables.holidays, TIMELINE, settings, causal=True).rows)
     assert_same_rows(issued.where("closed_day = '2014-08-31'").drop("closed_day"), expected, tolerance=0)
