@@ -14,6 +14,7 @@ from tidebook.schemas import (
     HOLIDAYS,
     INTERBANK_RATE,
     LEDGER,
+    LEDGER_DELIVERIES,
     LEDGER_UPDATES,
     PROFILE,
     RAW_LINES,
@@ -130,6 +131,14 @@ def updates() -> list[Record]:
     return rows + rows[::4]
 
 
+def deliveries() -> list[Record]:
+    """Rows come early, on time or late, and some again with other amounts. Nothing comes after 30 August."""
+    rng, last_day = random.Random(5), day("2014-08-29")
+    delays = [timedelta(days=days) for days in (0, 0, 0, 0, 1, 2, 9, -3)]
+    rows = [row | {"delivered_on": min(row["report_date"] + rng.choice(delays), last_day)} for row in ledger()]
+    return rows + [row | {"delivered_on": day("2014-08-30"), "purchase": None} for row in rows[::20]]
+
+
 def _rates(table: Table, first: str, step: int) -> list[Record]:
     rng = random.Random(step)
     rows = []
@@ -172,6 +181,7 @@ def typed_tables() -> dict[str, list[Record]]:
     holidays = ["2012-12-25", "2013-10-01", "2013-10-02", "2014-05-01", "2014-08-30", "2014-09-07", "2014-10-01"]
     return {
         LEDGER.name: ledger(),
+        LEDGER_DELIVERIES.name: deliveries(),
         LEDGER_UPDATES.name: updates(),
         PROFILE.name: [dict(zip(PROFILE.columns, profile, strict=True)) for profile in PROFILES],
         FUND_YIELD.name: _rates(FUND_YIELD, "2013-08-05", 1),
@@ -181,9 +191,9 @@ def typed_tables() -> dict[str, list[Record]]:
 
 
 def write(folder: Path) -> str:
-    """Write all ten input tables into the folder."""
+    """Write all eleven input tables into the folder."""
     typed = typed_tables()
-    for table in (LEDGER, LEDGER_UPDATES, PROFILE, FUND_YIELD, INTERBANK_RATE, HOLIDAYS):
+    for table in (LEDGER, LEDGER_DELIVERIES, LEDGER_UPDATES, PROFILE, FUND_YIELD, INTERBANK_RATE, HOLIDAYS):
         write_parquet(folder / f"{table.name}.parquet", typed[table.name], table)
     for name, files in raw_files(typed).items():
         write_parquet(folder / f"{name}.parquet", file_lines(files), RAW_LINES)

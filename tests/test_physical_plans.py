@@ -9,25 +9,41 @@ from io import StringIO
 import pytest
 
 from tests.support import assert_same_rows, duck
-from tidebook.operators import joins
+from tidebook.operators.joins import sift
+from tidebook.operators.parsing import parse_lines, settled_rows, unsettled_places
+from tidebook.plans.maintenance import LedgerStore
 from tidebook.queries import audits, audits_sql, baselines, features, flows, maintenance, maintenance_sql
 from tidebook.queries.common import training_rows
-from tidebook.schemas import BY_CITY, BY_FUND, BY_USER
+from tidebook.schemas import BY_CITY, BY_FUND, BY_USER, LEDGER
+from tidebook.sources.raw_lines import read_line_table
+from tidebook.sources.scratch import materialize
+from tidebook.sources.tables import FundTables
+from tidebook.sources.warehouse import Warehouse
+from tidebook.streaming.runner import read_stream
+from tidebook.streaming.totals import live_rolling_means
+
+# One side of a sort-merge join that reaches a bucketed table without passing an exchange.
+JOINED_IN_PLACE = r"Sort \[user_id.*\n(?:(?!.*(?:Exchange|Join|Scan)).*\n)*.*FileScan.*Bucketed: true"
+
+
+@pytest.fixture(scope="module")
+def session(spark):
+    """A session for which no table is small enough to be broadcast unasked."""
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return large
 
 
 @pytest.fixture(scope="module")
-def plan_of(spark, odd_folder):
-    """A query's plan in a session for which no table is small enough to be broadcast unasked."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+def plan_of(session, odd_folder):
+    return lambda query, *arguments: explained(query(session, odd_folder, *arguments))
 
-    def explain(query, *arguments):
-        with redirect_stdout(StringIO()) as text:
-            query(session, odd_folder, *arguments).explain()
-        return text.getvalue()
 
-    return explain
+def explained(rows):
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
 
 
 def shuffle_keys(plan):
@@ -70,14 +86,47 @@ def test_a_crowded_day_is_not_gathered_in_one_task(plan_of):
     assert re.search(r"Exchange hashpartitioning\(report_date.*\n.*WindowGroupLimit.*Partial", ranking)
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (audits.ledger_key_violations, audits_sql.LEDGER_KEY_VIOLATIONS),
-        (maintenance.city_rollup_refresh, maintenance_sql.CITY_ROLLUP_REFRESH),
-    ],
-    ids=["key violations", "rollup refresh"],
-)
-def test_keys_too_many_to_broadcast_give_the_same_rows(spark, odd_folder, monkeypatch, query, sql):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-    assert_same_rows(query(spark, odd_folder), duck(odd_folder, sql))
+def test_the_preview_reads_five_days(plan_of):
+    (scan,) = ledger_scans(plan_of(audits.training_table_preview))
+    assert "GreaterThanOrEqual(report_date,2013-07-01), LessThanOrEqual(report_date,2013-07-05)" in scan
+
+
+def test_key_violations_are_one_scan_without_a_join(session, plan_of, odd_folder):
+    plan = plan_of(audits.ledger_key_violations)
+    assert len(ledger_scans(plan)) == 1 and "Join" not in plan
+    expected = duck(odd_folder, audits_sql.LEDGER_KEY_VIOLATIONS)
+    assert_same_rows(audits.ledger_key_violations(session, odd_folder), expected)
+
+
+def test_restating_totals_needs_no_broadcast(session, odd_folder):
+    expected = duck(odd_folder, maintenance_sql.CITY_ROLLUP_REFRESH)
+    assert_same_rows(maintenance.city_rollup_refresh(session, odd_folder), expected)
+
+
+def test_reading_an_updated_ledger_shuffles_only_the_updated_keys(session, odd_folder, tmp_path):
+    tables, store = FundTables.in_folder(session, odd_folder), LedgerStore(Warehouse(session, str(tmp_path)))
+    store.build(tables.ledger)
+    store.apply(tables.updates)
+    assert len(re.findall(JOINED_IN_PLACE, explained(store.ledger.read()))) == 2
+
+
+def test_a_stream_never_shuffles_the_profile(session, odd_folder, tmp_path):
+    ledger = read_stream(session, f"{odd_folder}/user_ledger.parquet", LEDGER)
+    profile = FundTables.in_folder(session, odd_folder).profile
+    live = live_rolling_means(ledger, profile, BY_CITY, Warehouse(session, str(tmp_path)))
+    query = live.job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert re.search(JOINED_IN_PLACE, explained(query))
+    finally:
+        query.stop()
+
+
+def test_a_load_shuffles_the_text_of_no_line_that_it_loads(session, odd_folder):
+    lines = read_line_table(session, odd_folder, "ledger_csv")
+    parsed = materialize(parse_lines(lines, LEDGER), "parsed")
+    rows = settled_rows(parsed, LEDGER)
+    unsettled = unsettled_places(parsed, materialize(rows, "rows"), LEDGER)
+    assert "line_text" not in explained(rows) + explained(unsettled)
+    fetch = explained(sift(lines, materialize(unsettled, "places")))
+    assert re.search(r"Exchange hashpartitioning\(file_name.*\n.*line_text.*\n.*BroadcastHashJoin.*sieve_bits", fetch)

@@ -6,14 +6,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tidebook.config import Timeline
 from tidebook.feature_names import LAG_FEATURES
 from tidebook.functions.money import exact_sum
 from tidebook.functions.sql import aggregates, aliased, array_of, over, stacked
-from tidebook.operators.joins import prefilter, union_all
-from tidebook.operators.ledger import account_rows
+from tidebook.operators.joins import asof_fill, join_days, union_all
+from tidebook.operators.ledger import account_rows, within_history
 from tidebook.schemas import AMOUNTS, BY_USER, DATE, TARGETS, TOTAL_TYPE, USER, Table
 from tidebook.session import literal_table
-from tidebook.sources.scratch import materialize
+from tidebook.sources.calendars import date_spine
 
 # Ledger column -> the terms that it must equal.
 IDENTITIES = {
@@ -25,6 +26,7 @@ IDENTITIES = {
     "consume": "category1 + category2 + category3 + category4",
 }
 COVERAGE_STATUSES = ("matched", "no_city", "no_profile", "no_ledger")
+PREVIEW_ROWS = 5
 PREVIEW_COLUMNS = (*TARGETS, "purchase_lag_1", "redeem_lag_1", "is_weekend", "is_holiday")
 
 
@@ -67,10 +69,13 @@ def require_unique_key(tables: Mapping[str, DataFrame], key: Sequence[str], with
 def key_violations(rows: DataFrame, table: Table) -> DataFrame:
     """Each broken key, with the number of different rows under it: a 'null_key', a 'conflict' or a mere 'repeat'.
 
-    The keys are counted first, so that a mostly sound table's values need not be shuffled.
+    The table is read once, and a row's values travel as two 64-bit hashes. Those only have to tell apart the rows
+    of one key.
     """
-    broken = materialize(broken_keys(rows, table.key).select(*table.key), "broken_keys")
-    versions = prefilter(rows, broken).groupBy(*table.columns).count()
+    # A hash skips nulls, so it is also told where they are.
+    values = [*table.value_columns, *(f"{name} IS NULL" for name in table.value_columns)]
+    digest = {"forwards": f"xxhash64({', '.join(values)})", "backwards": f"xxhash64({', '.join(values[::-1])})"}
+    versions = rows.selectExpr(*table.key, *aliased(digest)).groupBy(*table.key, *digest).count()
     per_key = versions.groupBy(*table.key).agg(*aggregates(row_count="sum(count)", version_count="count(*)"))
     kind = f"CASE WHEN {_any_null(table.key)} THEN 'null_key' WHEN version_count > 1 THEN 'conflict' ELSE 'repeat' END"
     return per_key.where(_is_broken(table.key)).selectExpr("*", f"{kind} AS violation")
@@ -99,7 +104,7 @@ def null_audit(table: DataFrame) -> DataFrame:
 
 
 def preview(
-    training: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = PREVIEW_COLUMNS, count: int = 5
+    training: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = PREVIEW_COLUMNS, count: int = PREVIEW_ROWS
 ) -> DataFrame:
     """The earliest rows of a table, with null lags shown as 0."""
     shown = {name: f"coalesce({name}, 0)" if name in LAG_FEATURES else name for name in columns}
@@ -157,6 +162,32 @@ def profile_coverage(ledger: DataFrame, profile: DataFrame) -> DataFrame:
     return _with_every_group(users, "status", COVERAGE_STATUSES).groupBy("status").agg(*figures)
 
 
+def late_arrivals(deliveries: DataFrame, timeline: Timeline) -> DataFrame:
+    """Per day of history, the rows and money that first arrived after the day had closed with the next delivery.
+
+    A user's day counts once, as first delivered. Rows are shuffled once, by user and day, and then only as sums.
+    """
+    start, end = timeline.history_start, timeline.history_end
+    closings = deliveries.selectExpr("date_sub(delivered_on, 1) AS eve", "delivered_on AS closed_on").distinct()
+    closing_days = asof_fill(date_spine(deliveries.sparkSession, start, end), forward=[closings])
+    arrival = aggregates(
+        arrived_on="min(delivered_on)",
+        resent="max(delivered_on) > min(delivered_on)",
+        **{target: f"min_by({target}, delivered_on)" for target in TARGETS},
+    )
+    firsts = within_history(deliveries, timeline).groupBy(USER, DATE).agg(*arrival)
+    is_late = "arrived_on > closed_on"
+    figures = aggregates(
+        row_count="count(*)",
+        late_rows=f"count_if({is_late})",
+        resent_rows="count_if(resent)",
+        **{target: exact_sum(target) for target in TARGETS},
+        **{f"late_{target}": exact_sum(f"IF({is_late}, {target}, NULL)") for target in TARGETS},
+        max_delay=f"max(datediff(arrived_on, {DATE}))",
+    )
+    return join_days(firsts, closing_days, start, end).groupBy(DATE, "closed_on").agg(*figures)
+
+
 def _any_null(columns: Sequence[str]) -> str:
     return " OR ".join(f"{name} IS NULL" for name in columns)
 

@@ -8,6 +8,7 @@ from tidebook.config import TIMELINE
 from tidebook.operators import quality
 from tidebook.operators.joins import union_all
 from tidebook.operators.ledger import within_history
+from tidebook.operators.training import training_table
 from tidebook.queries.common import training_rows
 from tidebook.schemas import BY_CITY, BY_FUND, CALENDAR, LEDGER, LEDGER_UPDATES
 from tidebook.sources.calendars import date_spine
@@ -54,6 +55,11 @@ def user_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.date_coverage(within_history(FundTables.in_folder(spark, folder).ledger, TIMELINE))
 
 
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows and how much money of each day came after it had closed, and so were missing from its forecast."""
+    return quality.late_arrivals(FundTables.in_folder(spark, folder).deliveries, TIMELINE)
+
+
 def training_table_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The shape of the cities' training table, and the nulls in each of its columns."""
     return quality.null_audit(training_rows(spark, folder, BY_CITY))
@@ -61,4 +67,5 @@ def training_table_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_table_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The five earliest rows of the fund's training table, in which a person can see that the lags line up."""
-    return quality.preview(training_rows(spark, folder, BY_FUND))
+    first_days = training_table(FundTables.in_folder(spark, folder), BY_FUND, TIMELINE.opening(quality.PREVIEW_ROWS))
+    return quality.preview(first_days)

@@ -90,3 +90,22 @@ TRAINING_TABLE_PREVIEW = f"""
 SELECT report_date, purchase, redeem, {each("coalesce(@_lag_1, 0) AS @_lag_1")}, is_weekend, is_holiday
 FROM {FUND_TRAINING} WHERE report_date <= DATE '2013-07-05'
 """
+
+LATE_ARRIVAL_REPORT = """
+WITH counted AS (
+    SELECT *, max(delivered_on) OVER booking > delivered_on AS resent
+    FROM (SELECT DISTINCT * FROM ledger_deliveries WHERE report_date BETWEEN '2013-07-01' AND '2014-08-31')
+    WINDOW booking AS (PARTITION BY user_id, report_date)
+    QUALIFY delivered_on = min(delivered_on) OVER booking
+), closed AS (
+    SELECT *, (SELECT min(delivered_on) FROM ledger_deliveries WHERE delivered_on > c.report_date) AS closed_on
+    FROM counted c
+)
+SELECT report_date, closed_on, count(*) AS row_count, count(*) FILTER (delivered_on > closed_on) AS late_rows,
+       count(*) FILTER (resent) AS resent_rows,
+       coalesce(sum(purchase), 0)::DECIMAL(30,2) AS purchase, coalesce(sum(redeem), 0)::DECIMAL(30,2) AS redeem,
+       coalesce(sum(purchase) FILTER (delivered_on > closed_on), 0)::DECIMAL(30,2) AS late_purchase,
+       coalesce(sum(redeem) FILTER (delivered_on > closed_on), 0)::DECIMAL(30,2) AS late_redeem,
+       max(delivered_on - report_date)::INTEGER AS max_delay
+FROM closed GROUP BY ALL
+"""
