@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, booking, column, day, frame
 from tidebook.config import TIMELINE
 from tidebook.forecasting.baselines import tuned_baseline_forecast, weekday_average_forecast
 from tidebook.forecasting.history import history_features
+from tidebook.forecasting.reconciliation import reconcile
 from tidebook.forecasting.recursion import next_day_features, recursive_forecast
 from tidebook.forecasting.state import closing_state, history_state, horizon_calendar
 from tidebook.operators import blending
@@ -21,7 +22,12 @@ from tidebook.queries.common import flow_series
 from tidebook.schemas import BY_CITY, BY_USER
 from tidebook.session import literal_table
 from tidebook.sources.calendars import holiday_table
-from tidebook.sources.forecast_files import format_forecast, write_forecast
+from tidebook.sources.forecast_files import (
+    ForecastOverflowError,
+    format_forecast,
+    require_whole_amounts,
+    write_forecast,
+)
 from tidebook.sources.scratch import materialize
 from tidebook.sources.tables import FundTables
 from tidebook.sources.warehouse import Warehouse
@@ -87,10 +93,32 @@ def test_forecasts_are_fed_back_floored_but_unrounded(spark):
     assert column(forecast, "report_date")[-1] == "20141010"
 
 
-def test_a_series_that_runs_away_does_not_fail_the_others(spark):
-    rows = [{"report_date": day("2014-09-30"), "purchase": 1e30, "redeem": 3.5}]
-    formatted = format_forecast(literal_table(spark, rows, "report_date date, purchase double, redeem double"))
-    assert formatted.collect() == [("20140930", 2**63 - 1, 4)]
+@pytest.mark.parametrize("amount", [2.0**63, float("inf"), float("nan")])
+def test_an_amount_that_fits_no_bigint_is_never_delivered(spark, amount):
+    amounts = [(1, 28, 2.0**63 - 1024), (None, 29, amount), (1, 30, amount)]
+    rows = [{"city": city, "report_date": day(f"2014-09-{on}"), "redeem": value} for city, on, value in amounts]
+    forecast = literal_table(spark, rows, "city int, report_date date, purchase double, redeem double")
+    with pytest.raises(ForecastOverflowError, match="redeem forecast of city=None .* on 2014-09-29"):
+        require_whole_amounts(forecast, BY_CITY)
+    with pytest.raises(Exception, match="is no whole amount"):
+        format_forecast(forecast).collect()
+    assert format_forecast(forecast.where("day(report_date) = 28")).first().redeem == 2**63 - 1024
+
+
+def test_reconciled_segments_share_the_funds_forecast(spark):
+    def delivered(*rows):
+        names = ("city", "report_date", "purchase", "redeem")
+        records = [dict(zip(names, row, strict=True)) for row in rows]
+        return literal_table(spark, records, "city int, report_date string, purchase bigint, redeem bigint")
+
+    cities = delivered((1, "20140901", 2**61, 0), (None, "20140901", 3 * 2**61, 0))
+    plan = reconcile(cities, delivered((None, "20140901", 10, 7)).drop("city"), BY_CITY, TIMELINE)
+    assert {(row.city, row.target): row.reconciled for row in plan.collect()} == {
+        (1, "purchase"): 2.5,
+        (None, "purchase"): 7.5,
+        (1, "redeem"): 3.5,
+        (None, "redeem"): 3.5,
+    }
 
 
 def test_origins_leave_room_for_the_whole_horizon():

@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.config import MODEL_SETTINGS, TIMELINE
+from tidebook.forecasting.reconciliation import reconcile
 from tidebook.forecasting.recursion import model_forecast
 from tidebook.forecasting.state import fixed_features
 from tidebook.functions.sql import aggregates, aliased
-from tidebook.models import ensemble
+from tidebook.models import diagnostics, ensemble
 from tidebook.models.ridge import Ridge, example_moments, fit_ridge, predict_with_own_ridge
 from tidebook.models.store import coefficient_table, load_models, save_models
 from tidebook.operators.blending import blend, fit_quality, weight_literals
@@ -48,6 +49,14 @@ def causal_train_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _train_and_forecast(spark, folder, BY_CITY, causal=True)
 
 
+def reconciled_city_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """One consistent plan: the cities' forecasts, scaled so that they add up to the fund's on every day."""
+    jobs = {keys: partial(_train_and_forecast, spark, folder, keys) for keys in (BY_CITY, BY_FUND)}
+    plan = reconcile(*side_by_side(spark, jobs).values(), BY_CITY, TIMELINE)
+    named = plan.withColumnRenamed("own_forecast", "city_forecast")
+    return Warehouse.scratch(spark, "plan").write("reconciled_forecast", named)
+
+
 def csv_to_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Run import, features and modelling in order, from the raw files to the forecast."""
     return ForecastJob(Warehouse.scratch(spark, "fund"), settings=model_settings(spark)).run(folder, resume=True)
@@ -91,6 +100,18 @@ def ensemble_member_scores(spark: SparkSession, folder: str) -> DataFrame:
     return literal_table(spark, validation.scores, ensemble.SCORES_DDL)
 
 
+def model_fit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each of the fund's six models stopped, and how well it fits before and after the refit."""
+    rows = stored_examples(spark, folder, BY_FUND)
+    return diagnostics.fit_report(rows, *ensemble.validate_and_refit(rows, model_settings(spark)))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature lowers the cities' validation error, for each member and for their blend."""
+    rows = stored_examples(spark, folder)
+    return diagnostics.feature_importance(rows, ensemble.validate(rows, model_settings(spark)))
+
+
 def refit_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Refit the cities' six models on all days, store them, and score the history with the models as loaded back."""
     rows, warehouse = stored_examples(spark, folder), Warehouse.scratch(spark, "models")
