@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import changes, joined_bytes, joined_lists, list_array, offsets
 from tidebook.llm.documents import row_key, text_hash, whole_text
-from tidebook.llm.frames import batched, broadcast_if_small, store, totals_before, use_small_batches
+from tidebook.llm.frames import batched, store, totals_before, use_small_batches
 from tidebook.llm.hilbert import hilbert_keys
 from tidebook.llm.word_bpe import WordTokenizer
 
@@ -61,7 +61,7 @@ def pack_documents(
 
     order = ["curve_key", "doc_id", "text_hash", "row_key"]
     along_curve = totals_before(tokenized.drop("packed_ids"), order, {"position": F.col("doc_tokens")})
-    placed = tokenized.join(broadcast_if_small(along_curve.select("row_key", "position")), "row_key")
+    placed = tokenized.join(along_curve.select("row_key", "position"), "row_key")
 
     touched = f"sequence(position div {sequence_length}, (position + doc_tokens - 1) div {sequence_length})"
     sequence_start = F.col("sequence_id") * sequence_length - F.col("position")
