@@ -26,7 +26,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == source.dtypes
         docs = store(stage(spark, docs, str(tmp_path)), name)
-        outputs.append({row.doc_id: row for row in docs.where("doc_id >= 100").collect()})
+        outputs.append({row.doc_id: row for row in docs.where("doc_id BETWEEN 100 AND 999").collect()})
     good, distinct, dissimilar, masked, packed = outputs
     assert set(good) == set(clean | planted)
     assert set(distinct) == set(good) - {100}

@@ -67,7 +67,8 @@ def pack_documents(
     sequence_start = F.col("sequence_id") * sequence_length - F.col("position")
     start = F.greatest(sequence_start, F.lit(0))
     length = F.least(sequence_start + sequence_length, "doc_tokens") - start
-    piece = F.substring("packed_ids", (start * id_type.itemsize + 1).cast("int"), (length * id_type.itemsize).cast("int"))
+    first_byte, byte_count = ((ids * id_type.itemsize).cast("int") for ids in (start, length))
+    piece = F.substring("packed_ids", first_byte + 1, byte_count)
     return placed.withColumn("sequence_id", F.explode(F.expr(touched))).select(
         "doc_id",
         start.alias("start"),
