@@ -7,6 +7,8 @@ pieces. All stages but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tidebook.llm.quality import drop_low_quality
 from tidebook.llm.queries import THRESHOLD, checksummed_pieces, quality_model, read_table
 from tidebook.llm.secret_scan import redact_secrets
 from tidebook.llm.simhash import drop_near_duplicates
+from tidebook.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a text corpus.")
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
