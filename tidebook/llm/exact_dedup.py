@@ -37,12 +37,13 @@ def exact_duplicates(documents: DataFrame, normalized: Column | None = None, fin
     compared; fewer `fingerprint_bits` (up to 60) make filters smaller and comparisons more, but change no result.
 
     The row with the largest id stays, and one with a null id only if the group has no other. Repeated rows all
-    count towards the group's size, and exactly one row of each group is kept. Null and empty texts are equal.
+    count towards the group's size, and exactly one row of each group is kept. Null and empty texts are equal, and
+    long ones are compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= fingerprint_bits <= 60:
         raise ValueError("a fingerprint has 1 to 60 bits")
     content = folded_text() if normalized is None else F.coalesce(normalized, F.lit(""))
-    texts = documents.select(document_key().alias("document"), "text", content.cast("binary").alias("content"))
+    texts = documents.select(document_key().alias("document"), content.cast("binary").alias("content"))
     digests = store(texts.select("document", F.sha2("content", 256).alias("text_sha256"), row_key()), "text_digests")
     leading_bits = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("bigint")
     prints = digests.withColumn("fingerprint", F.shiftright(leading_bits, 60 - fingerprint_bits))

@@ -95,7 +95,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, spread: str) -> DataFrame
 def totals_before(rows: DataFrame, order: Sequence[Column | str], weights: Mapping[str, Column]) -> DataFrame:
     """Add, under each name in `weights`, the sum of that weight over all earlier rows in the given order.
 
-    Rows are range-sorted and summed within their range; only one total per range reaches the driver.
+    Rows are range-sorted and summed within their range; only one total per range is collected.
     """
 
     def sums_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -48,7 +48,8 @@ def pack_documents(
     offset (in the sequence), curve_key and the piece's `ids`. Every document ends with `end_id`, so a null or empty
     text is that one id. Only the very last sequence can be short, and the result does not depend on partitioning.
 
-    Documents at one point of the curve follow each other by id, null first. Every row is packed, repeated or not.
+    Documents at one point of the curve follow each other by id, null first. Every row is packed, repeated or not,
+    and a long text runs on over as many sequences as it needs. Other columns are ignored; no rows give no pieces.
     """
     if sequence_length < 1 or not 1 <= dimensions <= _KEY_BITS:
         raise ValueError(f"need a positive sequence length, and 1 to {_KEY_BITS} dimensions")

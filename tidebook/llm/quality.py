@@ -68,7 +68,8 @@ def fit_quality(
 def score_quality(documents: DataFrame, model: QualityModel, into: str = "score") -> DataFrame:
     """Add the calibrated probability of good quality, which depends on nothing but the whole text.
 
-    Every row gets one, whatever its id. A null text is scored as the empty text.
+    Every row gets one, whatever its id and however long its text, so repeated rows score alike. A null text is scored
+    as the empty text. Other columns pass through, and an empty table gives no rows.
     """
     use_small_batches(documents.sparkSession)
     return documents.withColumn(into, batched(model.scores, "double")(text_bytes()))

@@ -47,8 +47,8 @@ def top_k(
 
     A row with a null id, vector or component takes no part. A query never finds its own id. Ties go to the smaller
     id, and a shorter vector counts as padded with zeros. A repeated candidate is found once per row; a repeated
-    query is asked once, and different vectors under one query id share one ranking. Vectors so long that a score
-    could overflow a bigint raise an error.
+    query is asked once, and different vectors under one query id share one ranking. Other columns are ignored, and
+    an empty table gives no rows. A score that fits no bigint raises an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -97,8 +97,6 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, page_size: int) -> p
     ids = shard["vec_id"].to_numpy()
     squares = np.square(vectors, dtype=np.float64).sum(axis=1)
     longest, longest_query = np.sqrt(squares.max()), np.linalg.norm(queries.astype(np.float64), axis=1).max()
-    if longest * longest_query >= 2.0**63:
-        raise OverflowError("inner products of these vectors may not fit a bigint; quantize them more coarsely")
     # One more coordinate gives all candidates the same length. The nearest ones then have the highest inner products.
     tree = MTree(np.column_stack([vectors, np.sqrt(squares.max() - squares)]), page_size)
     hits = []
@@ -106,6 +104,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, page_size: int) -> p
         wanted = k + np.count_nonzero(ids == query_id)
         rows = tree.nearest(np.append(query, 0.0), wanted, _SLACK * (longest + longest_query))
         rows = rows[ids[rows] != query_id]
+        if (np.abs(vectors[rows] @ query.astype(np.float64)) >= 2.0**63).any():
+            raise OverflowError(f"a score of query {query_id} fits no bigint; quantize the vectors more coarsely")
         scores = vectors[rows] @ query
         best = np.lexsort((ids[rows], -scores))[:k]
         hits.append(np.stack([np.full(len(best), query_id), ids[rows[best]], scores[best]]))

@@ -91,7 +91,7 @@ def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, index: Dat
 
     `index` is a stored `trigram_index` of these documents; without one, the postings that the rules need are built.
     Spans of different kinds may overlap. A null or empty text has none. Every row is verified on its own text, so
-    null ids and repeated rows are scanned like any other.
+    null ids and repeated rows are scanned like any other. Other columns pass through, and no rows give no rows.
     """
     return _with_spans(documents, "secrets", rules, index)
 

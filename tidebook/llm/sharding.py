@@ -49,7 +49,8 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     left nearly empty; a shard is empty only when the groups run out.
 
     A group is never split, but however large it is, no task has to hold it. Within it rows follow their ids, null
-    first, and repeated rows get a slot each.
+    first, and repeated rows get a slot each. Null is a group like any other. Other columns pass through, and an
+    empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -52,7 +52,9 @@ def near_duplicates(
     See `fingerprint_links` for `key_parts` and `slice_rows`, which do not change the result.
 
     Null, empty and blank texts have the fingerprint 0 and link like any other. A row with a null id links too, and
-    is kept only if its component has no id at all. Rows are linked by their texts only, never by sharing an id.
+    is kept only if its component has no id at all. Rows are linked by their texts only, never by sharing an id;
+    repeated rows share a component, and one of them at most is kept. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")

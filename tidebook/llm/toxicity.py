@@ -86,7 +86,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, into: str = "score") -> DataFrame:
     """Add the probability that a text is toxic, which depends on nothing but the whole text.
 
-    Every row gets one, whatever its id. A null or empty text has no cue, and so the lowest score that the model gives.
+    Every row gets one, whatever its id and however long its text, so repeated rows score alike. A null or empty text
+    has no cue, and so the model's lowest score. Other columns pass through, and an empty table gives no rows.
     """
     use_small_batches(documents.sparkSession)
     return documents.withColumn(into, batched(model.scores, "double")(text_bytes()))

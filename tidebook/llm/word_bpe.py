@@ -21,7 +21,7 @@ _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class WordTokenizer:
-    """Read on the driver from its JSON file; it travels to the tasks with their code."""
+    """Read once from its JSON file; it travels to the tasks with their code."""
 
     def __init__(self, path: str) -> None:
         description = read_description(path)
