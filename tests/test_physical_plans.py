@@ -9,8 +9,7 @@ from io import StringIO
 import pytest
 
 from tests.support import assert_same_rows, duck
-from tidebook.operators.joins import sift
-from tidebook.operators.parsing import parse_lines, settled_rows, unsettled_places
+from tidebook.operators.parsing import conflicting_keys, parse_lines, rejected_lines, settled_rows
 from tidebook.plans.maintenance import LedgerStore
 from tidebook.queries import audits, audits_sql, baselines, features, flows, maintenance, maintenance_sql
 from tidebook.queries.common import training_rows
@@ -126,7 +125,7 @@ def test_a_load_shuffles_the_text_of_no_line_that_it_loads(session, odd_folder):
     lines = read_line_table(session, odd_folder, "ledger_csv")
     parsed = materialize(parse_lines(lines, LEDGER), "parsed")
     rows = settled_rows(parsed, LEDGER)
-    unsettled = unsettled_places(parsed, materialize(rows, "rows"), LEDGER)
-    assert "line_text" not in explained(rows) + explained(unsettled)
-    fetch = explained(sift(lines, materialize(unsettled, "places")))
+    conflicts = conflicting_keys(parsed, materialize(rows, "rows"), LEDGER)
+    assert "line_text" not in explained(rows) + explained(conflicts)
+    fetch = explained(rejected_lines(lines, parsed, materialize(conflicts, "conflicts"), LEDGER))
     assert re.search(r"Exchange hashpartitioning\(file_name.*\n.*line_text.*\n.*BroadcastHashJoin.*sieve_bits", fetch)

@@ -21,6 +21,8 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
 # A file is joined in stretches of this many lines, so that a huge one is shared among many tasks.
 _STRETCH_LINES = 1 << 20
+# Likewise, the lines of one key are joined in up to this many tasks.
+_SALTS = 1024
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -55,19 +57,15 @@ def settled_rows(parsed: DataFrame, table: Table) -> DataFrame:
     return bounds.where("lines = 1 OR low = high").select(*table.key, "low.*").select(*table.columns)
 
 
-def unsettled_places(parsed: DataFrame, settled: DataFrame, table: Table) -> DataFrame:
-    """The file name and line number of each well-formed line whose key is not among the stored `settled` rows.
-
-    The join carries keys and places only. Both sides come straight from storage, so adaptive execution is free to
-    split a crowded key.
-    """
-    return typed_rows(parsed, table).join(settled, list(table.key), "left_anti").select(*RAW_LINES.key)
+def conflicting_keys(parsed: DataFrame, settled: DataFrame, table: Table) -> DataFrame:
+    """The keys of well-formed lines that are not among the stored `settled` rows, once for each salt of their lines."""
+    return _salted_keys(parsed, table).drop(*RAW_LINES.key).distinct().join(settled, list(table.key), "left_anti")
 
 
-def rejected_lines(lines: DataFrame, parsed: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """The malformed lines, and those at the stored places `unsettled`, whose text is fetched from the raw lines."""
-    conflicting = sift(lines, unsettled).selectExpr("*", "'key_conflict' AS reason")
-    return malformed_lines(parsed).unionByName(conflicting)
+def rejected_lines(lines: DataFrame, parsed: DataFrame, conflicts: DataFrame, table: Table) -> DataFrame:
+    """The malformed lines, and those of the stored `conflicting_keys`, whose text is fetched from the raw lines."""
+    places = sift(_salted_keys(parsed, table), conflicts).select(*RAW_LINES.key)
+    return malformed_lines(parsed).unionByName(sift(lines, places).selectExpr("*", "'key_conflict' AS reason"))
 
 
 def file_verdicts(parsed: DataFrame, table: Table) -> DataFrame:
@@ -92,3 +90,8 @@ def of_accepted_files(rows: DataFrame, verdicts: DataFrame, on: Sequence[str] =
     accepted = verdicts.where("accepted").selectExpr(*on, stretches)
     placed = rows.selectExpr("*", f"line_no div {_STRETCH_LINES} AS stretch")
     return placed.join(accepted, [*on, "stretch"], "left_semi").select(*rows.columns)
+
+
+def _salted_keys(parsed: DataFrame, table: Table) -> DataFrame:
+    salt = f"pmod(xxhash64(file_name, line_no div {_STRETCH_LINES}), {_SALTS}) AS salt"
+    return typed_rows(parsed, table).selectExpr(*RAW_LINES.key, *table.key, salt)

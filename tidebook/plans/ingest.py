@@ -14,6 +14,7 @@ from tidebook.config import TIMELINE, Timeline
 from tidebook.functions.sql import aggregates
 from tidebook.operators.joins import union_all
 from tidebook.operators.parsing import (
+    conflicting_keys,
     file_verdicts,
     malformed_lines,
     of_accepted_files,
@@ -21,7 +22,6 @@ from tidebook.operators.parsing import (
     rejected_lines,
     settled_rows,
     typed_rows,
-    unsettled_places,
 )
 from tidebook.operators.quality import require_unique_key, table_summary
 from tidebook.schemas import HOLIDAYS, RAW_LINES, Table
@@ -130,8 +130,8 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, name: str) -> Load:
     table = BASE_TABLES[name]
     with staged(parse_lines(_on_every_core(lines), table), "parsed_lines") as parsed:
         stored = warehouse.write(name, settled_rows(parsed, table))
-        with staged(unsettled_places(parsed, stored, table), "unsettled_places") as unsettled:
-            quarantine = warehouse.write(f"{name}_quarantine", rejected_lines(lines, parsed, unsettled))
+        with staged(conflicting_keys(parsed, stored, table), "conflicting_keys") as conflicts:
+            quarantine = warehouse.write(f"{name}_quarantine", rejected_lines(lines, parsed, conflicts, table))
     load = Load(stored, quarantine, stored.count())
     logger.info("loaded %d rows into %s", load.row_count, name)
     return load
