@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tidebook.session import side_by_side
+from tidebook.session import shuffle_width, side_by_side
 from tidebook.sources import files
 
 _COMPLETE = "_SUCCESS"
@@ -65,9 +65,12 @@ class Warehouse:
         return self.read(name, rows.schema)
 
     def write_bucketed(self, name: str, rows: DataFrame, by: Sequence[str]) -> None:
-        """Replace the table with `rows`, hashed on the columns `by` into one sorted file per shuffle partition."""
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = self.writer(rows.repartition(buckets, *by)).bucketBy(buckets, *by).sortBy(*by)
+        """Replace the table with `rows`, hashed on the columns `by` into as many buckets as a shuffle has partitions.
+
+        A task writes a file for each bucket that it has rows of, so `rows` should be partitioned on `by` already.
+        """
+        buckets = shuffle_width(self.spark)
+        writer = self.writer(rows).bucketBy(buckets, *by).sortBy(*by)
         with self._passing_entry() as entry:
             writer.saveAsTable(entry, "parquet", path=files.absolute(self.spark, self.path(name)))
         files.write_text(self.spark, f"{self.path(name)}/{_BUCKETS}", str(buckets))
