@@ -24,6 +24,8 @@ from tidebook.models.arrays import to_matrix, to_vector
 from tidebook.models.trees import BoostedTrees, export_trees
 from tidebook.sources.scratch import checkpointed
 
+# What one task may spend on split histograms. Several fits run side by side, and must fit a default heap.
+_HISTOGRAM_MB = 48
 # Partial sums are added in sorted order, so that their total does not depend on which task finishes first.
 _REPEATABLE_TOTAL = "aggregate(array_sort(collect_list(total)), 0D, (sum, part) -> sum + part)"
 
@@ -46,6 +48,7 @@ def split_learner(settings: TreeSettings, trees: int, earlier_trees: int = 0) ->
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         subsamplingRate=settings.row_fraction,
         maxBins=settings.max_bins,
+        maxMemoryInMB=_HISTOGRAM_MB,
         seed=settings.seed + earlier_trees,
     )
 

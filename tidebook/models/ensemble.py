@@ -40,7 +40,7 @@ _ALONE: dict[str, Weights] = {"a": (10, 0, 0), "b": (0, 10, 0), "ridge": (0, 0,
 
 # A fit is spread over up to eight small partitions, and beyond that over partitions of about 200 MB.
 _SMALL_PARTITIONS = 8
-_SMALL_PARTITION_ROWS = 50_000
+_SMALL_PARTITION_ROWS = 25_000
 _FULL_PARTITION_ROWS = 400_000
 
 
