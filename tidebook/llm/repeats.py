@@ -28,7 +28,7 @@ from tidebook.llm.frames import Store, batched, lookup, spare_name, store, use_s
 from tidebook.llm.suffixes import anchor_runs, equal_suffixes
 
 _SPANS = "array<struct<start: int, end: int>>"
-_RUNS = "doc_id bigint, text_hash bigint, anchor bigint, start int, windows int, copy int, recurs boolean"
+_RUNS = "doc_id bigint, text_hash bigint, anchor bigint, start int, windows int, announced boolean, recurs boolean"
 _STRETCHES = "document struct<doc_id: bigint, text_hash: bigint>, start int, end int"
 
 
@@ -78,26 +78,28 @@ def repeated_spans(documents: DataFrame, window: int = 100, bucket_runs: int = 1
 def _unsettled_runs(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the `runs` that may hold or match a repeat."""
     runs = texts.select("document.*", "bytes").mapInArrow(partial(_find_runs, window), _RUNS)
-    same_anchor = Window.partitionBy("anchor", "copy")
+    salt = F.when(~F.col("announced"), F.xxhash64("doc_id", "text_hash", "start"))
+    same_anchor = Window.partitionBy("anchor", salt)
     unsettled = runs.withColumn("met", F.count("*").over(same_anchor) > 1).where("recurs OR met")
     by_document = unsettled.groupBy(F.struct("doc_id", "text_hash").alias("document"))
     return by_document.agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("runs"))
 
 
 def _find_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`copy` numbers a batch's runs of one anchor, so that a common anchor sends a task only one run per batch."""
+    """Of the runs whose anchor a task sees recur, only one is `announced` to the other tasks' runs of that anchor."""
+    common = np.empty(0, dtype=np.int64)
     for batch in batches:
         per_text = [anchor_runs(text, window) for text in batch["bytes"].to_pylist()]
         anchors, starts, windows, periodic = np.concatenate(per_text, axis=1)
         owners = np.repeat(np.arange(len(per_text)), [runs.shape[1] for runs in per_text])
-        order = np.argsort(anchors)
-        sizes = np.diff(np.flatnonzero(changes(anchors[order])), append=len(order))
-        copies, recurs = np.empty(len(order), dtype=np.int32), periodic.astype(bool)
-        copies[order] = ranges(np.zeros_like(sizes), sizes)
-        recurs[order] |= np.repeat(sizes > 1, sizes)
+        distinct, first, which, sizes = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
+        known, announced = np.isin(distinct, common, assume_unique=True), np.zeros(len(anchors), dtype=bool)
+        announced[first[~known]] = True
+        recurring = known | (sizes > 1)
+        common, recurs = distinct[recurring], recurring[which] | (periodic > 0)
         origin = {name: batch[name].take(owners) for name in ("doc_id", "text_hash")}
         place = {"anchor": anchors, "start": starts.astype(np.int32), "windows": windows.astype(np.int32)}
-        yield pa.record_batch({**origin, **place, "copy": copies, "recurs": recurs})
+        yield pa.record_batch({**origin, **place, "announced": announced, "recurs": recurs})
 
 
 def _earliest(runs: DataFrame) -> DataFrame:
