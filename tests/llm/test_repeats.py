@@ -80,6 +80,13 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, no_broadca
     assert_matches_brute_force(remove_repeats(documents(spark, rows), window=14, bucket_runs=5), rows, 14)
 
 
+def test_repeats_are_found_across_tiny_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = [(key, f"{prose(key % 2, 6)} {prose(key, 5)} {prose(key % 19, 6)}") for key in range(40)]
+    assert_matches_brute_force(remove_repeats(documents(session, rows), window=20), rows, 20)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

@@ -77,7 +77,9 @@ def repeated_spans(documents: DataFrame, window: int = 100, bucket_runs: int = 1
 
 def _unsettled_runs(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the `runs` that may hold or match a repeat."""
-    runs = texts.select("document.*", "bytes").mapInArrow(partial(_find_runs, window), _RUNS)
+    # Where a run is sent depends on its batch. Sorting makes a task that is run again cut the same batches.
+    in_order = texts.select("document.*", "bytes").sortWithinPartitions("doc_id", "text_hash")
+    runs = in_order.mapInArrow(partial(_find_runs, window), _RUNS)
     salt = F.when(~F.col("announced"), F.xxhash64("doc_id", "text_hash", "start"))
     same_anchor = Window.partitionBy("anchor", salt)
     unsettled = runs.withColumn("met", F.count("*").over(same_anchor) > 1).where("recurs OR met")
