@@ -42,7 +42,9 @@ def awkward_texts():
 @pytest.mark.parametrize(
     ("kind", "name"), [(ByteTokenizer, queries.BYTE_TOKENIZER), (WordTokenizer, queries.WORD_TOKENIZER)]
 )
-def test_ids_equal_the_librarys(kind, name):
+@pytest.mark.parametrize("stretch_length", [2, 10_000])
+def test_ids_equal_the_librarys(kind, name, stretch_length, monkeypatch):
+    monkeypatch.setattr("tidebook.llm.documents._STRETCH_LENGTH", stretch_length)
     texts, path = awkward_texts(), tokenizer_file(name)
     expected = [encoding.ids for encoding in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     for text, mine, theirs in zip(texts, kind(path).encode(pa.array(texts)).to_pylist(), expected, strict=True):

@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from typing import AnyStr
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.frames import broadcast_if_small, spare_name, store
 
+_STRETCH_LENGTH = 1 << 16
+_SPACE_AFTER_WORD = r"(?<=\S) "
+
+
+def stretches(text: AnyStr) -> Iterator[AnyStr]:
+    """A whole text in consecutive parts that end with a word, so that a huge one is never one list of words."""
+    pattern, start = _SPACE_AFTER_WORD if isinstance(text, str) else _SPACE_AFTER_WORD.encode(), 0
+    while len(text) > start + _STRETCH_LENGTH and (cut := re.compile(pattern).search(text, start + _STRETCH_LENGTH)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
 
 def text_bytes() -> Column:
     """The text as UTF-8 bytes; none for a null."""

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Regex, normalizers
 
 from tidebook.llm.arrays import list_array, offsets, ranges
+from tidebook.llm.documents import stretches
 
 # Longer fragments are merged one by one with a heap, since a dense pass per merge is quadratic in their length.
 _LONGEST_DENSE_FRAGMENT = 96
@@ -80,10 +81,8 @@ class SpecialTokens:
         """The ids of each split text. Every distinct piece of the batch is encoded only once."""
         per_text = []
         for parts in split_texts:
-            pieces = find_pieces(parts[0])
-            for special, ordinary in zip(parts[1::2], parts[2::2], strict=True):
-                pieces += [special, *find_pieces(ordinary)]
-            per_text.append(pa.array(pieces, pa.string()))
+            per_part = ([[part]] if at % 2 else map(find_pieces, stretches(part)) for at, part in enumerate(parts))
+            per_text.append(pa.concat_arrays([pa.array(pieces, pa.string()) for part in per_part for pieces in part]))
         coded = pa.concat_arrays([pa.array(self.ids.keys(), pa.string()), *per_text]).dictionary_encode()
         specials = list_array(pa.array(self.ids.values(), pa.int32()), [1] * len(self.ids))
         known = pa.concat_arrays([specials, encode_pieces(coded.dictionary[len(specials) :])])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -12,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import joined_lists, list_array
-from tidebook.llm.documents import text_bytes
+from tidebook.llm.arrays import changes, joined_lists, list_array
+from tidebook.llm.documents import stretches, text_bytes
 from tidebook.llm.frames import batched, spare_name, use_small_batches, workspace
 from tidebook.llm.learning import known_labels, sample_ids, texts_of
 from tidebook.llm.network import Network, fit_network
@@ -123,14 +124,15 @@ def pooled_features(word_vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
             followers = (vectors[lag : lag + _WORDS_AT_ONCE] for lag in _ECHO_LAGS)
             echoes += [np.vdot(vectors[: len(later)], later) for later in followers]
         weight = len(rows) + _NEUTRAL_WORDS
-        repeated = len(rows) - len(set(rows.tolist()))
+        repeated = len(rows) - np.count_nonzero(changes(np.sort(rows)))
         pooled[:DIMENSIONS] = total / weight
         pooled[DIMENSIONS:] = [*echoes / weight, np.linalg.norm(total) / weight, repeated / weight, np.log(weight) / 10]
     return features
 
 
 def _word_rows(text: bytes) -> np.ndarray:
-    return np.fromiter(map(crc32, _WORDS.findall(text)), dtype=np.int64) % WORD_ROWS
+    words = chain.from_iterable(map(_WORDS.findall, stretches(text)))
+    return np.fromiter(map(crc32, words), dtype=np.int64) % WORD_ROWS
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

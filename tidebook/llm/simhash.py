@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from tidebook.llm.arrays import whole_groups
 from tidebook.llm.bit_slices import bits_of, close_pairs
 from tidebook.llm.components import component_roots, unite
-from tidebook.llm.documents import document_key, keep_documents, row_key, text_bytes
+from tidebook.llm.documents import document_key, keep_documents, row_key, stretches, text_bytes
 from tidebook.llm.frames import Store, batched, lookup, store, use_small_batches, workspace
 
 _SEED = 42
@@ -33,8 +33,10 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     Words are separated by ASCII white space, and A to Z count as lower case. A text with too few words is one
     shingle, and one without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False))
+    words = chain.from_iterable(map(bytes.split, stretches(text.lower())))
+    opening = list(islice(words, shingle_words))
+    staggered = (islice(copy, skip, None) for skip, copy in enumerate(tee(chain(opening, words), len(opening))))
+    shingles = map(b" ".join, zip(*staggered, strict=False))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), dtype=np.uint64)
     votes = np.zeros(64, dtype=np.int64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):

@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import joined_lists
-from tidebook.llm.documents import text_bytes
+from tidebook.llm.documents import stretches, text_bytes
 from tidebook.llm.frames import batched, use_small_batches, workspace
 from tidebook.llm.learning import Adam, known_labels, sample_ids, sigmoid, texts_of
 
@@ -119,7 +120,7 @@ def minimize_risk(
 
 
 def _terms(text: bytes) -> set[bytes]:
-    words = set(text.translate(_FOLDED).split())
+    words = set(chain.from_iterable(map(bytes.split, stretches(text.translate(_FOLDED)))))
     return words.union([word[:_STEM_BYTES] + b"-" for word in words if len(word) >= _STEM_BYTES])
 
 
