@@ -5,8 +5,8 @@ but the first of each tied group are repeats. Sending every suffix to a sorter w
 so the first digit is the window's anchor, which whole runs of neighbouring windows share:
 
 1. Runs are shuffled by anchor without their text. One whose anchor occurs nowhere else is settled.
-2. The others fetch their bytes, and of identical runs only the earliest goes on.
-3. Each anchor's suffixes are radix-sorted. An anchor with too many runs is dealt out window by window instead.
+2. The others fetch their bytes and meet again. An anchor with too many runs is dealt out window by window.
+3. Of identical runs only the earliest goes on, and each anchor's suffixes are radix-sorted.
 4. What was not settled in step 1, and is not the first of a group in step 3, is a repeat.
 
 Hashes only decide where a suffix is sorted. Whether two are equal is always decided on their bytes.
@@ -61,9 +61,9 @@ def repeated_spans(documents: DataFrame, window: int = 100, bucket_runs: int = 1
         unsettled = keep(_unsettled_runs(texts, window))
         runs = texts.join(unsettled, "document").select("document", "bytes", F.inline("runs"))
         run_bytes = F.substring("bytes", F.col("start") + 1, F.col("windows") + (window - 1))
-        distinct = keep(_earliest(runs.withColumn("bytes", run_bytes)))
+        fetched = keep(runs.select("anchor", run_bytes.alias("bytes"), "document", "start"))
 
-        buckets = _split_crowded(distinct, window, bucket_runs, keep).repartition("anchor")
+        buckets = _split_crowded(fetched, window, bucket_runs, keep).repartition("anchor")
         in_order = buckets.sortWithinPartitions("anchor", F.col("document.doc_id").isNull(), "document", "start")
         firsts = in_order.mapInArrow(partial(_first_occurrences, window), _STRETCHES)
 
@@ -116,7 +116,7 @@ def _split_crowded(runs: DataFrame, window: int, bucket_runs: int, keep: Store)
     crowded = keep(runs.groupBy("anchor").count().where(F.col("count") > bucket_runs))
     counted = lookup(runs, crowded, "anchor", spread="document")
     shifts = F.explode(F.sequence(F.lit(0), F.length("bytes") - window))
-    shifted = counted.where("count IS NOT NULL").withColumn("shift", shifts)
+    shifted = _earliest(counted.where("count IS NOT NULL")).withColumn("shift", shifts)
     alone = F.substring("bytes", F.col("shift") + 1, F.lit(window))
     windows = shifted.withColumns({"anchor": F.xxhash64(alone), "bytes": alone, "start": F.expr("start + shift")})
     return counted.where("count IS NULL").drop("count").unionByName(_earliest(windows))
@@ -124,7 +124,9 @@ def _split_crowded(runs: DataFrame, window: int, bucket_runs: int, keep: Store)
 
 def _first_occurrences(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From runs sorted by anchor and place, the stretches of starts whose window has not been seen before."""
-    for batch in whole_groups(batches, "anchor"):
+    for runs in whole_groups(batches, "anchor"):
+        _, earliest = np.unique(runs["bytes"].dictionary_encode().indices.to_numpy(), return_index=True)
+        batch = runs.take(np.sort(earliest))
         data, lengths = joined_bytes(batch["bytes"])
         windows = lengths - window + 1
         owners = np.repeat(np.arange(len(windows)), windows)
