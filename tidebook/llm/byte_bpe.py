@@ -22,7 +22,7 @@ _PLAIN_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex"
 
 
 class ByteTokenizer:
-    """A byte-level BPE tokenizer, read on the driver from its JSON file; it travels to the tasks with their code."""
+    """A byte-level BPE tokenizer, read once from its JSON file; it travels to the tasks with their code."""
 
     def __init__(self, path: str) -> None:
         description = read_description(path)
@@ -79,10 +79,13 @@ def encode_documents(documents: DataFrame, tokenizer: ByteTokenizer) -> DataFram
     """Add `ids` (array<int>), the encoding of the whole text, without truncation, padding or added tokens.
 
     A special token's string in a text becomes its id. A null or empty text has no ids. Each row is encoded on its
-    own, without a shuffle, so null ids and repeated rows need no rule.
+    own, without a shuffle, so null ids and repeated rows need no rule. Other columns pass through, and no rows give
+    no rows.
     """
     use_small_batches(documents.sparkSession)
-    return documents.withColumn("ids", batched(tokenizer.encode, "array<int>")(whole_text()))
+    # Marked as not deterministic, or the optimizer would encode a text again for every later function of its ids.
+    encode = batched(tokenizer.encode, "array<int>").asNondeterministic()
+    return documents.withColumn("ids", encode(whole_text()))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
