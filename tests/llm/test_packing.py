@@ -79,6 +79,11 @@ def test_a_last_sequence_of_a_power_of_two_is_not_padded(spark, tokenizer):
     assert assemble_sequences(pieces, pad_id=0).collect() == [(0, [70_000, 70_000], 2, [1, 2], [0, 1])]
 
 
+def test_a_document_of_very_many_pieces_is_not_copied_for_each(spark, tokenizer):
+    pieces = pack_documents(documents(spark, [(1, "word " * 1_000_000)]), tokenizer, end_id=1, sequence_length=16)
+    assert pieces.selectExpr("count(*)", "sum(size(ids))").first() == (62_501, 1_000_001)
+
+
 def test_no_documents_give_no_pieces(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer, end_id=1).collect() == []
 

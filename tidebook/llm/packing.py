@@ -10,11 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import changes, joined_bytes, joined_lists, list_array, offsets
 from tidebook.llm.documents import row_key, text_hash, whole_text
+from tidebook.llm.expressions import let
 from tidebook.llm.frames import batched, store, totals_before, use_small_batches
 from tidebook.llm.hilbert import hilbert_keys
 from tidebook.llm.word_bpe import WordTokenizer
@@ -64,22 +65,21 @@ def pack_documents(
     along_curve = totals_before(tokenized.drop("packed_ids"), order, {"position": F.col("doc_tokens")})
     placed = tokenized.join(along_curve.select("row_key", "position"), "row_key")
 
-    touched = f"sequence(position div {sequence_length}, (position + doc_tokens - 1) div {sequence_length})"
-    sequence_start = F.col("sequence_id") * sequence_length - F.col("position")
-    start = F.greatest(sequence_start, F.lit(0))
-    length = F.least(sequence_start + sequence_length, "doc_tokens") - start
-    first_byte, byte_count = ((ids * id_type.itemsize).cast("int") for ids in (start, length))
-    piece = F.substring("packed_ids", first_byte + 1, byte_count)
-    return placed.withColumn("sequence_id", F.explode(F.expr(touched))).select(
-        "doc_id",
-        start.alias("start"),
-        length.alias("length"),
-        "doc_tokens",
-        "sequence_id",
-        (start - sequence_start).alias("offset"),
-        "curve_key",
-        batched(partial(_unpack, id_type), "array<int>")(piece).alias("ids"),
-    )
+    def piece(packed_ids: Column, sequence_id: Column) -> Column:
+        sequence_start = sequence_id * sequence_length - F.col("position")
+        start = F.greatest(sequence_start, F.lit(0))
+        length = F.least(sequence_start + sequence_length, "doc_tokens") - start
+        skipped, taken = ((ids * id_type.itemsize).cast("int") for ids in (start, length))
+        fields = {"start": start, "length": length, "sequence_id": sequence_id, "offset": start - sequence_start}
+        fields["packed"] = F.substring(packed_ids, skipped + 1, taken)
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    # A document is cut before it becomes many rows, so that no piece carries all of its ids.
+    touched = F.expr(f"sequence(position div {sequence_length}, (position + doc_tokens - 1) div {sequence_length})")
+    pieces = let(F.col("packed_ids"), lambda packed_ids: F.transform(touched, lambda at: piece(packed_ids, at)))
+    ids = batched(partial(_unpack, id_type), "array<int>")("packed").alias("ids")
+    cut = placed.select("doc_id", "doc_tokens", "curve_key", F.inline(pieces))
+    return cut.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "curve_key", ids)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:

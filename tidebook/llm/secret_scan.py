@@ -7,7 +7,7 @@ then runs on its candidates alone; a rule without mandatory trigrams runs on eve
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.documents import text_hash, whole_text
+from tidebook.llm.expressions import let, running
 from tidebook.llm.frames import broadcast_if_small, spare_name, store
 from tidebook.llm.trigram_query import ANY_TEXT, Query, can_match_nothing, trigram_query
 
@@ -146,7 +147,7 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     lengths = F.transform(F.regexp_extract_all(text, pattern, 0), lambda match: F.length(match))
     steps = F.zip_with(F.split(text, rule.pattern), lengths, lambda gap, length: F.length(gap) + length)
     matches = F.arrays_zip(
-        _running(steps, lambda earlier, step: earlier + step).alias("end"),
+        running(steps, lambda earlier, step: earlier + step).alias("end"),
         lengths.alias("length"),
         F.regexp_extract_all(text, pattern, rule.group).alias("value"),
     )
@@ -156,27 +157,9 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     ).cast(_SPANS)
 
 
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of a non-empty array, by doubling; appending one at a time would be quadratic."""
-
-    def reach_back(sofar: Column, level: Column) -> Column:
-        step = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sofar, lambda own, at: F.when(at >= step, combine(sofar[at - step], own)).otherwise(own))
-
-    def scan(array: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array)).cast("int")), array, reach_back)
-
-    return _let(values.cast("array<int>"), scan)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it; inside a lambda Spark would evaluate it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _masked(text: Column, spans: Column, marker: str) -> Column:
     """The gaps between spans, joined by the marker. They are cut from UTF-32, where an offset needs no scan."""
-    starts = F.concat(F.array(F.lit(0)), _running(spans["end"], F.greatest))
+    starts = F.concat(F.array(F.lit(0)), running(spans["end"], F.greatest))
     ends = F.concat(spans["start"], F.array(F.length(text)))
     gaps = F.filter(
         F.arrays_zip(starts.alias("start"), ends.alias("end")),
@@ -189,5 +172,5 @@ def _masked(text: Column, spans: Column, marker: str) -> Column:
         piece = F.substring(wide, 4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
         return F.decode(F.concat(mark, piece), "UTF-32")
 
-    pieces = _let(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))
+    pieces = let(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))
     return F.array_join(pieces, marker)
