@@ -52,9 +52,9 @@ def _write(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand Python 8 MB at a time unless the session says otherwise: a task's working arrays are many times that."""
+    """Hand Python 2 MB at a time unless the session says otherwise: a task's working arrays are many times that."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def batched(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
