@@ -117,6 +117,29 @@ def test_boosting_fits_each_tree_once_until_the_patience_runs_out(spark, points,
     assert set(files.list_names(spark, spark.sparkContext.getCheckpointDir())) <= set(checkpoints)
 
 
+def test_a_count_that_arrives_in_steps_gives_the_same_trees_and_no_spare_one(spark, points, monkeypatch):
+    examples, settings = as_examples(spark, *points), TreeSettings(max_depth=2, row_fraction=0.8, trees_per_pass=2)
+    expected = boosting.fit_trees(examples, settings, 5)
+    monkeypatch.setattr(boosting, "split_learner", Mock(wraps=boosting.split_learner))
+    passes_done = []
+
+    def counts():
+        for count in (1, 3, 3, 5):
+            yield count
+            passes_done.append(boosting.split_learner.call_count)
+
+    trees = boosting.fit_trees(examples, settings, counts())
+    assert passes_done == [0, 1, 1, 2]
+    assert [call.args[1:] for call in boosting.split_learner.call_args_list] == [(2, 0), (2, 2), (1, 4)]
+    assert trees.predict(points[0]).tolist() == expected.predict(points[0]).tolist()
+
+
+def test_a_failed_validation_ends_the_refits_that_wait_for_it(spark, points, monkeypatch):
+    monkeypatch.setattr(ensemble, "validate", Mock(side_effect=RuntimeError("validation failed")))
+    with pytest.raises(RuntimeError, match="validation failed"):
+        ensemble.validate_and_refit(as_examples(spark, *points).selectExpr("*", "'redeem' AS target"), SMALL)
+
+
 def test_no_rows_give_models_that_predict_zero(training):
     nothing = ensemble.pinned_examples(training.limit(0), BY_CITY, TIMELINE)
     validation, models = ensemble.validate_and_refit(nothing, SMALL)

@@ -7,7 +7,8 @@ each tree in turn the leaf values that are right after all trees before it, so e
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -53,48 +54,59 @@ def split_learner(settings: TreeSettings, trees: int, earlier_trees: int = 0) ->
     )
 
 
-def boost(examples: DataFrame, settings: TreeSettings, round_limit: int) -> Iterator[BoostedTrees]:
-    """Ever longer models of one target's examples, each continuing the one before, up to `round_limit` trees.
+def boost(examples: DataFrame, settings: TreeSettings, needed: Iterable[int]) -> Iterator[BoostedTrees]:
+    """Ever longer models of one target's examples, each continuing the one before.
+
+    `needed` gives numbers of trees that never fall, and the last is the final model's. The others only let boosting
+    begin before that number is known; they do not change a tree.
 
     The first tree also carries the mean label, from which boosting starts. Without any rows the model predicts 0.
     Residuals are kept in a reliable checkpoint, which is removed as soon as the next one stands.
     """
+    lengths = _lengths_after_passes(needed, settings.trees_per_pass)
     if examples.isEmpty():
-        yield BoostedTrees.blank(round_limit, depth=0)
+        yield from (BoostedTrees.blank(length, depth=0) for length in lengths)
         return
-    model, residuals = BoostedTrees.blank(0, settings.max_depth), examples.select("label", "features")
+    model = trees = BoostedTrees.blank(0, settings.max_depth)
+    residuals = examples.select("label", "features")
     with ExitStack() as current:
-        while True:
-            learner = split_learner(settings, min(settings.trees_per_pass, round_limit - model.rounds), model.rounds)
+        for length in lengths:
+            if trees.rounds:
+                with current.pop_all():
+                    residuals = current.enter_context(checkpointed(_less_predictions(residuals, trees)))
+            learner = split_learner(settings, length - model.rounds, model.rounds)
             splits = export_trees(learner.fit(residuals.withColumn("features", array_to_vector("features"))))
             trees = _with_leaf_values(residuals, splits, settings.learning_rate, from_mean=not model.rounds)
             model = model.followed_by(trees)
             yield model
-            if model.rounds == round_limit:
-                return
-            with current.pop_all():
-                residuals = current.enter_context(checkpointed(_less_predictions(residuals, trees)))
 
 
-def fit_trees(examples: DataFrame, settings: TreeSettings, rounds: int) -> BoostedTrees:
-    """Fit exactly `rounds` trees to one target's examples."""
-    with closing(boost(examples, settings, rounds)) as models:
-        return next(model for model in models if model.rounds == rounds)
+def fit_trees(examples: DataFrame, settings: TreeSettings, rounds: int | Iterable[int]) -> BoostedTrees:
+    """Fit exactly `rounds` trees to one target's examples. The number may also arrive in steps, as for `boost`."""
+    return deque(boost(examples, settings, rounds if isinstance(rounds, Iterable) else [rounds]), maxlen=1).pop()
 
 
 def fit_with_early_stopping(
-    train: DataFrame, valid: DataFrame, settings: TreeSettings, round_limit: int, patience: int
+    train: DataFrame,
+    valid: DataFrame,
+    settings: TreeSettings,
+    round_limit: int,
+    patience: int,
+    report_best: Callable[[int], None] | None = None,
 ) -> StoppedFit:
     """Boost until the validation error has not improved for `patience` trees, or until `round_limit`.
 
     The validation rows are scored only when the model has become long enough for the patience to have run out.
+    Each time, `report_best` hears the best number of trees so far, which never falls.
     """
     best = 1
-    with closing(boost(train, settings, round_limit)) as models:
+    with closing(boost(train, settings, [round_limit])) as models:
         for model in models:
             if model.rounds >= min(best + patience, round_limit):
                 errors = error_curve(valid, model)
                 best = best_round(errors, patience)
+                if report_best:
+                    report_best(best)
                 if model.rounds >= best + patience:
                     break
     return StoppedFit(model.first(best), tuple(errors[: best + patience]))
@@ -130,6 +142,17 @@ def best_round(errors: Sequence[float], patience: int) -> int:
     return best + 1
 
 
+def _lengths_after_passes(needed: Iterable[int], trees_per_pass: int) -> Iterator[int]:
+    """Full passes as soon as all their trees are known to be needed, and at the end a short one for the rest."""
+    length = count = 0
+    for count in needed:
+        while length + trees_per_pass <= count:
+            length += trees_per_pass
+            yield length
+    if length < count:
+        yield count
+
+
 def _with_leaf_values(residuals: DataFrame, trees: BoostedTrees, learning_rate: float, from_mean: bool) -> BoostedTrees:
     """Let each leaf take the learning rate of the mean residual that all trees before its own have left there."""
     shared_rows, totals = _leaf_statistics(residuals, trees)

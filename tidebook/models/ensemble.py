@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from queue import SimpleQueue
 from typing import Any
 
 import numpy as np
@@ -30,6 +31,8 @@ logger = logging.getLogger(__name__)
 
 # Member -> target -> fitted model.
 Models = Mapping[str, Mapping[str, BoostedTrees | Ridge]]
+# Called with a member, a target and the best number of trees so far.
+Progress = Callable[[str, str, int], None]
 
 TREE_MEMBERS = ("a", "b")
 MEMBERS = (*TREE_MEMBERS, "ridge")
@@ -80,15 +83,19 @@ def pinned_examples(training: DataFrame, keys: Sequence[str], timeline: Timeline
     return union_all(side_by_side(training.sparkSession, {target: partial(pin, target) for target in TARGETS}).values())
 
 
+def log_progress(member: str, target: str, rounds: int) -> None:
+    logger.info("member %s predicts %s best with %d trees so far", member, target, rounds)
+
+
 def stop_trees_early(
-    rows: DataFrame, settings: ModelSettings, members: Sequence[str] = TREE_MEMBERS
+    rows: DataFrame, settings: ModelSettings, members: Sequence[str] = TREE_MEMBERS, progress: Progress = log_progress
 ) -> dict[tuple[str, str], StoppedFit]:
     """(Member, target) -> its fit on the training rows, stopped on the validation rows. The fits run side by side."""
 
     def fit(member: str, target: str) -> StoppedFit:
         train, valid = (rows.where(f"target = '{target}' AND {split}") for split in (IS_TRAIN, IS_VALID))
-        learner = settings.tree_members[member]
-        return fit_with_early_stopping(train, valid, learner, settings.round_limit, settings.patience)
+        learner, report_best = settings.tree_members[member], partial(progress, member, target)
+        return fit_with_early_stopping(train, valid, learner, settings.round_limit, settings.patience, report_best)
 
     jobs = {(member, target): partial(fit, member, target) for member in members for target in TARGETS}
     return side_by_side(rows.sparkSession, jobs)
@@ -113,10 +120,10 @@ def predict_members(rows: DataFrame, models: Models) -> DataFrame:
     return rows.mapInArrow(predict, schema)
 
 
-def validate(rows: DataFrame, settings: ModelSettings) -> Validation:
+def validate(rows: DataFrame, settings: ModelSettings, progress: Progress = log_progress) -> Validation:
     """Fit all six models on the training rows, and let the validation rows choose the tree counts and the weights."""
-    jobs = {"trees": partial(stop_trees_early, rows, settings), "moments": partial(example_moments, rows)}
-    fitted = side_by_side(rows.sparkSession, jobs)
+    trees = partial(stop_trees_early, rows, settings, progress=progress)
+    fitted = side_by_side(rows.sparkSession, {"trees": trees, "moments": partial(example_moments, rows)})
     models = _by_member({name: fit.trees for name, fit in fitted["trees"].items()})
     models["ridge"] = fit_ridge(fitted["moments"], ["train"], settings.ridge_penalty)
 
@@ -133,13 +140,32 @@ def validate(rows: DataFrame, settings: ModelSettings) -> Validation:
 
 
 def validate_and_refit(rows: DataFrame, settings: ModelSettings) -> tuple[Validation, Models]:
-    """`validate`, then fit all six models again on training and validation rows, with the chosen tree counts."""
-    validation = validate(rows, settings)
-    refits = {
-        (member, target): partial(fit_trees, rows.where(f"target = '{target}'"), settings.tree_members[member], rounds)
-        for (member, target), rounds in validation.rounds.items()
-    }
-    models = _by_member(side_by_side(rows.sparkSession, refits))
+    """`validate`, and fit all six models again on training and validation rows, with the chosen tree counts.
+
+    A best tree count can only rise, so each refit follows its validation fit as far as the best count so far instead
+    of waiting for it to end. It grows the same trees as it would afterwards, and none that is not kept.
+    """
+    best_counts = {(member, target): SimpleQueue() for member in TREE_MEMBERS for target in TARGETS}
+
+    def announce(member: str, target: str, rounds: int) -> None:
+        log_progress(member, target, rounds)
+        best_counts[member, target].put(rounds)
+
+    def lead() -> Validation:
+        try:
+            return validate(rows, settings, announce)
+        finally:
+            for counts in best_counts.values():
+                counts.put(None)
+
+    def refit(member: str, target: str) -> BoostedTrees:
+        needed = iter(best_counts[member, target].get, None)
+        return fit_trees(rows.where(f"target = '{target}'"), settings.tree_members[member], needed)
+
+    refits = {name: partial(refit, *name) for name in best_counts}
+    fitted = side_by_side(rows.sparkSession, {"validation": lead} | refits)
+    validation = fitted.pop("validation")
+    models = _by_member(fitted)
     models["ridge"] = fit_ridge(validation.moments, ["train", "valid"], settings.ridge_penalty)
     return validation, models
 
