@@ -75,6 +75,18 @@ def test_toxicity_is_learned_from_toxic_examples_alone(spark):
     table = documents(spark, [(key, insulting(key) if key % 5 == 0 else prose(key, 60)) for key in range(1000)])
     model = fit_toxicity(table, label_table(spark, [(key, 1) for key in range(0, 400, 5)]), prior=0.2)
     assert all((row.score >= 0.3) == (row.doc_id % 5 == 0) for row in score_toxicity(table, model).collect())
+    buried = documents(spark, [(1, f"{prose(1, 30_000)} {insulting(1)}")])
+    assert score_toxicity(buried, model).first().score >= 0.3
+
+
+def test_a_word_that_is_harmless_in_passing_is_toxic_when_it_recurs(spark):
+    def text(key):
+        mentions = {0: 3, 1: 1, 2: 1}.get(key % 5, 0)
+        return prose(key, 60) + " zorblax" * mentions
+
+    table = documents(spark, [(key, text(key)) for key in range(1000)])
+    model = fit_toxicity(table, label_table(spark, [(key, 1) for key in range(0, 400, 5)]), prior=0.2)
+    assert all((row.score >= 0.3) == (row.doc_id % 5 == 0) for row in score_toxicity(table, model).collect())
 
 
 @pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)

@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ from tidebook.llm.learning import Adam, known_labels, sample_ids, sigmoid, texts
 
 # Features are words and their beginnings, which carry over to other forms of a word in any language.
 _STEM_BYTES = 6
+# A stem that comes twice or more, and at least once in this many words, is a feature of its own. That tells a text
+# which dwells on an ambiguous word from a long one which happens to contain it.
+_RECURRING_WITHIN_WORDS = 400
 # ASCII letters in lower case, and every other ASCII sign but the digits as a space.
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 # A cue must be this much likelier (as a logarithm) under its own rate in toxic text than under its rate in all text.
@@ -120,8 +123,14 @@ def minimize_risk(
 
 
 def _terms(text: bytes) -> set[bytes]:
-    words = set(chain.from_iterable(map(bytes.split, stretches(text.translate(_FOLDED)))))
-    return words.union([word[:_STEM_BYTES] + b"-" for word in words if len(word) >= _STEM_BYTES])
+    """A text's words, the stems of its long words (marked "-"), and the stems that recur in it (marked "+")."""
+    words, stems = set(), Counter()
+    for stretch in map(bytes.split, stretches(text.translate(_FOLDED))):
+        words.update(stretch)
+        stems.update(map(itemgetter(slice(_STEM_BYTES)), stretch))
+    often = max(2, stems.total() / _RECURRING_WITHIN_WORDS)
+    present = [stem + b"-" for stem in stems if len(stem) == _STEM_BYTES]
+    return words.union(present, [stem + b"+" for stem, count in stems.items() if count >= often])
 
 
 def _cues_in(cues: Mapping[bytes, int], texts: pa.Array) -> pa.Array:
