@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -163,3 +164,14 @@ def test_a_forecast_depends_neither_on_later_days_nor_on_layout(spark, odd_folde
     truncated = training.where("report_date <= '2014-06-30'").repartition(5)
     expected = blended_forecast(truncated, holidays, known, SMALL).rows
     assert_same_rows(blended_forecast(training, holidays, known, SMALL).rows, expected, tolerance=0)
+
+
+def test_leaf_values_need_no_counter_for_every_pair_of_nodes(spark, points):
+    examples = as_examples(spark, *points)
+    tracemalloc.start()
+    try:
+        trees = boosting.fit_trees(examples, TreeSettings(max_depth=6), 20)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * trees.value.size**2
