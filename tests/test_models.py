@@ -13,13 +13,14 @@ from pyspark.ml.regression import LinearRegression
 
 from tests.support import assert_same_rows, day
 from tidebook.config import TIMELINE, ModelSettings, TreeSettings
+from tidebook.feature_names import FEATURES
 from tidebook.models import boosting, ensemble, store
 from tidebook.models.moments import Moments, grouped_moments, standardize
 from tidebook.models.ridge import Ridge
 from tidebook.models.trees import export_trees
 from tidebook.operators.training import training_table
 from tidebook.plans.modelling import blended_forecast
-from tidebook.schemas import BY_CITY
+from tidebook.schemas import BY_CITY, TARGETS
 from tidebook.sources import files
 from tidebook.sources.scratch import checkpoint, materialize
 from tidebook.sources.tables import FundTables
@@ -175,3 +176,12 @@ def test_leaf_values_need_no_counter_for_every_pair_of_nodes(spark, points):
     finally:
         tracemalloc.stop()
     assert peak < 4 * trees.value.size**2
+
+
+def test_a_year_of_many_cities_is_fitted_from_two_sets_of_histograms(spark):
+    values = [f"0D AS {name}" for name in (*TARGETS, *FEATURES)]
+    on = "date_add(DATE '2013-08-01', int(id % 365)) AS report_date"
+    training = spark.range(140 * 365, numPartitions=2).selectExpr("int(id / 365) AS city", on, *values)
+    rows = ensemble.pinned_examples(training, BY_CITY, TIMELINE).where("target = 'redeem'")
+    assert rows.count() == 140 * 365
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == 2
