@@ -185,3 +185,9 @@ def test_a_year_of_many_cities_is_fitted_from_two_sets_of_histograms(spark):
     rows = ensemble.pinned_examples(training, BY_CITY, TIMELINE).where("target = 'redeem'")
     assert rows.count() == 140 * 365
     assert rows.selectExpr("spark_partition_id()").distinct().count() == 2
+
+
+def test_features_become_vectors_once_for_all_passes(spark, points, monkeypatch):
+    monkeypatch.setattr(boosting, "array_to_vector", Mock(wraps=array_to_vector))
+    trees = boosting.fit_trees(as_examples(spark, *points), TreeSettings(max_depth=1, trees_per_pass=1), 3)
+    assert (trees.rounds, boosting.array_to_vector.call_count) == (3, 1)
