@@ -95,3 +95,13 @@ def test_republishing_a_month_leaves_the_files_of_the_others(tables, warehouse):
     expected = tables.ledger.distinct().where("user_id = 1 OR trunc(report_date, 'month') != '2014-03-01'")
     assert_same_rows(stored.drop("month"), expected)
     assert files_outside_march() == before
+
+
+def test_feature_buckets_follow_the_days_of_all_series(tables, merged, warehouse, deliver):
+    days = account_series(tables.ledger, TIMELINE, TARGETS).count()
+    store = FeatureStore(warehouse, days_per_bucket=days // 11 + 1)
+    store.build(tables.ledger)
+    assert store.features.width() == 11
+    deliver(store, store.features)
+    assert store.features.width() == 11
+    assert_same_rows(store.features.read(), tracked_features(account_series(merged, TIMELINE, TARGETS)), tolerance=0)

@@ -55,12 +55,12 @@ def tracked_features(series: DataFrame) -> DataFrame:
     return windows.rolling_mean(windows.lag_features(series, BY_USER, days=_LAG_DAYS), BY_USER, days=_MEAN_DAYS)
 
 
-def changed_features(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def changed_features(stored: DataFrame, winners: DataFrame, partitions: int) -> DataFrame:
     """The rows of `tracked_features` that the winning updates 'insert' or 'update', with their new values.
 
     `stored` holds the whole series of the accounts with an update, so the ledger is not read. Each day carries its
     difference from the stored value, from which the same window pass tells exactly which features change; old and
-    new rows are never joined.
+    new rows are never joined. The accounts are spread over exactly `partitions` tasks.
     """
     corrected = winners.selectExpr(*KEY, *TARGETS, "0 AS was_stored")
     versions = stored.selectExpr(*KEY, *TARGETS, "1 AS was_stored").unionByName(corrected)
@@ -68,7 +68,7 @@ def changed_features(stored: DataFrame, winners: DataFrame) -> DataFrame:
     for target in TARGETS:
         day[target] = f"coalesce(min_by({target}, was_stored), 0)"
         day[f"{target}_delta"] = f"{day[target]} - coalesce(max({target}) FILTER (WHERE was_stored = 1), 0)"
-    series = fill_calendar(versions.repartition(USER).groupBy(*KEY).agg(*aggregates(**day)), BY_USER)
+    series = fill_calendar(versions.repartition(partitions, USER).groupBy(*KEY).agg(*aggregates(**day)), BY_USER)
     summed = [*TARGETS, *(f"{target}_delta" for target in TARGETS), "was_stored"]
     framed = windows.rolling_sum(windows.lag_features(series, BY_USER, days=_LAG_DAYS), BY_USER, summed, _MEAN_DAYS)
     changed = framed.selectExpr("*", f"{_any_feature_changed()} AS changed").where("changed")

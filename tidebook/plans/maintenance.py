@@ -7,6 +7,7 @@ own, to be run whenever reads have become slow.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tidebook.config import TIMELINE, Timeline
 from tidebook.functions.dates import between, month_start
-from tidebook.functions.sql import aliased
+from tidebook.functions.sql import aggregates, aliased
 from tidebook.operators.joins import join_null_safe
 from tidebook.operators.ledger import account_rows, distinct_rows, within_history
 from tidebook.operators.rollup import sum_measures
@@ -44,7 +45,7 @@ from tidebook.schemas import (
     USER,
     Table,
 )
-from tidebook.session import side_by_side
+from tidebook.session import shuffle_width, side_by_side
 from tidebook.sources.scratch import materialize, staged
 from tidebook.sources.versioned import VersionedTable
 from tidebook.sources.warehouse import MissingInputError, Warehouse
@@ -157,25 +158,36 @@ class TotalsStore:
 
 
 class FeatureStore:
-    """Every account's daily series with its lags and trailing means."""
+    """Every account's daily series with its lags and trailing means. A task aims at `days_per_bucket` days."""
 
-    def __init__(self, warehouse: Warehouse, timeline: Timeline = TIMELINE) -> None:
+    def __init__(self, warehouse: Warehouse, timeline: Timeline = TIMELINE, days_per_bucket: int = 500_000) -> None:
         self._timeline = timeline
+        self._days_per_bucket = days_per_bucket
         self._corrections = _CorrectionLog(warehouse, "feature_corrections", timeline)
         features = dict.fromkeys(TRACKED_AMOUNTS, AMOUNT_TYPE) | dict.fromkeys(TRACKED_MEANS, "double")
         table = Table("account_features", {USER: "bigint", DATE: "date"} | features, LEDGER.key)
         self.features = VersionedTable(warehouse, table, BY_USER)
 
     def build(self, ledger: DataFrame) -> None:
-        """Start afresh from the features of the ledger."""
+        """Start afresh from the features of the ledger.
+
+        Few ledger bytes fan out into many wide rows, which adaptive execution cannot foresee. So the days of all
+        series are counted first, and that fixes the number of buckets and tasks.
+        """
         self._corrections.table.clear()
-        self.features.replace(tracked_features(account_series(ledger, self._timeline, TARGETS)))
+        flows = within_history(ledger, self._timeline).select(*KEY, *TARGETS)
+        spans = flows.groupBy(USER).agg(*aggregates(days=f"datediff(max({DATE}), min({DATE})) + 1"))
+        (days,) = spans.selectExpr("coalesce(sum(days), 0)").first()
+        buckets = max(shuffle_width(ledger.sparkSession), math.ceil(days / self._days_per_bucket))
+        series = account_series(flows.distinct().repartition(buckets, USER), self._timeline, TARGETS)
+        self.features.replace(tracked_features(series), buckets)
 
     def apply(self, updates: DataFrame) -> DataFrame:
         """Upsert and return the account days that the updates add or change; `action` says which."""
         self._corrections.add(updates)
         with staged(self._corrections.table.read(only=updates.select(USER).distinct()), "winners") as winners:
-            changes = materialize(changed_features(self.features.read(only=winners), winners), "changed_features")
+            changed = changed_features(self.features.read(only=winners), winners, self.features.width())
+            changes = materialize(changed, "changed_features")
         self.features.upsert(changes.drop("action"))
         return changes
 
