@@ -99,6 +99,12 @@ def model_value(column: str) -> str:
     return f"coalesce(double({column}), 0D)"
 
 
+def with_model_values(training: DataFrame) -> DataFrame:
+    """A training table with every feature as its `model_value`, which is also much cheaper to store than decimals."""
+    filled = {name: model_value(name) if name in FEATURES else name for name in training.columns}
+    return training.selectExpr(*aliased(filled))
+
+
 def examples(
     training: DataFrame, keep: Sequence[str], timeline: Timeline, targets: Sequence[str] = TARGETS
 ) -> DataFrame:
@@ -110,8 +116,7 @@ def examples(
         target: {"label": model_value(target), "features": array_of(target_features(target).values())}
         for target in targets
     }
-    filled = {name: model_value(name) if name in FEATURES else name for name in training.columns}
-    days = time_split(training.selectExpr(*aliased(filled)), timeline)
+    days = time_split(with_model_values(training), timeline)
     long = days.selectExpr(*keep, DATE, "split", stacked("target", rows))
     return long.selectExpr(*keep, DATE, "target", "split", "label", "features")
 

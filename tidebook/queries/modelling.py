@@ -17,7 +17,7 @@ from tidebook.models.ridge import Ridge, example_moments, fit_ridge, predict_wit
 from tidebook.models.store import coefficient_table, load_models, save_models
 from tidebook.operators.blending import blend, fit_quality, weight_literals
 from tidebook.operators.joins import union_all
-from tidebook.operators.training import IS_VALID, closing_day_features, examples, without_same_day
+from tidebook.operators.training import IS_VALID, closing_day_features, examples, with_model_values, without_same_day
 from tidebook.plans import backtest
 from tidebook.plans.features import store_training_table
 from tidebook.plans.modelling import run_modelling
@@ -25,6 +25,7 @@ from tidebook.plans.stages import ForecastJob
 from tidebook.queries.common import model_settings, stored_examples, stored_training_rows, training_rows
 from tidebook.schemas import BY_CITY, BY_FUND, BY_USER, DATE, TARGETS
 from tidebook.session import literal_table, side_by_side
+from tidebook.sources.scratch import materialize
 from tidebook.sources.tables import FundTables
 from tidebook.sources.warehouse import Warehouse
 
@@ -143,7 +144,7 @@ def city_ridge_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_pooled_ridge(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's validation days as predicted by one ridge model per target, fitted across all accounts."""
-    training = stored_training_rows(spark, folder, BY_USER)
+    training = materialize(with_model_values(training_rows(spark, folder, BY_USER)), "training")
     models = {"ridge": _fit_ridge(examples(training, BY_USER, TIMELINE))}
     valid = examples(training, [*BY_USER, *TARGETS], TIMELINE).where(IS_VALID)
     both = {f"{target}_predicted": f"max(predicted_ridge) FILTER (WHERE target = '{target}')" for target in TARGETS}
