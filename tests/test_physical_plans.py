@@ -129,3 +129,7 @@ def test_a_load_shuffles_the_text_of_no_line_that_it_loads(session, odd_folder):
     assert "line_text" not in explained(rows) + explained(conflicts)
     fetch = explained(rejected_lines(lines, parsed, materialize(conflicts, "conflicts"), LEDGER))
     assert re.search(r"Exchange hashpartitioning\(file_name.*\n.*line_text.*\n.*BroadcastHashJoin.*sieve_bits", fetch)
+
+
+def test_the_wide_rows_of_the_windows_are_projected_once(plan_of):
+    assert re.search(r"BroadcastHashJoin.*\n.*Project.*\n.*Window \[stddev_pop", plan_of(training_rows, BY_USER))

@@ -27,6 +27,28 @@ def _trailing(days: int, keys: Sequence[str]) -> str:
     return over(keys, f"ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING")
 
 
+def _trailing_frames(
+    series: DataFrame, keys: Sequence[str], columns: Sequence[str], days: Sequence[int]
+) -> tuple[DataFrame, dict[str, str]]:
+    """The series with running totals, and the columns of `rolling_sum` as expressions of those.
+
+    The expressions share no computed column. Spark would give such a column a projection of its own, and every
+    projection of a wide row decodes and encodes all its decimals.
+    """
+    running = {"day_number": f"row_number() {over(keys)}"}
+    frames = {f"days_{n}": f"least(day_number - 1, {n})" for n in days}
+    for column in columns:
+        for skipped in (0, *days):
+            frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {skipped + 1} PRECEDING"
+            running[f"{column}_before_{skipped}"] = f"sum({column}) {over(keys, frame)}"
+        frames |= {f"{column}_sum_{n}": f"{column}_before_0 - coalesce({column}_before_{n}, 0)" for n in days}
+    return series.selectExpr("*", *aliased(running)), frames
+
+
+def _mean(total: str, days: str) -> str:
+    return f"try_divide(double({total}), {days})"
+
+
 def lag_features(
     series: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = TARGETS, days: Sequence[int] = LAG_DAYS
 ) -> DataFrame:
@@ -43,26 +65,22 @@ def rolling_sum(
     Spark adds up a sliding frame anew for every row, but extends a running total in one step. Decimals subtract
     exactly, so the difference of two running totals is the same sum.
     """
-    running = {"earlier_days": f"row_number() {over(keys)} - 1"}
-    frames = {f"days_{n}": f"least(earlier_days, {n})" for n in days}
-    for column in columns:
-        for skipped in (0, *days):
-            frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {skipped + 1} PRECEDING"
-            running[f"{column}_before_{skipped}"] = f"sum({column}) {over(keys, frame)}"
-        frames |= {f"{column}_sum_{n}": f"{column}_before_0 - coalesce({column}_before_{n}, 0)" for n in days}
-    return series.selectExpr("*", *aliased(running)).selectExpr(f"* EXCEPT ({', '.join(running)})", *aliased(frames))
+    totals, frames = _trailing_frames(series, keys, columns, days)
+    return totals.selectExpr(*series.columns, *aliased(frames))
 
 
 def means_of_sums(columns: Sequence[str], days: Sequence[int]) -> list[str]:
     """The columns `<column>_mean_<n>`, from those that `rolling_sum` adds."""
-    return aliased({f"{c}_mean_{n}": f"try_divide(double({c}_sum_{n}), days_{n})" for c in columns for n in days})
+    return aliased({f"{c}_mean_{n}": _mean(f"{c}_sum_{n}", f"days_{n}") for c in columns for n in days})
 
 
 def rolling_mean(
     series: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = TARGETS, days: Sequence[int] = MEAN_DAYS
 ) -> DataFrame:
     """Add `<column>_mean_<n>`: the mean of the previous n days."""
-    return rolling_sum(series, keys, columns, days).selectExpr(*series.columns, *means_of_sums(columns, days))
+    totals, frames = _trailing_frames(series, keys, columns, days)
+    means = {f"{c}_mean_{n}": _mean(frames[f"{c}_sum_{n}"], frames[f"days_{n}"]) for c in columns for n in days}
+    return totals.selectExpr(*series.columns, *aliased(means))
 
 
 def rolling_std(
