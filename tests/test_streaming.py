@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -152,3 +153,17 @@ def test_every_closed_day_gets_the_batch_jobs_forecast_however_rows_are_batched(
     training = materialize(training_table(tables, BY_CITY, TIMELINE), "training")
     expected = format_forecast(blended_forecast(training, tables.holidays, TIMELINE, settings, causal=True).rows)
     assert_same_rows(issued.where("closed_day = '2014-08-31'").drop("closed_day"), expected, tolerance=0)
+
+
+def test_a_flood_of_copies_leaves_a_task_once_and_no_batch_is_held_back():
+    read = []
+
+    def batches():
+        for user in range(1, 101):
+            read.append(user)
+            yield pa.record_batch({"user_id": [0, user, 0, None], "report_date": [day("2014-01-05")] * 4})
+
+    thinned = totals._drop_nearby_copies(batches())
+    assert sorted(next(thinned)["user_id"].to_pylist(), key=str) == [0, 1, None]
+    assert read == [1]
+    assert [user for batch in thinned for user in batch["user_id"].to_pylist()] == list(range(2, 101))
