@@ -11,10 +11,11 @@ from tests.support import assert_same_rows, booking, column, day, frame
 from tidebook.config import TIMELINE, Timeline
 from tidebook.feature_names import FEATURES, SAME_DAY_FEATURES, target_features
 from tidebook.operators import day_features, windows
+from tidebook.operators.ledger import distinct_rows
 from tidebook.operators.rollup import daily_totals, month_control_totals, segment_totals
 from tidebook.operators.series import fill_calendar, fund_series
 from tidebook.operators.training import training_table, without_same_day
-from tidebook.schemas import BY_CITY, BY_FUND, BY_USER, FUND_YIELD, INTERBANK_RATE, LEDGER, PROFILE
+from tidebook.schemas import AMOUNTS, BY_CITY, BY_FUND, BY_USER, FUND_YIELD, INTERBANK_RATE, LEDGER, PROFILE
 from tidebook.sources.calendars import date_spine, holiday_table
 from tidebook.sources.tables import FundTables
 
@@ -148,3 +149,21 @@ def test_without_same_day_features_a_days_rows_change_only_later_days(spark, odd
     before = features(odd_fund.ledger())
     after = features([*odd_fund.ledger(), booking(777, "2014-06-10", purchase=500, redeem=70, category1=70)])
     assert min(on for on in before if before[on] != after[on]) == day("2014-06-11")
+
+
+def test_amounts_of_any_size_survive_the_removal_of_copies(spark):
+    amounts = [None, "0.01", "9999999999999999.99", "10000000000000000.00", "-999999999999999999.99"]
+    rows = [booking(user, "2014-01-05", purchase=amount, redeem="-1.25") for user, amount in enumerate(amounts)]
+    assert_same_rows(distinct_rows(frame(spark, rows * 2)), frame(spark, rows))
+
+
+def test_ordinary_amounts_are_sorted_and_shuffled_in_their_short_form(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = distinct_rows(frame(session, [booking(1, "2014-01-05", **dict.fromkeys(AMOUNTS, 5))] * 2))
+    rows.collect()
+    step = rows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    size, count = (step.metrics().apply(name).value() for name in ("dataSize", "shuffleRecordsWritten"))
+    assert size / count < 16 * len(AMOUNTS)

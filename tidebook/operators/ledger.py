@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 
 from tidebook.config import Timeline
 from tidebook.functions.dates import between
-from tidebook.functions.sql import aggregates, struct_of
-from tidebook.schemas import DATE, USER
+from tidebook.functions.sql import aggregates, aliased, struct_of
+from tidebook.schemas import AMOUNT_TYPE, DATE, USER
+
+_SHORT_AMOUNT = "decimal(18,2)"
 
 
 def within_history(rows: DataFrame, timeline: Timeline) -> DataFrame:
@@ -24,13 +26,20 @@ def within_history(rows: DataFrame, timeline: Timeline) -> DataFrame:
 def distinct_rows(ledger: DataFrame) -> DataFrame:
     """Each row once, spread evenly over partitions whatever the skew of users or days.
 
-    Decimals travel in one struct, which Spark copies as bytes instead of decoding each of them at every step.
+    Decimals travel in one struct, which Spark copies as bytes instead of decoding each of them at every step. Spark
+    sorts these rows, and needs 24 bytes for an amount but only 8 for a decimal of 18 digits. So a row travels in that
+    short form, unless one of its amounts is too large for it.
     """
     if not any(sql_type.startswith("decimal") for _, sql_type in ledger.dtypes):
         return ledger.distinct()
-    values = struct_of(name for name in ledger.columns if name not in (USER, DATE))
-    packed = ledger.selectExpr(USER, DATE, f"{values} AS packed")
-    return packed.dropDuplicates([USER, DATE]).select(USER, DATE, "packed.*")
+    values = {name: sql_type for name, sql_type in ledger.dtypes if name not in (USER, DATE)}
+    shortened = {name: f"try_cast({name} AS {_SHORT_AMOUNT})" for name in values if values[name] == AMOUNT_TYPE}
+    fits = " AND ".join(["true", *(f"isnull({name}) = isnull({cast})" for name, cast in shortened.items())])
+    short, wide = struct_of(aliased({name: shortened.get(name, name) for name in values})), struct_of(values)
+    forms = f"named_struct('short', {short}, 'wide', NULL), named_struct('short', NULL, 'wide', {wide})"
+    packed = ledger.selectExpr(USER, DATE, f"IF({fits}, {forms}) AS packed")
+    unpacked = {name: f"coalesce(packed.short.{name}, packed.wide.{name})" for name in values}
+    return packed.dropDuplicates([USER, DATE]).selectExpr(USER, DATE, *aliased(unpacked))
 
 
 def account_rows(ledger: DataFrame, profile: DataFrame | None = None) -> DataFrame:
