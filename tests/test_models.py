@@ -191,3 +191,16 @@ def test_features_become_vectors_once_for_all_passes(spark, points, monkeypatch)
     monkeypatch.setattr(boosting, "array_to_vector", Mock(wraps=array_to_vector))
     trees = boosting.fit_trees(as_examples(spark, *points), TreeSettings(max_depth=1, trees_per_pass=1), 3)
     assert (trees.rounds, boosting.array_to_vector.call_count) == (3, 1)
+
+
+def test_a_fit_sends_no_features_through_python(spark, points, monkeypatch):
+    examples = as_examples(spark, *points)
+    map_in_arrow, sent = type(examples).mapInArrow, []
+
+    def recorded(rows, *arguments):
+        sent.append(rows.columns)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(examples), "mapInArrow", recorded)
+    boosting.fit_trees(examples, TreeSettings(max_depth=2, trees_per_pass=2), 4)
+    assert sent == [["label", "leaves"]] * 2
