@@ -204,3 +204,12 @@ def test_a_fit_sends_no_features_through_python(spark, points, monkeypatch):
     monkeypatch.setattr(type(examples), "mapInArrow", recorded)
     boosting.fit_trees(examples, TreeSettings(max_depth=2, trees_per_pass=2), 4)
     assert sent == [["label", "leaves"]] * 2
+
+
+def test_only_every_other_pass_rewrites_the_examples_and_the_trees_are_the_same(spark, points, monkeypatch):
+    examples, settings = as_examples(spark, *points), TreeSettings(max_depth=2, row_fraction=0.8, trees_per_pass=2)
+    monkeypatch.setattr(boosting, "checkpointed", Mock(wraps=boosting.checkpointed))
+    trees = boosting.fit_trees(examples, settings, 9)
+    assert boosting.checkpointed.call_count == 2
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 1)
+    assert trees.predict(points[0]).tolist() == boosting.fit_trees(examples, settings, 9).predict(points[0]).tolist()

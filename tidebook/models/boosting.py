@@ -28,6 +28,8 @@ from tidebook.sources.scratch import checkpointed
 
 # What one task may spend on split histograms. Several fits run side by side, and must fit a default heap.
 _HISTOGRAM_MB = 48
+# A checkpoint rewrites every feature. Until the next one, each scan of the residuals walks the trees grown since.
+_PASSES_PER_CHECKPOINT = 2
 # Partial sums are added in sorted order, so that their total does not depend on which task finishes first.
 _REPEATABLE_TOTAL = "aggregate(array_sort(collect_list(total)), 0D, (sum, part) -> sum + part)"
 _BY_PAIR = [("leaf", "ascending"), ("other", "ascending")]
@@ -63,8 +65,8 @@ def boost(examples: DataFrame, settings: TreeSettings, needed: Iterable[int]) ->
     begin before that number is known; they do not change a tree.
 
     The first tree also carries the mean label, from which boosting starts. Without any rows the model predicts 0.
-    Residuals are kept in a reliable checkpoint, which is removed as soon as the next one stands. It holds the features
-    as MLlib's vectors, which the learner would otherwise have to build three times in every pass.
+    Every other pass keeps its residuals in a reliable checkpoint, which is removed as soon as the next one stands. It
+    holds the features as MLlib's vectors, which the learner would otherwise have to build three times in every pass.
     """
     lengths = _lengths_after_passes(needed, settings.trees_per_pass)
     if examples.isEmpty():
@@ -73,8 +75,8 @@ def boost(examples: DataFrame, settings: TreeSettings, needed: Iterable[int]) ->
     model = BoostedTrees.blank(0, settings.max_depth)
     residuals = examples.select("label", array_to_vector("features").alias("features"))
     with ExitStack() as current:
-        for length in lengths:
-            if model.rounds:
+        for passes_done, length in enumerate(lengths):
+            if passes_done and passes_done % _PASSES_PER_CHECKPOINT == 0:
                 with current.pop_all():
                     residuals = current.enter_context(checkpointed(residuals))
             forest = split_learner(settings, length - model.rounds, model.rounds).fit(residuals)
