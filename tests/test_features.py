@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, booking, column, day, frame
 from tidebook.config import TIMELINE, Timeline
 from tidebook.feature_names import FEATURES, SAME_DAY_FEATURES, target_features
 from tidebook.operators import day_features, windows
-from tidebook.operators.ledger import distinct_rows
+from tidebook.operators.ledger import account_rows, distinct_rows
 from tidebook.operators.rollup import daily_totals, month_control_totals, segment_totals
 from tidebook.operators.series import fill_calendar, fund_series
 from tidebook.operators.training import training_table, without_same_day
@@ -167,3 +167,23 @@ def test_ordinary_amounts_are_sorted_and_shuffled_in_their_short_form(spark):
         step = step.children().head()
     size, count = (step.metrics().apply(name).value() for name in ("dataSize", "shuffleRecordsWritten"))
     assert size / count < 16 * len(AMOUNTS)
+
+
+def test_an_account_keeps_its_days_whatever_the_size_of_their_amounts(spark):
+    amounts = [None, "0.01", "9999999999999999.99", "10000000000000000.00", "-999999999999999999.99"]
+    rows = [booking(1, f"2014-01-0{n}", purchase=amount, redeem="-1.25") for n, amount in enumerate(amounts, start=1)]
+    once = account_rows(frame(spark, rows * 2))
+    assert once.dtypes == frame(spark, rows).dtypes
+    assert once.sort("report_date").collect() == frame(spark, rows).sort("report_date").collect()
+
+
+def test_an_accounts_ordinary_amounts_are_shuffled_in_their_short_form(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    days = [booking(1, f"2014-01-{n}", **dict.fromkeys(AMOUNTS, 5)) for n in range(10, 30)]
+    rows = account_rows(frame(session, days).coalesce(2))
+    rows.collect()
+    step = rows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("dataSize").value() / len(days) < 16 * len(AMOUNTS)
