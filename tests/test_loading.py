@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import gzip
+from contextlib import nullcontext
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import column, day, ledger_line, lines_frame
-from tidebook.operators import parsing
+from tidebook.operators import joins, parsing
 from tidebook.operators.parsing import parse_lines
 from tidebook.operators.quality import KeyViolationError
 from tidebook.plans import ingest
 from tidebook.schemas import HOLIDAYS, LEDGER, PROFILE
 from tidebook.sources.raw_lines import HiddenFileError, read_text_lines
+from tidebook.sources.scratch import materialize
 from tidebook.sources.warehouse import MissingInputError
 
 
@@ -68,6 +71,31 @@ def test_equal_lines_load_once_and_conflicting_lines_not_at_all(spark, warehouse
     assert column(load.rejected, "reason", ["file_name", "line_no"]) == [*["key_conflict"] * 3, "amount"]
 
 
+def load_with_a_copy_and_a_conflict(spark, warehouse):
+    """Load 300 users, of whom user 1 comes again unchanged and user 2 with another amount, and check the result."""
+    files = {
+        "a.csv": [ledger_line(user, 20140105, user) for user in range(300)],
+        "b.csv": [ledger_line(1, 20140105, 1), ledger_line(2, 20140105, 9), ledger_line(3, 20140105, "bad")],
+    }
+    load = ingest.load_lines(lines_frame(spark, files), warehouse, "balance")
+    assert column(load.rows, "balance_today", ["user_id"]) == [0, 1, *range(3, 300)]
+    assert column(load.rejected, "reason", ["file_name", "line_no"]) == ["key_conflict", "key_conflict", "amount"]
+
+
+def test_only_the_lines_of_repeated_keys_are_compared(spark, warehouse, monkeypatch):
+    for step in ("settled_rows", "conflicting_keys"):
+        monkeypatch.setattr(ingest, step, Mock(wraps=getattr(parsing, step)))
+    monkeypatch.setattr(ingest, "staged", lambda rows, label: nullcontext(materialize(rows, label)))
+    load_with_a_copy_and_a_conflict(spark, warehouse)
+    compared = [ingest.settled_rows.call_args.args[0], *ingest.conflicting_keys.call_args.args[:2]]
+    assert [column(rows, "user_id", ["user_id"]) for rows in compared] == [[1, 1, 2, 2], [1, 1, 2, 2], [1]]
+
+
+def test_lines_that_pass_the_sieve_by_chance_load_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    load_with_a_copy_and_a_conflict(spark, warehouse)
+
+
 def test_whole_files_accumulate_and_never_load_twice(spark, warehouse):
     deliveries = [
         {"bad.csv": [ledger_line(3), ""]},

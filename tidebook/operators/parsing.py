@@ -46,6 +46,11 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(f"{IS_DATA} AND {MALFORMED}").select(*QUARANTINE_COLUMNS)
 
 
+def repeated_keys(parsed: DataFrame, table: Table) -> DataFrame:
+    """The keys that stand on more than one well-formed line. Only the keys are read and shuffled."""
+    return typed_rows(parsed, table).groupBy(*table.key).count().where("count > 1").drop("count")
+
+
 def settled_rows(parsed: DataFrame, table: Table) -> DataFrame:
     """One row for each key whose well-formed lines agree in every typed value.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.config import TIMELINE, Timeline
 from tidebook.functions.sql import aggregates
-from tidebook.operators.joins import union_all
+from tidebook.operators.joins import split_by_sieve, union_all
 from tidebook.operators.parsing import (
     conflicting_keys,
     file_verdicts,
@@ -20,6 +20,7 @@ from tidebook.operators.parsing import (
     of_accepted_files,
     parse_lines,
     rejected_lines,
+    repeated_keys,
     settled_rows,
     typed_rows,
 )
@@ -125,12 +126,19 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, name: str) -> Load:
     """Replace a base table with what its raw lines hold, and `<name>_quarantine` with the lines that were rejected.
 
     Lines that repeat a key with equal values load as one row. If they disagree nobody can tell which is right, so
-    all of them are rejected. Each line is parsed once, and after that only typed values are shuffled.
+    all of them are rejected. Each line is parsed once. A line that has its key to itself is stored from where it
+    lies; only those that may share their key are shuffled to be compared, as typed values.
     """
     table = BASE_TABLES[name]
-    with staged(parse_lines(_on_every_core(lines), table), "parsed_lines") as parsed:
-        stored = warehouse.write(name, settled_rows(parsed, table))
-        with staged(conflicting_keys(parsed, stored, table), "conflicting_keys") as conflicts:
+    with (
+        staged(parse_lines(_on_every_core(lines), table), "parsed_lines") as parsed,
+        staged(repeated_keys(parsed, table), "repeated_keys") as repeated,
+    ):
+        doubtful, single = split_by_sieve(parsed, repeated)
+        rows = typed_rows(single, table).select(*table.columns).unionByName(settled_rows(doubtful, table))
+        stored = warehouse.write(name, rows)
+        settled, _ = split_by_sieve(stored, repeated)
+        with staged(conflicting_keys(doubtful, settled, table), "conflicting_keys") as conflicts:
             quarantine = warehouse.write(f"{name}_quarantine", rejected_lines(lines, parsed, conflicts, table))
     load = Load(stored, quarantine, stored.count())
     logger.info("loaded %d rows into %s", load.row_count, name)
