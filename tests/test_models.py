@@ -213,3 +213,16 @@ def test_only_every_other_pass_rewrites_the_examples_and_the_trees_are_the_same(
     assert boosting.checkpointed.call_count == 2
     monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 1)
     assert trees.predict(points[0]).tolist() == boosting.fit_trees(examples, settings, 9).predict(points[0]).tolist()
+
+
+def test_a_partition_shuffles_one_row_of_counts_per_leaf(spark, points, monkeypatch):
+    examples = as_examples(spark, *points)
+    group_by, grouped = type(examples).groupBy, []
+
+    def recorded(rows, *keys):
+        grouped.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(examples), "groupBy", recorded)
+    trees = boosting.fit_trees(examples, TreeSettings(max_depth=4), 20)
+    assert grouped == [examples.rdd.getNumPartitions() * trees.is_leaf.sum()]
