@@ -226,3 +226,16 @@ def test_a_partition_shuffles_one_row_of_counts_per_leaf(spark, points, monkeypa
     monkeypatch.setattr(type(examples), "groupBy", recorded)
     trees = boosting.fit_trees(examples, TreeSettings(max_depth=4), 20)
     assert grouped == [examples.rdd.getNumPartitions() * trees.is_leaf.sum()]
+
+
+def test_a_fit_writes_its_features_once_and_each_residual_stays_with_its_row(spark, points, monkeypatch):
+    examples = checkpoint(as_examples(spark, *points).repartition(5, "label"))
+    settings = TreeSettings(max_depth=2, row_fraction=0.8, trees_per_pass=2)
+    checkpoints = files.list_names(spark, spark.sparkContext.getCheckpointDir())
+    monkeypatch.setattr(boosting, "checkpointed", Mock(wraps=boosting.checkpointed))
+    trees = boosting.fit_trees(examples, settings, 13)
+    written = [call.args[0].columns for call in boosting.checkpointed.call_args_list]
+    assert written == [["label", "features"], ["label"], ["label"]]
+    assert set(files.list_names(spark, spark.sparkContext.getCheckpointDir())) <= set(checkpoints)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 99)
+    assert trees.predict(points[0]).tolist() == boosting.fit_trees(examples, settings, 13).predict(points[0]).tolist()

@@ -24,11 +24,11 @@ from tidebook.config import TreeSettings
 from tidebook.functions.sql import aggregates
 from tidebook.models.arrays import to_matrix, to_vector
 from tidebook.models.trees import BoostedTrees, export_trees
-from tidebook.sources.scratch import checkpointed
+from tidebook.sources.scratch import checkpointed, zip_rows
 
 # What one task may spend on split histograms. Several fits run side by side, and must fit a default heap.
 _HISTOGRAM_MB = 48
-# A checkpoint rewrites every feature. Until the next one, each scan of the residuals walks the trees grown since.
+# A checkpoint takes a job of its own. Until the next one, each scan of the residuals walks the trees grown since.
 _PASSES_PER_CHECKPOINT = 2
 # Partial sums are added in sorted order, so that their total does not depend on which task finishes first.
 _REPEATABLE_TOTAL = "aggregate(array_sort(collect_list(total)), 0D, (sum, part) -> sum + part)"
@@ -68,22 +68,29 @@ def boost(examples: DataFrame, settings: TreeSettings, needed: Iterable[int]) ->
     begin before that number is known; they do not change a tree.
 
     The first tree also carries the mean label, from which boosting starts. Without any rows the model predicts 0.
-    Every other pass keeps its residuals in a reliable checkpoint, which is removed as soon as the next one stands. It
-    holds the features as MLlib's vectors, which the learner would otherwise have to build three times in every pass.
+    Every other pass keeps its residuals in a reliable checkpoint. Only the first holds the features, as the vectors
+    that MLlib would otherwise have to build three times in every pass, and it stays until the fit ends. A later one
+    holds one number per row, and is removed as soon as the next one stands.
     """
     lengths = _lengths_after_passes(needed, settings.trees_per_pass)
     if examples.isEmpty():
         yield from (BoostedTrees.blank(length, depth=0) for length in lengths)
         return
     model = BoostedTrees.blank(0, settings.max_depth)
-    residuals = examples.select("label", array_to_vector("features").alias("features"))
-    with ExitStack() as current:
+    residuals, features = examples.select("label", array_to_vector("features").alias("features")), None
+    with ExitStack() as whole_fit, ExitStack() as current:
         for passes_done, length in enumerate(lengths):
-            if passes_done and passes_done % _PASSES_PER_CHECKPOINT == 0:
+            if passes_done == _PASSES_PER_CHECKPOINT:
+                pinned = whole_fit.enter_context(checkpointed(residuals))
+                residuals, features = pinned.select("label"), pinned.select("features")
+            elif passes_done and passes_done % _PASSES_PER_CHECKPOINT == 0:
                 with current.pop_all():
                     residuals = current.enter_context(checkpointed(residuals))
-            forest = split_learner(settings, length - model.rounds, model.rounds).fit(residuals)
-            placed = _with_leaves(residuals, forest)
+            rows = residuals if features is None else zip_rows(residuals, features)
+            forest = split_learner(settings, length - model.rounds, model.rounds).fit(rows)
+            placed = _with_leaves(rows, forest)
+            if features is not None:
+                placed = placed.drop("features")
             trees = _with_leaf_values(placed, export_trees(forest), settings.learning_rate, from_mean=not model.rounds)
             model = model.followed_by(trees)
             yield model
@@ -230,4 +237,5 @@ def _less_predictions(placed: DataFrame, trees: BoostedTrees) -> DataFrame:
     """
     values = json.dumps([value[is_leaf].tolist() for value, is_leaf in zip(trees.value, trees.is_leaf, strict=True)])
     parts = f"zip_with(from_json('{values}', 'array<array<double>>'), leaves, (tree, leaf) -> tree[int(leaf)])"
-    return placed.selectExpr(f"label - aggregate({parts}, 0D, (sum, part) -> sum + part) AS label", "features")
+    predicted = f"aggregate({parts}, 0D, (sum, part) -> sum + part)"
+    return placed.selectExpr(f"label - {predicted} AS label", "* EXCEPT (label, leaves)")

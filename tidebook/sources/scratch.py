@@ -35,3 +35,14 @@ def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
     saved = checkpoint(rows)
     with files.removed_afterwards(rows.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get()):
         yield saved
+
+
+def zip_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Put together, without a shuffle, columns that were derived row by row from the same checkpoint.
+
+    Rows are matched by partition and position. PySpark's own `RDD.zip` would take each of them through Python.
+    """
+    spark = left.sparkSession
+    pairs = left._jdf.javaRDD().zip(right._jdf.javaRDD()).rdd()
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.tuple(left._jdf.encoder(), right._jdf.encoder())
+    return DataFrame(spark._jsparkSession.createDataset(pairs, encoder).toDF(), spark).selectExpr("_1.*", "_2.*")
