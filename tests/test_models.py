@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql.functions import udf
 
 from tests.support import assert_same_rows, day
 from tidebook.config import TIMELINE, ModelSettings, TreeSettings
@@ -239,3 +240,20 @@ def test_a_fit_writes_its_features_once_and_each_residual_stays_with_its_row(spa
     assert set(files.list_names(spark, spark.sparkContext.getCheckpointDir())) <= set(checkpoints)
     monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 99)
     assert trees.predict(points[0]).tolist() == boosting.fit_trees(examples, settings, 13).predict(points[0]).tolist()
+
+
+def test_later_trees_are_walked_once_for_their_values_and_once_for_the_residuals(spark, points, monkeypatch):
+    with_leaves, walks = boosting._with_leaves, []
+
+    def counted(rows, forest):
+        walked = spark.sparkContext.accumulator(0)
+        walks.append(walked)
+        placed = with_leaves(rows, forest)
+        count = udf(lambda leaves: walked.add(1) or leaves, placed.schema["leaves"].dataType)
+        return placed.withColumn("leaves", count("leaves"))
+
+    monkeypatch.setattr(boosting, "_with_leaves", counted)
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+    boosting.fit_trees(as_examples(spark, *points), TreeSettings(max_depth=2, trees_per_pass=2), 12)
+    assert [walked.value for walked in walks[2:-1]] == [2 * len(points[1])] * 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted

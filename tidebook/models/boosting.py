@@ -24,11 +24,11 @@ from tidebook.config import TreeSettings
 from tidebook.functions.sql import aggregates
 from tidebook.models.arrays import to_matrix, to_vector
 from tidebook.models.trees import BoostedTrees, export_trees
-from tidebook.sources.scratch import checkpointed, zip_rows
+from tidebook.sources.scratch import cached, checkpointed, zip_rows
 
 # What one task may spend on split histograms. Several fits run side by side, and must fit a default heap.
 _HISTOGRAM_MB = 48
-# A checkpoint takes a job of its own. Until the next one, each scan of the residuals walks the trees grown since.
+# A checkpoint takes a job of its own. The passes in between cache their residuals in the course of their first scan.
 _PASSES_PER_CHECKPOINT = 2
 # Partial sums are added in sorted order, so that their total does not depend on which task finishes first.
 _REPEATABLE_TOTAL = "aggregate(array_sort(collect_list(total)), 0D, (sum, part) -> sum + part)"
@@ -86,6 +86,8 @@ def boost(examples: DataFrame, settings: TreeSettings, needed: Iterable[int]) ->
             elif passes_done and passes_done % _PASSES_PER_CHECKPOINT == 0:
                 with current.pop_all():
                     residuals = current.enter_context(checkpointed(residuals))
+            elif features is not None:
+                residuals = current.enter_context(cached(residuals))
             rows = residuals if features is None else zip_rows(residuals, features)
             forest = split_learner(settings, length - model.rounds, model.rounds).fit(rows)
             placed = _with_leaves(rows, forest)

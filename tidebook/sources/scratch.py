@@ -37,6 +37,15 @@ def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
         yield saved
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors from their first use until the block ends. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def zip_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put together, without a shuffle, columns that were derived row by row from the same checkpoint.
 
